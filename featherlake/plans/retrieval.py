@@ -101,7 +101,8 @@ def point_in_time(requests: DataFrame, history: DataFrame, features: list[str],
     long = _explode_features(requests.select(*dict.fromkeys([*key, cutoff])), features)
     if ttl is not None:
         long = long.join(ttl.select("feature_name", "ttl_days"), "feature_name", "left")
-    matched = asof_join(long, history, cutoff, _typed_payload(history, features), bucket)
+    relevant = history.where(F.col("feature_name").isin(*features))
+    matched = asof_join(long, relevant, cutoff, _typed_payload(history, features), bucket)
     ok = F.col("match").isNotNull()
     if ttl is not None:
         ok = ok & (F.col("ttl_days").isNull() |
@@ -120,7 +121,10 @@ def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datet
     cutoff = F.coalesce(F.col("as_of"), times.ts_literal(now))
     long = requests.select("request_id", "entity_id", "source", cutoff.alias("_cutoff"),
                            F.explode_outer(F.array_distinct("feature_names")).alias("feature_name"))
-    matched = asof_join(long, history, "_cutoff", {"value": hist.own_value_text(history)}, bucket)
+    # only the history of names somebody asked for takes part in the join
+    names = long.select("feature_name").where(F.col("feature_name").isNotNull()).distinct()
+    relevant = history.join(names, "feature_name", "left_semi")
+    matched = asof_join(long, relevant, "_cutoff", {"value": hist.own_value_text(history)}, bucket)
     entry = F.when(F.col("match").isNotNull(),
                    F.struct(F.col("feature_name").alias("key"),
                             F.col("match.value").alias("value")))

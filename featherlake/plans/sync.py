@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from featherlake.functions import times
 from featherlake.operators import history as hist
 from featherlake.operators import online as onl
-from featherlake.sources import generations
+from featherlake.sources import fs, generations
 from featherlake.sources.schemas import ONLINE_VALUES
 
 
+BATCH_SCHEMA = "entity_id string, feature_name string, value string, timestamp timestamp_ntz, seq bigint"
+
+
 @dataclass
 class SyncResult:
     online: DataFrame      # the online table after the sync (read back from its generation)
@@ -90,8 +93,10 @@ def replay_days(history: DataFrame, online: DataFrame, online_root: str,
         if i <= done:
             continue
         stamp = times.ts_literal(f"{day} {sync_time}")
-        batch = (spark.read.parquet(batch_root).where(F.col("date") == times.day_literal(day))
-                 .select("entity_id", "feature_name", "value", stamp.alias("synced_at")))
+        day_path = f"{batch_root}/date={day}"
+        day_batch = (spark.read.schema(BATCH_SCHEMA).parquet(day_path) if fs.exists(spark, day_path)
+                     else spark.createDataFrame([], BATCH_SCHEMA))
+        batch = day_batch.select("entity_id", "feature_name", "value", stamp.alias("synced_at"))
         path = generations.write_generation(onl.upsert(current, batch), online_root, number=i)
         current = spark.read.schema(ONLINE_VALUES).parquet(path)
     return current

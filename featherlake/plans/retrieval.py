@@ -98,7 +98,7 @@ def point_in_time(requests: DataFrame, history: DataFrame, features: list[str],
     (feature_name, ttl_days) table; a NULL or missing TTL means no limit, and an expired
     newest row gives NULL rather than falling back to older rows.
     """
-    long = _explode_features(requests.select(*dict.fromkeys([*key, cutoff])), features)
+    long = _explode_features(requests.select(*dict.fromkeys([*key, "entity_id", cutoff])), features)
     if ttl is not None:
         long = long.join(ttl.select("feature_name", "ttl_days"), "feature_name", "left")
     relevant = history.where(F.col("feature_name").isin(*features))

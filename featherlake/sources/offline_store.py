@@ -99,14 +99,10 @@ def stored_features(spark: SparkSession, root: str) -> list[str]:
 
 
 def stored_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """(feature_name, date) of every day folder that holds a data file, from the listing."""
-    rows = []
-    for feature in stored_features(spark, root):
-        base = f"{root.rstrip('/')}/feature_name={feature}"
-        for name in fs.list_dirs(spark, base):
-            if name.startswith("date=") and fs.has_data_files(spark, f"{base}/{name}"):
-                rows.append((feature, dt.date.fromisoformat(name[len("date="):])))
-    return spark.createDataFrame(rows, "feature_name string, date date")
+    """(feature_name, date, row_count) of every day holding rows. Only row counts are needed,
+    which Parquet keeps in its footers, so no column data is read."""
+    stored = read_store(spark, root, schema=None)
+    return stored.groupBy("feature_name", "date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def day_of(column: str | Column) -> Column:

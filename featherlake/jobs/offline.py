@@ -175,15 +175,16 @@ def scan_feature_partition(spark: SparkSession, tables_dir: str, feature: str =
                            day: str | dt.date = DEFAULT_DAY) -> DataFrame:
     h = _history(spark, tables_dir)
     rows = h.where((F.col("feature_name") == F.lit(feature)) & (F.col("date") == times.day_literal(day)))
-    return rows.select("entity_id", hist.own_value_text(rows).alias("value"), "timestamp", "seq")
+    return rows.select("entity_id", hist.own_value_text(rows, [feature]).alias("value"),
+                       "timestamp", "seq")
 
 
 def scan_feature_history(spark: SparkSession, tables_dir: str,
                          feature: str = "monthly_charges") -> DataFrame:
     h = _history(spark, tables_dir)
     rows = h.where(F.col("feature_name") == F.lit(feature))
-    return rows.select("entity_id", hist.own_value_text(rows).alias("value"), "timestamp",
-                       "date", "seq")
+    return rows.select("entity_id", hist.own_value_text(rows, [feature]).alias("value"),
+                       "timestamp", "date", "seq")
 
 
 def stringify_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,5 +233,5 @@ def write_offline_day(spark: SparkSession, tables_dir: str, feature: str = "mont
     h = _history(spark, tables_dir).where(F.col("feature_name") == F.lit(feature))
     offline_store.bulk_load(h, store_root)
     written, _rejected = materialize.replace_feature_day(spark, store_root, feature, day, h)
-    return written.select("entity_id", hist.own_value_text(written).alias("value"),
+    return written.select("entity_id", hist.own_value_text(written, [feature]).alias("value"),
                           "timestamp", "date")

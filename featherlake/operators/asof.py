@@ -22,7 +22,7 @@ finer ``bucket`` (e.g. "hour") when single entities write very many rows a day.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,17 +37,19 @@ def bucket_of(c: Column, bucket: str) -> Column:
 
 
 def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
-              payload: Mapping[str, Column], bucket: str = "day") -> DataFrame:
+              payload: Mapping[str, Column], bucket: str = "day",
+              features: Sequence[str] | None = None) -> DataFrame:
     """Attach ``match`` to every row of ``requests``.
 
     ``requests`` needs ``entity_id``, ``feature_name`` and the ``cutoff`` column; all its
     columns are kept and rows are never dropped or multiplied. ``match`` is NULL when no
     history row qualifies, else a struct of the newest row's ``timestamp``, ``seq`` and the
     ``payload`` columns (evaluated over history). History rows with NULL entity_id or
-    timestamp are ignored.
+    timestamp are ignored. ``features``, when given, names the only features ``history``
+    holds, so no other value column is read.
     """
     hist = keyed(history).where(F.col("feature_name").isNotNull())
-    order = order_key(hist)
+    order = order_key(hist, features)
     match = F.struct(F.col("timestamp").alias("timestamp"), F.col("seq").alias("seq"),
                      *[c.alias(n) for n, c in payload.items()])
     h = hist.select("entity_id", "feature_name",

@@ -24,27 +24,33 @@ from featherlake.sources.schemas import HISTORY_META
 KEYS = ("entity_id", "feature_name")
 
 
-def value_columns(df: DataFrame) -> list[str]:
-    """Names of the per-feature value columns of a long history frame."""
-    return [f.name for f in df.schema.fields if f.name not in HISTORY_META]
+def value_columns(df: DataFrame, features: Sequence[str] | None = None) -> list[str]:
+    """Names of the per-feature value columns of a long history frame; with ``features``,
+    only those (so plans read no other value column)."""
+    cols = [f.name for f in df.schema.fields if f.name not in HISTORY_META]
+    return cols if features is None else [c for c in cols if c in set(features)]
 
 
-def value_types(df: DataFrame) -> dict[str, T.DataType]:
-    return {f.name: f.dataType for f in df.schema.fields if f.name not in HISTORY_META}
+def value_types(df: DataFrame, features: Sequence[str] | None = None) -> dict[str, T.DataType]:
+    keep = set(value_columns(df, features))
+    return {f.name: f.dataType for f in df.schema.fields if f.name in keep}
 
 
-def own_values(df: DataFrame) -> Column:
+def own_values(df: DataFrame, features: Sequence[str] | None = None) -> Column:
     """Struct of the value columns with every column but the row's own feature blanked, so
     comparing two rows of one feature compares just their own values (NULL lowest)."""
     fn = F.col("feature_name")
-    return F.struct(*[F.when(fn == F.lit(c), F.col(c)).alias(c) for c in value_columns(df)])
+    cols = value_columns(df, features)
+    if not cols:
+        return F.struct(F.lit(None).cast("int").alias("_none"))
+    return F.struct(*[F.when(fn == F.lit(c), F.col(c)).alias(c) for c in cols])
 
 
-def own_value_text(df: DataFrame) -> Column:
+def own_value_text(df: DataFrame, features: Sequence[str] | None = None) -> Column:
     """The row's own value as online text; NULL when the value is NULL or the feature has no
     value column."""
     fn = F.col("feature_name")
-    types = value_types(df)
+    types = value_types(df, features)
     expr = None
     for c, t in types.items():
         expr = (F.when(fn == F.lit(c), as_text(c, t)) if expr is None
@@ -52,11 +58,11 @@ def own_value_text(df: DataFrame) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def own_value_is_null(df: DataFrame) -> Column:
+def own_value_is_null(df: DataFrame, features: Sequence[str] | None = None) -> Column:
     """True when the row's own value is NULL or feature_name names no value column."""
     fn = F.col("feature_name")
     cond = F.lit(True)
-    for c in reversed(value_columns(df)):
+    for c in reversed(value_columns(df, features)):
         cond = F.when(fn == F.lit(c), F.col(c).isNull()).otherwise(cond)
     return cond
 
@@ -66,19 +72,21 @@ def keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("entity_id").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def order_key(df: DataFrame) -> Column:
+def order_key(df: DataFrame, features: Sequence[str] | None = None) -> Column:
     """Sort key of "newest": timestamp, then seq, then the row's own value."""
     return F.struct(F.col("timestamp").alias("t"), F.col("seq").alias("s"),
-                    own_values(df).alias("v"))
+                    own_values(df, features).alias("v"))
 
 
 def newest(df: DataFrame, keys: Sequence[str] = KEYS,
-           payload: Mapping[str, Column] | Sequence[str] = ()) -> DataFrame:
+           payload: Mapping[str, Column] | Sequence[str] = (),
+           features: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys`` holding the newest row's ``payload`` (names or name -> Column)
-    plus its ``timestamp`` and ``seq``. ``df`` must already be filtered (cutoff, NULL keys)."""
+    plus its ``timestamp`` and ``seq``. ``df`` must already be filtered (cutoff, NULL keys);
+    ``features`` names the only features it can hold, so no other value column is read."""
     if not isinstance(payload, Mapping):
         payload = {p: F.col(p) for p in payload}
-    packed = F.struct(order_key(df).alias("o"),
+    packed = F.struct(order_key(df, features).alias("o"),
                       F.struct(*[c.alias(n) for n, c in payload.items()]).alias("p"))
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best.p").getField(n).alias(n) for n in payload],

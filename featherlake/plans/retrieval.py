@@ -38,7 +38,8 @@ def lookup_as_of(history: DataFrame, requests: DataFrame, feature: str,
     only the (pre-aggregated) history and the entity list are shuffled, once each.
     """
     rows = _feature_rows(history, feature).where(F.col("timestamp") <= times.ts_literal(cutoff))
-    best = hist.newest(rows, keys=("entity_id",), payload={"value": hist.own_value_text(rows)})
+    best = hist.newest(rows, keys=("entity_id",), features=[feature],
+                       payload={"value": hist.own_value_text(rows, [feature])})
     return (best.join(_entities(requests), "entity_id", "left_semi")
             .select("entity_id", "value", "timestamp"))
 
@@ -47,7 +48,8 @@ def lookup_exact_date(history: DataFrame, requests: DataFrame, feature: str,
                       day: str | dt.date) -> DataFrame:
     """Value of ``feature`` from exactly one partition day, per distinct requested entity."""
     rows = _feature_rows(history, feature).where(F.col("date") == times.day_literal(day))
-    best = hist.newest(rows, keys=("entity_id",), payload={"value": hist.own_value_text(rows)})
+    best = hist.newest(rows, keys=("entity_id",), features=[feature],
+                       payload={"value": hist.own_value_text(rows, [feature])})
     return (best.join(_entities(requests), "entity_id", "left_semi")
             .select("entity_id", "value", "timestamp"))
 
@@ -61,7 +63,7 @@ def snapshot_as_of(history: DataFrame, features: list[str],
     """
     rows = (hist.keyed(history).where(F.col("feature_name").isin(*features))
             .where(F.col("timestamp") <= times.ts_literal(cutoff)))
-    order = hist.order_key(rows)
+    order = hist.order_key(rows, features)
     fn = F.col("feature_name")
     aggs = [F.max(F.when(fn == F.lit(f), F.struct(order.alias("o"), F.col(f).alias("v"))))
             .alias(f) for f in features]
@@ -102,7 +104,8 @@ def point_in_time(requests: DataFrame, history: DataFrame, features: list[str],
     if ttl is not None:
         long = long.join(ttl.select("feature_name", "ttl_days"), "feature_name", "left")
     relevant = history.where(F.col("feature_name").isin(*features))
-    matched = asof_join(long, relevant, cutoff, _typed_payload(history, features), bucket)
+    matched = asof_join(long, relevant, cutoff, _typed_payload(history, features), bucket,
+                        features)
     ok = F.col("match").isNotNull()
     if ttl is not None:
         ok = ok & (F.col("ttl_days").isNull() |

@@ -47,7 +47,7 @@ def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str
     """
     spark = history.sparkSession
     rows = day_rows(history, day, features)
-    batch = onl.sync_batch(rows, synced_at=now)
+    batch = onl.sync_batch(rows, synced_at=now, features=features)
     if features is None:
         features = [r[0] for r in history.where(F.col("feature_name").isNotNull())
                     .select("feature_name").distinct().collect()]

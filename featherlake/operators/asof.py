@@ -2,22 +2,24 @@
 
 For every request row (entity, feature, cutoff) find the newest history row of that entity
 and feature with ``timestamp <= cutoff`` (equal times match). Spark has no as-of join
-operator, and a range join would pair every request with every older row. Instead:
-
-1. Requests and history are unioned and bucketed by (entity, feature, time bucket) - by
-   default the day of the time. Inside each bucket one window ordered by
-   (time, history-before-request, seq, value) carries the newest history row forward to
-   each request: ``last(match, ignorenulls)`` over the rows up to the request.
-2. A per-bucket summary keeps each bucket's newest history row; it is a two-phase
-   aggregate, so map tasks reduce history to one row per bucket before the shuffle.
-3. A second, small window over the summaries of each (entity, feature), ordered by bucket,
-   gives every requested bucket the newest row of all earlier buckets.
-4. A request's answer is its in-bucket match, else the carried-in one.
-
-Only one shuffle moves whole history rows, and no task ever holds more than one (entity, feature,
-bucket): a hot entity is split by feature and by time bucket, and the carry-forward window
-holds one row per bucket, bounded by the time span rather than the data volume. Choose a
-finer ``bucket`` (e.g. "hour") when single entities write very many rows a day.
+operator, and a range join would pair every request with every older row. Instead requests
+and history are unioned, partitioned by (entity, feature), and one window ordered by
+(time, history-before-request, seq, value) carries the newest history row forward to each
+request: ``last(match, ignorenulls)`` over the rows up to the request. That is one shuffle
+of history and requests, and no request is ever paired with more than one history row.
+
+Hot entities are split in time. An entity with more than ``hot_rows`` history and request
+rows is partitioned by (entity, feature, hour) instead - by minute when it has sixty times
+that - so no task holds more than one hour or minute of one hot entity's feature. A request
+in such a bucket that finds no row in its own bucket takes the newest row of the earlier
+buckets: per-bucket summaries of the hot entities' history (a two-phase aggregate, so map
+tasks pre-reduce) run through a second window ordered by bucket, one row per bucket, and
+are joined back. Entities below the threshold need no summaries at all.
+
+Hot entities are found with a pre-aggregate of the entity column. Their list is broadcast
+when short (it can never exceed rows / ``hot_rows`` entries and its length is checked), and
+joined with a shuffle otherwise. Buckets are computed from the stamp's fields, independent of
+the session time zone.
 """
 
 from __future__ import annotations
@@ -29,16 +31,46 @@ from pyspark.sql import functions as F
 
 from featherlake.operators.history import keyed, order_key
 
+# An entity with more history and request rows than this is split into hourly buckets
+# (sixty times more: minute buckets).
+HOT_ROWS = 1_000_000
+# Hot-entity lists up to this length are broadcast; longer ones are joined with a shuffle.
+MAX_BROADCAST_HOT = 100_000
+
+DAY, HOUR, MINUTE = 1440, 60, 1
+
+
+def minute_bucket(t: Column, width: Column | int) -> Column:
+    """Start of ``t``'s bucket in minutes since 1970-01-01, for buckets ``width`` minutes
+    wide (60 or 1); computed from the stamp's fields, so no time zone applies."""
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = days * DAY + F.hour(t) * 60 + F.minute(t)
+    width = F.lit(width) if isinstance(width, int) else width
+    return F.floor(minutes / width).cast("long") * width
+
 
-def bucket_of(c: Column, bucket: str) -> Column:
-    if bucket == "day":
-        return F.to_date(c)
-    return F.date_trunc(bucket, c)
+def hot_entities(entities: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame | None:
+    """(entity_id, _width) of entities with more than ``hot_rows`` rows in ``entities``
+    (one row per history row or request), or None when there are none.
+
+    Returned broadcast-ready when short (its length is checked, and can never exceed
+    rows / hot_rows); otherwise checkpointed for a shuffle join."""
+    spark = entities.sparkSession
+    counts = (entities.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > hot_rows)
+              .select("entity_id",
+                      F.when(F.col("_n") > hot_rows * 60, MINUTE).otherwise(HOUR).alias("_width")))
+    head = counts.limit(MAX_BROADCAST_HOT + 1).collect()
+    if not head:
+        return None
+    if len(head) <= MAX_BROADCAST_HOT:
+        return F.broadcast(spark.createDataFrame(head, counts.schema))
+    return counts.checkpoint()
 
 
 def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
-              payload: Mapping[str, Column], bucket: str = "day",
-              features: Sequence[str] | None = None) -> DataFrame:
+              payload: Mapping[str, Column], features: Sequence[str] | None = None,
+              hot_rows: int = HOT_ROWS) -> DataFrame:
     """Attach ``match`` to every row of ``requests``.
 
     ``requests`` needs ``entity_id``, ``feature_name`` and the ``cutoff`` column; all its
@@ -52,22 +84,35 @@ def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
     order = order_key(hist, features)
     match = F.struct(F.col("timestamp").alias("timestamp"), F.col("seq").alias("seq"),
                      *[c.alias(n) for n, c in payload.items()])
-    h = hist.select("entity_id", "feature_name",
-                    bucket_of(F.col("timestamp"), bucket).alias("_b"),
+    request_row = F.struct(*[F.col(c) for c in requests.columns])
+
+    hot = hot_entities(hist.select("entity_id").unionByName(requests.select("entity_id")),
+                       hot_rows)
+    if hot is not None:
+        hist = hist.join(hot, "entity_id", "left")
+        requests = requests.join(hot, "entity_id", "left")
+        is_hot = F.col("_width").isNotNull()
+    else:
+        is_hot = F.lit(False)
+
+    def bucket(t: Column) -> Column:
+        """Hot entities: the hour or minute of ``t``; everyone else: one bucket."""
+        if hot is None:
+            return F.lit(0).cast("long")
+        return F.when(is_hot, minute_bucket(t, F.col("_width"))).otherwise(F.lit(0).cast("long"))
+
+    h = hist.select("entity_id", "feature_name", bucket(F.col("timestamp")).alias("_b"),
                     F.col("timestamp").alias("_t"), F.lit(0).alias("_side"),
-                    order.alias("_o"), match.alias("_m"))
+                    order.alias("_o"), match.alias("_m"), is_hot.alias("_hot"))
     match_type = h.schema["_m"].dataType
     order_type = h.schema["_o"].dataType
-    request_row = F.struct(*[F.col(c) for c in requests.columns])
-    r = requests.select("entity_id", "feature_name",
-                        bucket_of(F.col(cutoff), bucket).alias("_b"),
+    r = requests.select("entity_id", "feature_name", bucket(F.col(cutoff)).alias("_b"),
                         F.col(cutoff).alias("_t"), F.lit(1).alias("_side"),
                         F.lit(None).cast(order_type).alias("_o"),
-                        F.lit(None).cast(match_type).alias("_m"),
+                        F.lit(None).cast(match_type).alias("_m"), is_hot.alias("_hot"),
                         request_row.alias("_r"))
     row_type = r.schema["_r"].dataType
-    h = h.withColumn("_r", F.lit(None).cast(row_type))
-    both = h.unionByName(r)
+    both = h.withColumn("_r", F.lit(None).cast(row_type)).unionByName(r)
 
     in_bucket = Window.partitionBy("entity_id", "feature_name", "_b").orderBy("_t", "_side", "_o")
     answered = both.select(
@@ -75,14 +120,16 @@ def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
         F.last("_m", ignorenulls=True).over(
             in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hit"),
     ).where(F.col("_side") == 1)
+    if hot is None:
+        return answered.select("_r.*", F.col("_hit").alias("match"))
 
-    # Newest history row of each bucket (two-phase aggregate: map tasks pre-reduce), and
-    # one marker per bucket that holds requests. Markers sort before the bucket's own
-    # summary, so the running last() at a marker is the newest row of earlier buckets.
-    summaries = (h.groupBy("entity_id", "feature_name", "_b")
+    # Hot entities only: newest history row of each bucket, and one marker per bucket that
+    # holds requests. Markers sort before the bucket's own summary, so the running last()
+    # at a marker is the newest row of the earlier buckets.
+    summaries = (h.where("_hot").groupBy("entity_id", "feature_name", "_b")
                  .agg(F.max(F.struct("_o", "_m")).getField("_m").alias("_best"))
                  .withColumn("_side", F.lit(1)))
-    markers = (r.select("entity_id", "feature_name", "_b").distinct()
+    markers = (r.where("_hot").select("entity_id", "feature_name", "_b").distinct()
                .withColumn("_side", F.lit(0))
                .withColumn("_best", F.lit(None).cast(match_type)))
     earlier = Window.partitionBy("entity_id", "feature_name").orderBy("_b", "_side").rowsBetween(

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from featherlake.functions import times
 from featherlake.operators import history as hist
 from featherlake.operators import online as onl
-from featherlake.operators.asof import asof_join
+from featherlake.operators.asof import HOT_ROWS, asof_join
 
 
 def _feature_rows(history: DataFrame, feature: str) -> DataFrame:
@@ -92,7 +92,7 @@ def _typed_payload(history: DataFrame, features: list[str]) -> dict[str, Column]
 
 def point_in_time(requests: DataFrame, history: DataFrame, features: list[str],
                   cutoff: str, key: list[str], ttl: DataFrame | None = None,
-                  bucket: str = "day") -> DataFrame:
+                  hot_rows: int = HOT_ROWS) -> DataFrame:
     """Training-set join: each request row gets, per feature, the newest value stamped at or
     before its own ``cutoff`` (typed; NULL when none, or when older than the feature's TTL).
 
@@ -104,8 +104,8 @@ def point_in_time(requests: DataFrame, history: DataFrame, features: list[str],
     if ttl is not None:
         long = long.join(ttl.select("feature_name", "ttl_days"), "feature_name", "left")
     relevant = history.where(F.col("feature_name").isin(*features))
-    matched = asof_join(long, relevant, cutoff, _typed_payload(history, features), bucket,
-                        features)
+    matched = asof_join(long, relevant, cutoff, _typed_payload(history, features), features,
+                        hot_rows)
     ok = F.col("match").isNotNull()
     if ttl is not None:
         ok = ok & (F.col("ttl_days").isNull() |
@@ -117,7 +117,7 @@ def point_in_time(requests: DataFrame, history: DataFrame, features: list[str],
 
 
 def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datetime,
-                    bucket: str = "day") -> DataFrame:
+                    hot_rows: int = HOT_ROWS) -> DataFrame:
     """Per request: a map from each distinct requested name with a hit at or before its
     cutoff (``as_of``, or ``now`` when NULL) to the value as text. Misses and unknown names
     are left out; NULL or empty lists give an empty map."""
@@ -127,7 +127,8 @@ def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datet
     # only the history of names somebody asked for takes part in the join
     names = long.select("feature_name").where(F.col("feature_name").isNotNull()).distinct()
     relevant = history.join(names, "feature_name", "left_semi")
-    matched = asof_join(long, relevant, "_cutoff", {"value": hist.own_value_text(history)}, bucket)
+    matched = asof_join(long, relevant, "_cutoff", {"value": hist.own_value_text(history)},
+                        hot_rows=hot_rows)
     entry = F.when(F.col("match").isNotNull(),
                    F.struct(F.col("feature_name").alias("key"),
                             F.col("match.value").alias("value")))
@@ -153,13 +154,13 @@ def online_responses(requests: DataFrame, online: DataFrame, now: str | dt.datet
 
 
 def retrieve(requests: DataFrame, history: DataFrame, online: DataFrame,
-             now: str | dt.datetime, bucket: str = "day") -> DataFrame:
+             now: str | dt.datetime, hot_rows: int = HOT_ROWS) -> DataFrame:
     """One response per request: source exactly 'online' reads current values (with
     freshness); every other source (NULL, 'Online', 'batch', ...) reads history as of
     ``as_of`` (``now`` when NULL) and gets an empty freshness map."""
     is_online = F.col("source").eqNullSafe(F.lit("online"))
     on = online_responses(requests.where(is_online), online, now)
-    off = offline_vectors(requests.where(~is_online), history, now, bucket).withColumn(
+    off = offline_vectors(requests.where(~is_online), history, now, hot_rows).withColumn(
         "freshness_seconds", F.create_map().cast(T.MapType(T.StringType(), T.DoubleType())))
     cols = ["request_id", "entity_id", "source", "features", "freshness_seconds"]
     return on.select(*cols).unionByName(off.select(*cols))

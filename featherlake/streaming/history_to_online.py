@@ -1,11 +1,13 @@
 """Continuous sync: apply newly arriving history rows to the online table.
 
-Each micro-batch reduces its rows to the newest per (entity_id, feature_name), merges them
-with the current table (a stream row replaces a stored row only when it is newer by
-timestamp, then seq, then value; rows present before the stream started are always
-replaced), and commits the result as online generation ``batch_id + 1``. Generation numbers
-tie each commit to its micro-batch, so a batch replayed after a restart finds its
-generation already committed and writes nothing: no row is skipped or applied twice.
+A streaming aggregation keeps, per (entity_id, feature_name), the newest non-NULL row seen
+so far (latest timestamp, then seq, then value) in Spark's checkpointed state store, so an
+older row arriving later never replaces a newer one. In update mode each micro-batch emits
+only the keys whose newest row changed; they are upserted into the online table (stream
+rows always replace rows that predate the stream) and the result is committed as online
+generation ``batch_id + 1``. Generation numbers tie each commit to its micro-batch, so a
+batch replayed after a restart finds its generation already committed and writes nothing:
+no row is skipped or applied twice.
 """
 
 from __future__ import annotations
@@ -15,54 +17,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featherlake.operators import history as hist
+from featherlake.operators import online as onl
 from featherlake.sources import generations
-from featherlake.sources.schemas import FEATURE_HISTORY
+from featherlake.sources.schemas import FEATURE_HISTORY, ONLINE_VALUES
 
 ONLINE = ["entity_id", "feature_name", "value", "synced_at"]
 
 
-def _batch_newest(rows: DataFrame) -> DataFrame:
+def newest_values(rows: DataFrame) -> DataFrame:
+    """Newest non-NULL value per key as online rows stamped with the row's own time; works
+    on a stream (as a stateful aggregation) or on a table."""
     rows = hist.keyed(rows).where(F.col("feature_name").isNotNull())
     rows = rows.where(~hist.own_value_is_null(rows))
-    return rows.select("entity_id", "feature_name", F.lit(True).alias("_stream"),
-                       hist.order_key(rows).alias("_order"),
-                       hist.own_value_text(rows).alias("value"),
-                       F.col("timestamp").alias("synced_at"))
-
-
-def _merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = current.unionByName(incoming)
-    best = both.groupBy("entity_id", "feature_name").agg(
-        F.max(F.struct("_stream", "_order", "value", "synced_at")).alias("_b"))
-    return best.select("entity_id", "feature_name", "_b._stream", "_b._order", "_b.value",
-                       "_b.synced_at")
+    best = rows.groupBy("entity_id", "feature_name").agg(
+        F.max(F.struct(hist.order_key(rows).alias("o"),
+                       hist.own_value_text(rows).alias("value"))).alias("_b"))
+    return best.select("entity_id", "feature_name", F.col("_b.value").alias("value"),
+                       F.col("_b.o.t").alias("synced_at"))
 
 
 def start(spark: SparkSession, source_dir: str, online_root: str, checkpoint: str,
           base_online: DataFrame, path_glob: str | None = None,
           available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the sync stream over Parquet history files arriving in ``source_dir``."""
+    """Start the sync stream over Parquet history files arriving in ``source_dir``;
+    ``base_online`` is the online table before the stream's first batch."""
     reader = (spark.readStream.schema(FEATURE_HISTORY)
               .option("maxFilesPerTrigger", files_per_trigger))
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    stream = reader.parquet(source_dir)
-    order_type = _batch_newest(spark.createDataFrame([], FEATURE_HISTORY)).schema["_order"].dataType
+    changes = newest_values(reader.parquet(source_dir))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(changed: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
         if any(n == number for n, _ in generations.committed(spark, online_root)):
             return
         latest = generations.latest_path(spark, online_root)
-        if latest is None:
-            current = base_online.select("entity_id", "feature_name", F.lit(False).alias("_stream"),
-                                         F.lit(None).cast(order_type).alias("_order"),
-                                         "value", "synced_at")
-        else:
-            current = spark.read.parquet(latest)
-        generations.write_generation(_merge(current, _batch_newest(batch)), online_root, number)
+        current = (base_online.select(*ONLINE) if latest is None
+                   else spark.read.schema(ONLINE_VALUES).parquet(latest))
+        generations.write_generation(onl.upsert(current, changed), online_root, number)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = (changes.writeStream.outputMode("update").foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -72,4 +67,4 @@ def online_table(spark: SparkSession, online_root: str, base_online: DataFrame)
     latest = generations.latest_path(spark, online_root)
     if latest is None:
         return base_online.select(*ONLINE)
-    return spark.read.parquet(latest).select(*ONLINE)
+    return spark.read.schema(ONLINE_VALUES).parquet(latest)

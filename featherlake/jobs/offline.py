@@ -16,7 +16,7 @@ from featherlake.operators import quality, sketches
 from featherlake.plans import materialize, retrieval
 from featherlake.session import new_work_dir
 from featherlake.sources import offline_store
-from featherlake.sources.schemas import CHURN_EXTRACTS
+from featherlake.sources.schemas import CHURN_EXTRACTS, FEATURE_HISTORY
 from featherlake.sources.tables import read_table
 
 HISTORY_ROW = ["entity_id", "feature_name", "timestamp", "seq"]
@@ -207,7 +207,8 @@ def late_row_quarantine(spark: SparkSession, tables_dir: str, out_root: str | No
     """Classify every history row; valid rows are written to a clean history store and the
     rest to a quarantine table beside it. Returns the classification."""
     out_root = out_root or new_work_dir(spark, "quarantine")
-    classified = quality.quarantine_reason(_history(spark, tables_dir))
+    # classified once and stored reliably; both writes and the result read that copy
+    classified = quality.quarantine_reason(_history(spark, tables_dir)).checkpoint()
     valid = classified.where(F.col("reason").isNull()).drop("reason")
     offline_store.write_days(valid, f"{out_root}/history")
     classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
@@ -221,8 +222,8 @@ def history_dedup_compaction(spark: SparkSession, tables_dir: str,
     return the de-duplicated history read back."""
     store_root = store_root or new_work_dir(spark, "compaction")
     offline_store.bulk_load(_history(spark, tables_dir), store_root)
-    materialize.compact_store(spark, store_root)
-    stored = offline_store.read_store(spark, store_root)
+    materialize.compact_store(spark, store_root, FEATURE_HISTORY)
+    stored = offline_store.read_store(spark, store_root, FEATURE_HISTORY)
     return stored.select("entity_id", "feature_name", "timestamp", "date", "seq")
 
 

@@ -36,8 +36,9 @@ def upsert_online(spark: SparkSession, tables_dir: str, day: str | dt.date = DEF
     """Merge day ``day``'s newest non-NULL history values into the online table and commit
     it as a new generation; returns the committed table."""
     online_root = online_root or new_work_dir(spark, "online")
-    batch = onl.sync_batch(sync.day_rows(_history(spark, tables_dir), day), synced_at=now)
-    path = generations.write_generation(onl.upsert(_online(spark, tables_dir), batch), online_root)
+    batch = onl.sync_batch(sync.day_rows(_history(spark, tables_dir), day), synced_at=now).checkpoint()
+    path = generations.write_generation(
+        onl.upsert(_online(spark, tables_dir), batch, batch.count()), online_root)
     return spark.read.schema(ONLINE_VALUES).parquet(path)
 
 

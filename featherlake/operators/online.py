@@ -17,6 +17,9 @@ from featherlake.functions import keys, times
 from featherlake.operators import history as hist
 
 ONLINE_COLUMNS = ("entity_id", "feature_name", "value", "synced_at")
+# Batches up to this many rows have their keys broadcast to the upsert, which then leaves
+# the online table where it is instead of shuffling it.
+BROADCAST_BATCH_ROWS = 1_000_000
 
 
 def sync_batch(history: DataFrame, synced_at: str | dt.datetime | None = None,
@@ -35,10 +38,16 @@ def sync_batch(history: DataFrame, synced_at: str | dt.datetime | None = None,
     return best.select("entity_id", "feature_name", "value", stamp.alias("synced_at"))
 
 
-def upsert(online: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows win per key (exact comparison); keys absent from the batch keep their row."""
-    kept = online.join(batch.select("entity_id", "feature_name"),
-                       ["entity_id", "feature_name"], "left_anti")
+def upsert(online: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """Batch rows win per key (exact comparison); keys absent from the batch keep their row.
+
+    With ``batch_rows`` (the batch's counted size) at most ``BROADCAST_BATCH_ROWS``, the
+    batch keys are broadcast and the online table is filtered where it lies; otherwise both
+    sides are shuffled on the key."""
+    keys = batch.select("entity_id", "feature_name")
+    if batch_rows is not None and batch_rows <= BROADCAST_BATCH_ROWS:
+        keys = F.broadcast(keys)
+    kept = online.join(keys, ["entity_id", "feature_name"], "left_anti")
     return kept.select(*ONLINE_COLUMNS).unionByName(batch.select(*ONLINE_COLUMNS))
 
 

@@ -17,13 +17,11 @@ def distinct_rows(history: DataFrame) -> DataFrame:
 
 
 def duplicates_per_day(history: DataFrame) -> DataFrame:
-    """Rows a de-duplication removes, per feature and partition day (only days with any)."""
-    total = history.groupBy("feature_name", "date").agg(F.count(F.lit(1)).alias("_rows"))
-    distinct = (history.dropDuplicates().groupBy("feature_name", "date")
-                .agg(F.count(F.lit(1)).alias("_distinct")))
-    return (total.join(distinct, ["feature_name", "date"])
-            .select("feature_name", "date", (F.col("_rows") - F.col("_distinct")).alias("rows_removed"))
-            .where(F.col("rows_removed") > 0))
+    """Rows a de-duplication removes, per feature and partition day (only days with any).
+    One aggregation over whole rows; copies are pre-counted in each task before the shuffle."""
+    copies = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return (copies.groupBy("feature_name", "date")
+            .agg(F.sum(F.col("_n") - 1).alias("rows_removed")))
 
 
 def quarantine_reason(history: DataFrame) -> DataFrame:

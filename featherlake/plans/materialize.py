@@ -243,19 +243,22 @@ def replace_feature_day(spark: SparkSession, store_root: str, feature: str, day:
     return offline_store.read_feature(spark, store_root, feature), bad
 
 
-def compact_store(spark: SparkSession, store_root: str) -> DataFrame:
+def compact_store(spark: SparkSession, store_root: str,
+                  schema: T.StructType | None = None) -> DataFrame:
     """Remove repeated rows from the store, rewriting only the (feature, day) partitions that
-    hold any; other days are not touched. Returns rows removed per feature and day."""
+    hold any; other days are neither read for the rewrite nor touched. Returns rows removed
+    per feature and day."""
     from featherlake.operators import quality
 
-    stored = offline_store.read_store(spark, store_root, schema=None)
-    removed = quality.duplicates_per_day(stored).checkpoint()
-    if removed.isEmpty():
+    stored = offline_store.read_store(spark, store_root, schema)
+    report = quality.duplicates_per_day(stored).collect()  # one row per affected day
+    removed = spark.createDataFrame(report, "feature_name string, date date, rows_removed long")
+    if not report:
         return removed
-    # the de-duplicated days are checkpointed before the write replaces the files they
-    # were read from
-    rows = (stored.join(removed.select("feature_name", "date"), ["feature_name", "date"],
-                        "left_semi")
+    # the affected days (a list no longer than features x days) prune the scan, and their
+    # de-duplicated rows are checkpointed before the write replaces the files they came from
+    days = F.broadcast(removed.select("feature_name", "date"))
+    rows = (stored.join(days, ["feature_name", "date"], "left_semi")
             .dropDuplicates().checkpoint())
     offline_store.write_days(rows, store_root)
     return removed

@@ -47,7 +47,9 @@ def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str
     """
     spark = history.sparkSession
     rows = day_rows(history, day, features)
-    batch = onl.sync_batch(rows, synced_at=now, features=features)
+    # the day's batch is computed once, stored reliably, and counted for the upsert
+    batch = onl.sync_batch(rows, synced_at=now, features=features).checkpoint()
+    batch_rows = batch.count()
     if features is None:
         features = [r[0] for r in history.where(F.col("feature_name").isNotNull())
                     .select("feature_name").distinct().collect()]
@@ -61,7 +63,7 @@ def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str
                       F.coalesce(F.col("_written"), F.lit(0)).cast("bigint").alias("rows_synced")))
     if rows.where(F.col("feature_name").isNotNull()).isEmpty():
         return SyncResult(online, status, None)
-    path = generations.write_generation(onl.upsert(online, batch), online_root)
+    path = generations.write_generation(onl.upsert(online, batch, batch_rows), online_root)
     return SyncResult(spark.read.schema(ONLINE_VALUES).parquet(path), status, path)
 
 
@@ -87,6 +89,9 @@ def replay_days(history: DataFrame, online: DataFrame, online_root: str,
     done = generations.latest_number(spark, online_root)
     if done < len(days):
         batches.write.mode("overwrite").partitionBy("date").parquet(batch_root)
+    # one row per day, so the per-day sizes can be known on the driver
+    sizes = {r["date"]: r["n"] for r in spark.read.parquet(batch_root).groupBy("date")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
     current = online if done == 0 else spark.read.schema(ONLINE_VALUES).parquet(
         generations.latest_path(spark, online_root))
     for i, day in enumerate(days, start=1):
@@ -97,6 +102,7 @@ def replay_days(history: DataFrame, online: DataFrame, online_root: str,
         day_batch = (spark.read.schema(BATCH_SCHEMA).parquet(day_path) if fs.exists(spark, day_path)
                      else spark.createDataFrame([], BATCH_SCHEMA))
         batch = day_batch.select("entity_id", "feature_name", "value", stamp.alias("synced_at"))
-        path = generations.write_generation(onl.upsert(current, batch), online_root, number=i)
+        path = generations.write_generation(onl.upsert(current, batch, sizes.get(day, 0)),
+                                            online_root, number=i)
         current = spark.read.schema(ONLINE_VALUES).parquet(path)
     return current

@@ -15,10 +15,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 import hashlib
 import json
+import sys
 from typing import Protocol
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# The per-partition writer and the file-backed client run on executors; shipping this
+# module's code with each task means executors need no copy of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class KVClient(Protocol):
     def set_many(self, pairs: list[tuple[str, str]]) -> None: ...
@@ -89,6 +95,5 @@ class DirectoryKVFactory:
 
 
 def read_directory_store(spark: SparkSession, root: str) -> DataFrame:
-    """What a ``DirectoryKVClient`` folder holds, one row per key (a later batch wins ties
-    only if keys repeat, which a well-formed export never does)."""
+    """The pairs a ``DirectoryKVClient`` folder holds."""
     return spark.read.schema("key string, value string").json(root)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featherlake.jobs.common import DEFAULT_NOW, DEFAULT_RUN_TIME
-from featherlake.operators import audit, catalog as cat, quality
+from featherlake.functions import times
+from featherlake.operators import audit, catalog as cat, quality, sketches
 from featherlake.session import new_work_dir
 from featherlake.sources import generations
-from featherlake.sources.schemas import FEATURE_CATALOG, FEATURE_GROUPS, FEATURE_LINEAGE
+from featherlake.sources.schemas import FEATURE_CATALOG, FEATURE_LINEAGE
 from featherlake.sources.tables import read_table
 
 
@@ -122,14 +123,12 @@ def catalog_feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def freshness_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from featherlake.operators import sketches
     return sketches.freshness_percentiles(read_table(spark, tables_dir, "retrieval_log"))
 
 
 def offline_freshness_report(spark: SparkSession, tables_dir: str,
                              now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Per stored feature: newest partition day and seconds from its midnight to ``now``."""
-    from featherlake.functions import times
     h = read_table(spark, tables_dir, "feature_history").where(F.col("feature_name").isNotNull())
     last = h.groupBy("feature_name").agg(F.max("date").alias("last_date"))
     return last.select("feature_name", "last_date",

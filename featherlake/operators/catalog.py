@@ -47,7 +47,6 @@ def register_groups(candidates: DataFrame, groups: DataFrame,
     for NULL, otherwise 'created' with a new id and created_at = ``now``; the owner is the
     one of the name's earliest request.
     """
-    spark = candidates.sparkSession
     first = (candidates.groupBy("group_name")
              .agg(F.min_by("owner", "request_id").alias("owner")))
     existing = groups.select(F.col("name").alias("group_name"), F.col("id").alias("_id"),

@@ -11,11 +11,6 @@ from featherlake.functions import times
 from featherlake.operators import history as hist
 
 
-def distinct_rows(history: DataFrame) -> DataFrame:
-    """One copy of each identical history row (all columns compared, NULLs equal)."""
-    return history.dropDuplicates()
-
-
 def duplicates_per_day(history: DataFrame) -> DataFrame:
     """Rows a de-duplication removes, per feature and partition day (only days with any).
     One aggregation over whole rows; copies are pre-counted in each task before the shuffle."""

@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featherlake.functions import times, transformations
-from featherlake.functions.values import as_text
-from featherlake.operators import audit, catalog as cat, features as feat
+from featherlake.operators import audit, catalog as cat, features as feat, quality
 from featherlake.operators import history as hist
 from featherlake.session import legacy_casts
 from featherlake.sources import generations, offline_store
-from featherlake.sources.schemas import FEATURE_CATALOG
 
 CHURN_FEATURES = {"tenure_months": T.IntegerType(), "has_fiber_optic": T.IntegerType(),
                   "monthly_charges": T.DoubleType()}
@@ -248,8 +246,6 @@ def compact_store(spark: SparkSession, store_root: str,
     """Remove repeated rows from the store, rewriting only the (feature, day) partitions that
     hold any; other days are neither read for the rewrite nor touched. Returns rows removed
     per feature and day."""
-    from featherlake.operators import quality
-
     stored = offline_store.read_store(spark, store_root, schema)
     report = quality.duplicates_per_day(stored).collect()  # one row per affected day
     removed = spark.createDataFrame(report, "feature_name string, date date, rows_removed long")

@@ -9,7 +9,6 @@ the online table. Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -26,19 +26,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one visible (not ``_`` or ``.`` prefixed) file."""
-    fs, hpath = _resolve(spark, path)
-    if not fs.exists(hpath):
-        return False
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")):
-            return True
-    return False
-
-
-
 def data_file_names(spark: SparkSession, path: str) -> set[str]:
     """Names of the visible files directly inside ``path``."""
     fs, hpath = _resolve(spark, path)

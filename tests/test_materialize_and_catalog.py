@@ -106,3 +106,26 @@ def test_assign_ids_is_dense_across_partitions(spark):
     df = spark.range(0, 1000).repartition(7).withColumnRenamed("id", "k")
     got = sorted((r.k, r.id) for r in assign_ids(df, ["k"], 101).collect())
     assert got == [(k, 101 + k) for k in range(1000)]
+
+
+def test_csv_extract_reads_with_declared_schema_and_materializes(spark, work_dir):
+    from featherlake.sources.tables import read_csv_extract
+    # made-up extract rows; the second has a blank TotalCharges, the third a junk one
+    header = ",".join(CHURN_EXTRACTS.fieldNames())
+    lines = [
+        "7590-VHVEG,Female,0,Yes,No,1,No,No phone service,DSL,Month-to-month,Yes,Electronic check,29.85,29.85,No,2024-02-01,2024-02-01 05:00:00",
+        "5575-GNVDE,Male,0,No,No,0,Yes,No,Fiber optic,One year,No,Mailed check,56.95, ,No,2024-02-01,2024-02-01 05:00:00",
+        "3668-QPYBK,Male,0,No,No,2,Yes,No,Fiber optic ,Month-to-month,Yes,Mailed check,53.85,N/A,Yes,2024-02-01,2024-02-03 05:00:00",
+    ]
+    path = f"{work_dir}/extract.csv"
+    with open(path, "w") as out:
+        out.write("\n".join([header, *lines]) + "\n")
+    extracts = read_csv_extract(spark, path, CHURN_EXTRACTS)
+    assert extracts.schema == CHURN_EXTRACTS
+    assert [r.TotalCharges for r in extracts.orderBy("customerID").collect()] == ["N/A", " ", "29.85"]
+    rows = mat.materialize_churn_day(spark, extracts, "2024-02-01", "2024-02-02 06:00:00",
+                                     f"{work_dir}/offline").collect()
+    fiber = {r.entity_id: r.has_fiber_optic for r in rows if r.feature_name == "has_fiber_optic"}
+    assert fiber == {"7590-VHVEG": 0, "5575-GNVDE": 1, "3668-QPYBK": 0}
+    assert {r.entity_id: r.tenure_months for r in rows if r.feature_name == "tenure_months"} == {
+        "7590-VHVEG": 1, "5575-GNVDE": 0, "3668-QPYBK": 2}

@@ -41,13 +41,17 @@ def write_days(df: DataFrame, root: str, replaced: Iterable[tuple[str, dt.date |
     ``replaced`` lists (feature, day) pairs that must be replaced even when ``df`` has no
     rows for them; those become empty days. Rows are range-partitioned on
     (feature_name, date, entity_id) so each task writes one contiguous, entity-sorted slice:
-    a large day is spread over many tasks and small days do not multiply files.
+    a large day is spread over many tasks and small days do not multiply files. The range
+    count defaults to ``spark.sql.shuffle.partitions``; it is fixed rather than left to
+    adaptive coalescing, which would merge a small write into one task that then creates
+    every (feature, day) folder alone.
     """
     spark = df.sparkSession
     replaced = list(replaced)
     before = {pair: fs.data_file_names(spark, partition_path(root, *pair)) for pair in replaced}
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, "feature_name", "date", "entity_id")
+    ranged = df.repartitionByRange(n, "feature_name", "date", "entity_id")
+    (ranged
        .sortWithinPartitions("feature_name", "date", "entity_id")
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")

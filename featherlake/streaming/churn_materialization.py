@@ -19,7 +19,7 @@ from featherlake.sources.schemas import CHURN_EXTRACTS
 
 def start(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
           path_glob: str | None = None, available_now: bool = True,
-          files_per_trigger: int = 1) -> StreamingQuery:
+          files_per_trigger: int = 100) -> StreamingQuery:
     reader = (spark.readStream.schema(CHURN_EXTRACTS)
               .option("maxFilesPerTrigger", files_per_trigger))
     if path_glob:

@@ -38,7 +38,7 @@ def newest_values(rows: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, source_dir: str, online_root: str, checkpoint: str,
           base_online: DataFrame, path_glob: str | None = None,
-          available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+          available_now: bool = True, files_per_trigger: int = 100) -> StreamingQuery:
     """Start the sync stream over Parquet history files arriving in ``source_dir``;
     ``base_online`` is the online table before the stream's first batch."""
     reader = (spark.readStream.schema(FEATURE_HISTORY)

@@ -43,7 +43,7 @@ def _replace_groups(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def start(spark: SparkSession, source_dir: str, results_root: str, checkpoint: str,
           path_glob: str | None = None, available_now: bool = True,
-          files_per_trigger: int = 1) -> StreamingQuery:
+          files_per_trigger: int = 100) -> StreamingQuery:
     reader = (spark.readStream.schema(RETRIEVAL_LOG)
               .option("maxFilesPerTrigger", files_per_trigger))
     if path_glob:

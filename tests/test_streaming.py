@@ -33,7 +33,7 @@ def test_history_to_online_restarts_without_loss_or_repeat(spark, work_dir):
     _drop_file(spark, [_history_row("A", "monthly_charges", 20.0, "2024-01-02 00:00:00", 2),
                        _history_row("B", "tenure_months", 5, "2024-01-02 00:00:00", 3)],
                FEATURE_HISTORY, landing, "part1")
-    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base)
+    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base, files_per_trigger=1)
     q.awaitTermination()
     assert len(generations.committed(spark, root)) == 1
 
@@ -44,12 +44,12 @@ def test_history_to_online_restarts_without_loss_or_repeat(spark, work_dir):
                FEATURE_HISTORY, landing, "part2")
     _drop_file(spark, [_history_row("B", "tenure_months", 6, "2024-01-04 00:00:00", 6)],
                FEATURE_HISTORY, landing, "part3")
-    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base)
+    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base, files_per_trigger=1)
     q.awaitTermination()
     assert len(generations.committed(spark, root)) == 3
 
     # a rerun with nothing new commits nothing
-    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base)
+    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base, files_per_trigger=1)
     q.awaitTermination()
     assert len(generations.committed(spark, root)) == 3
 
@@ -76,12 +76,12 @@ def test_churn_stream_keeps_late_rows_and_survives_restart(spark, work_dir):
     first = [_extract("0001-AAAAA", "2024-01-01", "2024-01-01 05:00:00", 3, "Fiber optic", 70.5),
              _extract("0001-AAAAA", "2024-01-01", "2024-01-01 05:00:00", 3, "Fiber optic", 70.5)]
     _drop_file(spark, first, CHURN_EXTRACTS, landing, "part1")
-    churn_materialization.start(spark, f"{landing}/*", sink, ckpt).awaitTermination()
+    churn_materialization.start(spark, f"{landing}/*", sink, ckpt, files_per_trigger=1).awaitTermination()
     late = [_extract("0002-BBBBB", "2024-01-01", "2024-01-09 05:00:00", 7, "fiber optic", None),
             _extract(None, "2024-01-02", "2024-01-02 05:00:00")]
     _drop_file(spark, late, CHURN_EXTRACTS, landing, "part2")
-    churn_materialization.start(spark, f"{landing}/*", sink, ckpt).awaitTermination()
-    churn_materialization.start(spark, f"{landing}/*", sink, ckpt).awaitTermination()
+    churn_materialization.start(spark, f"{landing}/*", sink, ckpt, files_per_trigger=1).awaitTermination()
+    churn_materialization.start(spark, f"{landing}/*", sink, ckpt, files_per_trigger=1).awaitTermination()
 
     got = churn_materialization.read_history(spark, sink)
     assert got.count() == 9  # three input rows with a key, three features each, repeats kept
@@ -101,9 +101,9 @@ def test_retrieval_counts_add_up_across_batches(spark, work_dir):
     batch2 = [("online", "E1", "tenure_months", t + dt.timedelta(minutes=30), None),
               ("offline", "E3", "tenure_months", t - dt.timedelta(days=3), None)]  # late
     _drop_file(spark, batch1, RETRIEVAL_LOG, landing, "part1")
-    retrieval_counts.start(spark, f"{landing}/*", root, ckpt).awaitTermination()
+    retrieval_counts.start(spark, f"{landing}/*", root, ckpt, files_per_trigger=1).awaitTermination()
     _drop_file(spark, batch2, RETRIEVAL_LOG, landing, "part2")
-    retrieval_counts.start(spark, f"{landing}/*", root, ckpt).awaitTermination()
+    retrieval_counts.start(spark, f"{landing}/*", root, ckpt, files_per_trigger=1).awaitTermination()
 
     got = {(r["window_start"], r["source"], r["feature_name"]): (r["lookups"], r["online_misses"])
            for r in retrieval_counts.results(spark, root).collect()}

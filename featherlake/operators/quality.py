@@ -33,8 +33,9 @@ def quarantine_reason(history: DataFrame) -> DataFrame:
 def consistency(online: DataFrame, history: DataFrame, numeric_features: list[str]) -> DataFrame:
     """Each online value next to the newest non-NULL offline value of its key, with status
     'match' (equal text, or equal numbers for numeric features), 'offline_missing' or
-    'mismatch'."""
-    rows = hist.keyed(history).where(F.col("feature_name").isNotNull())
+    'mismatch'. Offline rows need an entity and a feature name; a row without a stamp ranks
+    below every stamped row of its key."""
+    rows = history.where(F.col("entity_id").isNotNull() & F.col("feature_name").isNotNull())
     rows = rows.where(~hist.own_value_is_null(rows))
     newest = hist.newest(rows, payload={"offline_value": hist.own_value_text(rows)})
     joined = online.join(newest.select("entity_id", "feature_name", "offline_value"),

@@ -45,8 +45,11 @@ def lookup_as_of(history: DataFrame, requests: DataFrame, feature: str,
 
 def lookup_exact_date(history: DataFrame, requests: DataFrame, feature: str,
                       day: str | dt.date) -> DataFrame:
-    """Value of ``feature`` from exactly one partition day, per distinct requested entity."""
-    rows = _feature_rows(history, feature).where(F.col("date") == times.day_literal(day))
+    """Value of ``feature`` from exactly one partition day, per distinct requested entity.
+    Every row filed under the day is a candidate; one without a stamp ranks below all
+    stamped rows."""
+    rows = history.where((F.col("feature_name") == F.lit(feature)) & F.col("entity_id").isNotNull()
+                         & (F.col("date") == times.day_literal(day)))
     best = hist.newest(rows, keys=("entity_id",), features=[feature],
                        payload={"value": hist.own_value_text(rows, [feature])})
     return (best.join(_entities(requests), "entity_id", "left_semi")

@@ -2,7 +2,7 @@
 
 Every lookup the store answers one entity at a time is answered here for a whole table of
 requests in one distributed plan: single-cutoff reads are a filtered newest-row aggregation,
-per-request cutoffs go through the bucketed as-of join, and online reads are equi-joins to
+per-request cutoffs go through the window-based as-of join, and online reads are equi-joins to
 the online table. Nothing is collected to the driver.
 """
 

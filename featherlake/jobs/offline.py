@@ -211,7 +211,7 @@ def late_row_quarantine(spark: SparkSession, tables_dir: str, out_root: str | No
     classified = quality.quarantine_reason(_history(spark, tables_dir)).checkpoint()
     valid = classified.where(F.col("reason").isNull()).drop("reason")
     offline_store.write_days(valid, f"{out_root}/history")
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+    classified.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(
         f"{out_root}/quarantine")
     return classified.select("seq", "feature_name", "entity_id", "timestamp", "date", "reason")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +86,13 @@ def replay_days(history: DataFrame, online: DataFrame, online_root: str,
     rows = rows.where(~hist.own_value_is_null(rows))
     batches = hist.newest(rows, keys=("entity_id", "feature_name", "date"),
                           payload={"value": hist.own_value_text(rows)})
-    batch_root = f"{online_root.rstrip('/')}/_batches"
     done = generations.latest_number(spark, online_root)
-    if done < len(days):
-        batches.write.mode("overwrite").partitionBy("date").parquet(batch_root)
+    if done >= len(days):
+        latest = generations.latest_path(spark, online_root)
+        return online if latest is None else spark.read.schema(ONLINE_VALUES).parquet(latest)
+    # a fresh staging folder per run: the day batches are recomputed, never overwritten
+    batch_root = f"{online_root.rstrip('/')}/_batches-{uuid.uuid4().hex[:12]}"
+    batches.write.mode("errorifexists").partitionBy("date").parquet(batch_root)
     # one row per day, so the per-day sizes can be known on the driver
     sizes = {r["date"]: r["n"] for r in spark.read.parquet(batch_root).groupBy("date")
              .agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -126,3 +126,24 @@ def test_newest_prefers_larger_value_on_full_tie(spark):
                                      "timestamp timestamp_ntz, seq long")
     best = hist.newest(df, payload={"v": F.col("monthly_charges")}).first()
     assert best["v"] == 2.0
+
+
+def test_replay_resumes_after_last_committed_day(spark, history, work_dir):
+    online = spark.createDataFrame([("K", "monthly_charges", "1.0", dt.datetime(2023, 1, 1))],
+                                   ONLINE_VALUES)
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+
+    def state(frame):
+        return sorted((r.entity_id, r.value, r.synced_at) for r in frame.collect())
+
+    whole = state(sync.replay_days(history, online, f"{work_dir}/a", days))
+    sync.replay_days(history, online, f"{work_dir}/b", days[:2])      # stopped after two days
+    resumed = sync.replay_days(history, online, f"{work_dir}/b", days)  # picks up day three
+    assert state(resumed) == whole
+    assert whole == [("A", "30.0", dt.datetime(2024, 1, 3, 23)), ("B", "40.0", dt.datetime(2024, 1, 1, 23)),
+                     ("C", "50.0", dt.datetime(2024, 1, 2, 23)), ("D:1", "70.0", dt.datetime(2024, 1, 3, 23)),
+                     ("K", "1.0", dt.datetime(2023, 1, 1))]
+    from featherlake.sources import generations
+    assert [n for n, _ in generations.committed(spark, f"{work_dir}/b")] == [1, 2, 3]
+    assert state(sync.replay_days(history, online, f"{work_dir}/b", days)) == whole  # nothing left
+    assert state(sync.replay_days(history, online, f"{work_dir}/c", [])) == state(online)

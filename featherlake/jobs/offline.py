@@ -32,11 +32,10 @@ def scan_churn_extract(spark: SparkSession, tables_dir: str,
     parsed to a float. The number of rows whose non-blank TotalCharges text did not parse is
     observed while the result is computed (no extra pass): ``observation.get``."""
     raw = read_table(spark, tables_dir, "churn_extracts", CHURN_EXTRACTS)
-    cleaned = values.decimal_text_to_float("TotalCharges")
-    blank = F.col("TotalCharges").isNull() | (F.trim("TotalCharges") == "")
     out = raw.select("customerID", "tenure", "MonthlyCharges",
-                     cleaned.alias("TotalCharges"), "InternetService", "extract_date",
-                     F.col("TotalCharges").alias("_raw"))
+                     values.decimal_text_to_float("TotalCharges").alias("TotalCharges"),
+                     "InternetService", "extract_date", F.col("TotalCharges").alias("_raw"))
+    blank = F.col("_raw").isNull() | (F.trim("_raw") == "")
     observation = observation or Observation("malformed_total_charges")
     out = out.observe(observation, F.count(F.when(~blank & F.col("TotalCharges").isNull(), 1))
                       .alias("malformed_total_charges"))

@@ -129,3 +129,18 @@ def test_csv_extract_reads_with_declared_schema_and_materializes(spark, work_dir
     assert fiber == {"7590-VHVEG": 0, "5575-GNVDE": 1, "3668-QPYBK": 0}
     assert {r.entity_id: r.tenure_months for r in rows if r.feature_name == "tenure_months"} == {
         "7590-VHVEG": 1, "5575-GNVDE": 0, "3668-QPYBK": 2}
+
+
+def test_scan_counts_malformed_charge_text_while_reading(spark):
+    from pyspark.sql import Observation
+    from featherlake.jobs import offline
+    import duckdb
+    folder = data_dir("odd")
+    seen = Observation("malformed")
+    offline.scan_churn_extract(spark, folder, seen).write.format("noop").mode("overwrite").save()
+    expected = duckdb.sql(
+        f"SELECT count(*) FROM read_parquet('{folder}/churn_extracts.parquet') "
+        r"WHERE trim(TotalCharges, ' ') <> '' AND NOT regexp_full_match(trim(TotalCharges, ' '), '[+-]?[0-9]+(\.[0-9]+)?')"
+    ).fetchall()[0][0]
+    assert expected > 0
+    assert seen.get["malformed_total_charges"] == expected

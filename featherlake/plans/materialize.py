@@ -143,22 +143,28 @@ class SourceTable:
     day: Column
 
 
-def validate_catalog(catalog_rows: list, sources: Mapping[str, SourceTable]) -> tuple[dict, list]:
-    """Split catalog rows into runnable {table: {feature: expression}} and rejected names."""
+def validate_catalog(catalog_rows: list, sources: Mapping[str, SourceTable]
+                     ) -> tuple[dict[str, dict[str, str]], dict[str, str]]:
+    """Split catalog rows into runnable {table: {feature: expression}} and rejected
+    {feature: reason}; rows without a transformation are neither."""
     runnable: dict[str, dict[str, str]] = {}
-    rejected = []
+    rejected: dict[str, str] = {}
     for row in catalog_rows:
+        if row["transformation"] is None:
+            continue
         parsed = transformations.parse(row["transformation"])
         table = row["source_table"]
-        ok = (parsed is not None and table in sources
-              and (parsed.table is None or parsed.table == table))
-        if ok:
+        if parsed is None:
+            rejected[row["name"]] = "not an expression or 'SELECT <expr> FROM <table>'"
+        elif table not in sources or (parsed.table is not None and parsed.table != table):
+            rejected[row["name"]] = f"unknown source table {parsed.table or table!r}"
+        else:
             with legacy_casts(sources[table].frame.sparkSession):
                 ok = transformations.resolves(sources[table].frame, parsed.expression)
-        if ok:
-            runnable.setdefault(table, {})[row["name"]] = parsed.expression
-        elif row["transformation"] is not None:
-            rejected.append(row["name"])
+            if ok:
+                runnable.setdefault(table, {})[row["name"]] = parsed.expression
+            else:
+                rejected[row["name"]] = f"expression does not resolve over {table}"
     return runnable, rejected
 
 
@@ -192,6 +198,13 @@ def materialize_catalog_day(spark: SparkSession, catalog_rows: list,
         stored = _read_day(spark, store_root, written, day, schema=None)
         out = stored.select("feature_name", "entity_id", hist.own_value_text(stored).alias("value"),
                             F.lit("ok").alias("status"), "timestamp", "date")
+    if rejected and log_path is not None:
+        records = [audit.run_records(spark, [name], run_id, "failed", now, 0.0, reason)
+                   for name, reason in rejected.items()]
+        log = records[0]
+        for more in records[1:]:
+            log = log.unionByName(more)
+        audit.append_log(log, log_path)
     if rejected:
         bad = spark.createDataFrame([(n,) for n in rejected], "feature_name string").select(
             "feature_name", F.lit(None).cast("string").alias("entity_id"),

@@ -64,9 +64,13 @@ def test_catalog_materialization_rejects_bad_transformations(spark, work_dir):
            dict(template, name="elsewhere", source_table="unknown_table")]
     sources = materialize_jobs.catalog_sources(spark, folder)
     out = mat.materialize_catalog_day(spark, rows[:2] + bad, sources, "2024-02-01",
-                                      "2024-02-02 06:00:00", f"{work_dir}/offline")
+                                      "2024-02-02 06:00:00", f"{work_dir}/offline",
+                                      log_path=f"{work_dir}/log", run_id="cat")
     rejected = {r.feature_name for r in out.where("status = 'rejected'").collect()}
     assert rejected == {"broken", "typo", "elsewhere"}
+    log = {(r.feature_name, r.status) for r in spark.read.parquet(f"{work_dir}/log").collect()}
+    assert log == {("broken", "failed"), ("typo", "failed"), ("elsewhere", "failed"),
+                   (rows[0]["name"], "success"), (rows[1]["name"], "success")}
     ok = {r.feature_name for r in out.where("status = 'ok'").select("feature_name").distinct().collect()}
     assert ok == {rows[0]["name"], rows[1]["name"]}
 

@@ -45,26 +45,30 @@ def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str
     Status per feature: 'synced' when it has rows on the day (even if all are NULL),
     'missing' otherwise; rows_synced counts the online rows written for it. A day without
     any rows leaves the table unchanged (no new generation is written).
+
+    History is read twice: one aggregation finds the features and their row counts on the
+    day (one row per feature comes back), and the batch itself is computed once and
+    checkpointed, so its count and the upsert reuse it.
     """
     spark = history.sparkSession
-    rows = day_rows(history, day, features)
-    # the day's batch is computed once, stored reliably, and counted for the upsert
-    batch = onl.sync_batch(rows, synced_at=now, features=features).checkpoint()
-    batch_rows = batch.count()
-    if features is None:
-        features = [r[0] for r in history.where(F.col("feature_name").isNotNull())
-                    .select("feature_name").distinct().collect()]
-    present = rows.where(F.col("feature_name").isNotNull()).groupBy("feature_name").agg(
-        F.count(F.lit(1)).alias("_rows"))
-    written = batch.groupBy("feature_name").agg(F.count(F.lit(1)).alias("_written"))
-    listed = spark.createDataFrame([(f,) for f in features], "feature_name string")
-    status = (listed.join(present, "feature_name", "left").join(written, "feature_name", "left")
-              .select("feature_name",
-                      F.when(F.col("_rows") > 0, "synced").otherwise("missing").alias("status"),
-                      F.coalesce(F.col("_written"), F.lit(0)).cast("bigint").alias("rows_synced")))
-    if rows.where(F.col("feature_name").isNotNull()).isEmpty():
+    named = history.where(F.col("feature_name").isNotNull())
+    if features is not None:
+        named = named.where(F.col("feature_name").isin(*features))
+    on_day = F.col("date") == times.day_literal(day)
+    found = {r["feature_name"]: r["_rows"] for r in named.groupBy("feature_name").agg(
+        F.count(F.when(on_day, 1)).alias("_rows")).collect()}
+    features = list(found) if features is None else features
+    batch = onl.sync_batch(day_rows(history, day, features), synced_at=now,
+                           features=features).checkpoint()
+    written = {r["feature_name"]: r["_n"] for r in batch.groupBy("feature_name").agg(
+        F.count(F.lit(1)).alias("_n")).collect()}
+    status = spark.createDataFrame(
+        [(f, "synced" if found.get(f, 0) > 0 else "missing", written.get(f, 0)) for f in features],
+        "feature_name string, status string, rows_synced bigint")
+    if sum(found.get(f, 0) for f in features) == 0:
         return SyncResult(online, status, None)
-    path = generations.write_generation(onl.upsert(online, batch, batch_rows), online_root)
+    path = generations.write_generation(onl.upsert(online, batch, sum(written.values())),
+                                        online_root)
     return SyncResult(spark.read.schema(ONLINE_VALUES).parquet(path), status, path)
 
 

@@ -13,6 +13,7 @@ from featherlake.operators import history as hist
 from featherlake.operators import online as onl
 from featherlake.operators import quality
 from featherlake.operators.catalog import ttl_table
+from featherlake.operators.joins import broadcast_if_small
 from featherlake.plans import retrieval, sync
 from featherlake.session import new_work_dir
 from featherlake.sources import generations, kv_sink
@@ -93,7 +94,7 @@ def cast_declared_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Online text values restored to each feature's registered type."""
     types = read_table(spark, tables_dir, "feature_catalog").select(
         F.col("name").alias("feature_name"), "data_type")
-    joined = _online(spark, tables_dir).join(types, "feature_name", "left")
+    joined = _online(spark, tables_dir).join(broadcast_if_small(types), "feature_name", "left")
     return joined.select("entity_id", "feature_name", "data_type",
                          values.parse_declared("value", F.col("data_type"), "int").alias("int_value"),
                          values.parse_declared("value", F.col("data_type"), "double").alias("double_value"),

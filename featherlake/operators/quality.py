@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featherlake.functions import times
 from featherlake.operators import history as hist
+from featherlake.operators.joins import broadcast_if_small
 
 
 def duplicates_per_day(history: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def stale_values(online: DataFrame, ttl: DataFrame, now: str | dt.datetime) -> D
     """Online values written more than their feature's TTL before ``now`` (exactly TTL old
     is not stale; features without a TTL never are)."""
     ts = times.ts_literal(now)
-    joined = online.join(ttl.where(F.col("ttl_days").isNotNull()), "feature_name", "inner")
+    limits = broadcast_if_small(ttl.where(F.col("ttl_days").isNotNull()))
+    joined = online.join(limits, "feature_name", "inner")
     return (joined.where(F.col("synced_at") < times.days_before(ts, F.col("ttl_days")))
             .select("entity_id", "feature_name", "synced_at", "ttl_days",
                     (times.seconds_between(ts, F.col("synced_at")) / 86400.0).alias("age_days")))

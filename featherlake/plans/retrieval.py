@@ -18,6 +18,7 @@ from featherlake.functions import times
 from featherlake.operators import history as hist
 from featherlake.operators import online as onl
 from featherlake.operators.asof import HOT_ROWS, asof_join
+from featherlake.operators.joins import broadcast_if_small
 
 
 def _feature_rows(history: DataFrame, feature: str) -> DataFrame:
@@ -104,7 +105,8 @@ def point_in_time(requests: DataFrame, history: DataFrame, features: list[str],
     """
     long = _explode_features(requests.select(*dict.fromkeys([*key, "entity_id", cutoff])), features)
     if ttl is not None:
-        long = long.join(ttl.select("feature_name", "ttl_days"), "feature_name", "left")
+        long = long.join(broadcast_if_small(ttl.select("feature_name", "ttl_days")),
+                         "feature_name", "left")
     relevant = history.where(F.col("feature_name").isin(*features))
     matched = asof_join(long, relevant, cutoff, _typed_payload(history, features), features,
                         hot_rows)
@@ -128,7 +130,7 @@ def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datet
                            F.explode_outer(F.array_distinct("feature_names")).alias("feature_name"))
     # only the history of names somebody asked for takes part in the join
     names = long.select("feature_name").where(F.col("feature_name").isNotNull()).distinct()
-    relevant = history.join(names, "feature_name", "left_semi")
+    relevant = history.join(broadcast_if_small(names), "feature_name", "left_semi")
     matched = asof_join(long, relevant, "_cutoff", {"value": hist.own_value_text(history)},
                         hot_rows=hot_rows)
     entry = F.when(F.col("match").isNotNull(),
@@ -172,10 +174,10 @@ def ttl_snapshot(history: DataFrame, ttl: DataFrame, cutoff: str | dt.datetime |
     """Long snapshot of every catalog feature as of ``cutoff``: newest value per entity,
     blanked and flagged ``expired`` when older than the feature's TTL."""
     t = times.ts_literal(cutoff)
-    rows = hist.keyed(history).where(F.col("timestamp") <= t).join(
-        ttl.select("feature_name", "ttl_days"), "feature_name", "left_semi")
+    ttl = broadcast_if_small(ttl.select("feature_name", "ttl_days"))
+    rows = hist.keyed(history).where(F.col("timestamp") <= t).join(ttl, "feature_name", "left_semi")
     best = hist.newest(rows, payload={"value": hist.own_value_text(rows)})
-    joined = best.join(ttl.select("feature_name", "ttl_days"), "feature_name", "left")
+    joined = best.join(ttl, "feature_name", "left")
     expired = F.col("ttl_days").isNotNull() & (
         F.col("timestamp") < times.days_before(t, F.col("ttl_days")))
     return joined.select("entity_id", "feature_name",

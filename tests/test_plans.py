@@ -51,3 +51,14 @@ def test_offline_store_prunes_feature_and_day_folders(spark, work_dir):
     text = plan(offline_store.read_feature_day(spark, work_dir, "monthly_charges", "2024-01-01"))
     assert "PartitionFilters: [isnotnull(feature_name" in text
     assert "(date" in text.split("PartitionFilters:")[1].splitlines()[0]
+
+
+def test_joins_keyed_only_on_feature_name_are_broadcast(spark):
+    from featherlake.jobs import online as online_jobs
+    folder = data_dir("sf0.01")
+    for df in (retrieval.ttl_bounded_join(spark, folder), retrieval.offline_feature_vector(spark, folder),
+               retrieval.ttl_snapshot_from_catalog(spark, folder), online_jobs.stale_online_values(spark, folder),
+               online_jobs.cast_declared_type(spark, folder)):
+        text = plan(df)
+        assert "BroadcastHashJoin [feature_name" in text
+        assert "SortMergeJoin [feature_name" not in text

@@ -15,10 +15,10 @@ from featherlake.sources.schemas import FEATURE_HISTORY
 from conftest import data_dir
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -59,6 +59,6 @@ def test_joins_keyed_only_on_feature_name_are_broadcast(spark):
     for df in (retrieval.ttl_bounded_join(spark, folder), retrieval.offline_feature_vector(spark, folder),
                retrieval.ttl_snapshot_from_catalog(spark, folder), online_jobs.stale_online_values(spark, folder),
                online_jobs.cast_declared_type(spark, folder)):
-        text = plan(df)
+        text = plan(df, "simple")
         assert "BroadcastHashJoin [feature_name" in text
         assert "SortMergeJoin [feature_name" not in text

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from featherlake.functions import times, transformations
 from featherlake.operators.ids import assign_ids
+from featherlake.operators.joins import broadcast_if_small
 
 
 def _max_id(df: DataFrame, column: str = "id") -> int:
@@ -24,7 +25,8 @@ def _max_id(df: DataFrame, column: str = "id") -> int:
 def resolve_groups(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``feature_group_id`` (exact name match) and ``resolved`` (matched, or no group
     named). Unmatched and NULL names get a NULL id."""
-    g = groups.select(F.col("name").alias("_gname"), F.col("id").alias("feature_group_id"))
+    g = broadcast_if_small(groups.select(F.col("name").alias("_gname"),
+                                         F.col("id").alias("feature_group_id")))
     joined = candidates.join(g, candidates["group_name"] == g["_gname"], "left")
     return joined.withColumn(
         "resolved", F.col("group_name").isNull() | F.col("_gname").isNotNull()).drop("_gname")
@@ -79,8 +81,8 @@ def register_definitions(requests: DataFrame, groups: DataFrame, catalog: DataFr
     """Validate candidate definitions in order (first failure wins): 'no_name', 'no_type',
     'unknown_group', 'exists', 'duplicate' (an earlier request of the name passed), else
     'accepted'. Returns (outcome per request, new catalog table)."""
-    g = groups.select(F.col("name").alias("group_name"), F.col("id").alias("_gid"))
-    known = catalog.select(F.col("name").alias("name"), F.lit(True).alias("_exists"))
+    g = broadcast_if_small(groups.select(F.col("name").alias("group_name"), F.col("id").alias("_gid")))
+    known = broadcast_if_small(catalog.select(F.col("name").alias("name"), F.lit(True).alias("_exists")))
     checked = (requests.join(g, "group_name", "left").join(known, "name", "left")
                .withColumn("_pre", F.when(F.col("name").isNull(), "no_name")
                            .when(F.col("data_type").isNull(), "no_type")

@@ -21,6 +21,10 @@ from featherlake.operators.asof import HOT_ROWS, asof_join
 from featherlake.operators.joins import broadcast_if_small
 
 
+# Requested feature names up to this many are pushed into the history scan as a filter.
+MAX_FILTER_NAMES = 10_000
+
+
 def _feature_rows(history: DataFrame, feature: str) -> DataFrame:
     return hist.keyed(history).where(F.col("feature_name") == F.lit(feature))
 
@@ -128,9 +132,12 @@ def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datet
     cutoff = F.coalesce(F.col("as_of"), times.ts_literal(now))
     long = requests.select("request_id", "entity_id", "source", cutoff.alias("_cutoff"),
                            F.explode_outer(F.array_distinct("feature_names")).alias("feature_name"))
-    # only the history of names somebody asked for takes part in the join
-    names = long.select("feature_name").where(F.col("feature_name").isNotNull()).distinct()
-    relevant = history.join(broadcast_if_small(names), "feature_name", "left_semi")
+    # only the history of names somebody asked for takes part in the join; a short list of
+    # names (checked) becomes a filter the Parquet scan applies, a long one is not used
+    names = (long.select("feature_name").where(F.col("feature_name").isNotNull()).distinct()
+             .limit(MAX_FILTER_NAMES + 1).collect())
+    relevant = (history.where(F.col("feature_name").isin([r[0] for r in names]))
+                if len(names) <= MAX_FILTER_NAMES else history)
     matched = asof_join(long, relevant, "_cutoff", {"value": hist.own_value_text(history)},
                         hot_rows=hot_rows)
     entry = F.when(F.col("match").isNotNull(),

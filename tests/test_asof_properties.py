@@ -5,7 +5,6 @@ requests, and hot entities split into hour and minute buckets."""
 import datetime as dt
 
 from hypothesis import HealthCheck, given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from featherlake.operators.asof import asof_join
 from featherlake.operators.history import own_value_text

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from featherlake.functions import keys, times, transformations, values
+from featherlake.functions import times, transformations, values
 
 
 def _one(spark, column, data, schema):

@@ -6,7 +6,6 @@ import contextlib
 import datetime as dt
 import io
 
-from pyspark.sql import functions as F
 
 from featherlake.jobs import offline, retrieval
 from featherlake.sources import offline_store

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from featherlake.operators import online as onl
 from featherlake.plans import materialize

@@ -3,10 +3,8 @@ result equals the batch answer over all rows, with nothing skipped or applied tw
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
-from featherlake.plans import materialize
 from featherlake.sources import generations
 from featherlake.sources.schemas import CHURN_EXTRACTS, FEATURE_HISTORY, ONLINE_VALUES, RETRIEVAL_LOG
 from featherlake.streaming import churn_materialization, history_to_online, retrieval_counts

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-
 from featherlake.operators import online as onl
 from featherlake.plans import materialize
 from featherlake.sources import fs, generations, kv_sink, offline_store

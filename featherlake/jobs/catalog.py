@@ -17,6 +17,8 @@ from featherlake.sources.tables import read_table
 
 
 def resolve_feature_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candidate definition's group name resolved to a group id (exact match), flagged when
+    unknown."""
     reqs = read_table(spark, tables_dir, "registration_requests").select("request_id", "group_name")
     return cat.resolve_groups(reqs, read_table(spark, tables_dir, "feature_groups")).select(
         "request_id", "group_name", "feature_group_id", "resolved")
@@ -24,6 +26,8 @@ def resolve_feature_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, tables_dir: str,
                       ids: list[int] | None = None) -> DataFrame:
+    """Catalog definitions for a list of ids (default 1-200), with unknown ids reported as not
+    found."""
     wanted = (spark.createDataFrame([(i,) for i in ids], "id bigint") if ids is not None
               else spark.range(1, 201))
     return cat.describe(wanted, read_table(spark, tables_dir, "feature_catalog"),
@@ -31,6 +35,7 @@ def describe_features(spark: SparkSession, tables_dir: str,
 
 
 def describe_groups(spark: SparkSession, tables_dir: str, ids: list[int] | None = None) -> DataFrame:
+    """Feature groups for a list of ids (default 1-10), with unknown ids reported as not found."""
     wanted = (spark.createDataFrame([(i,) for i in ids], "id bigint") if ids is not None
               else spark.range(1, 11))
     return cat.describe(wanted, read_table(spark, tables_dir, "feature_groups"),
@@ -61,6 +66,8 @@ def log_materialization(spark: SparkSession, tables_dir: str, log_root: str | No
 def register_feature_groups(spark: SparkSession, tables_dir: str,
                             now: str | dt.datetime = DEFAULT_NOW,
                             groups_root: str | None = None) -> DataFrame:
+    """Register the distinct group names of the registration requests; returns each name's outcome
+    and commits the new group table as a generation."""
     groups_root = groups_root or new_work_dir(spark, "feature-groups")
     reqs = read_table(spark, tables_dir, "registration_requests")
     outcomes, table = cat.register_groups(reqs, read_table(spark, tables_dir, "feature_groups"), now)
@@ -72,6 +79,8 @@ def register_feature_groups(spark: SparkSession, tables_dir: str,
 def register_feature_definitions(spark: SparkSession, tables_dir: str,
                                  now: str | dt.datetime = DEFAULT_NOW,
                                  catalog_root: str | None = None) -> DataFrame:
+    """Validate and register candidate definitions; returns each request's outcome and commits the
+    extended catalog as a generation."""
     catalog_root = catalog_root or new_work_dir(spark, "catalog")
     outcomes, table = cat.register_definitions(
         read_table(spark, tables_dir, "registration_requests"),
@@ -108,21 +117,26 @@ def record_materialization_run(spark: SparkSession, tables_dir: str,
 
 
 def materialization_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature: runs, failures, last run and its status, registration, and runs logged with
+    zero duration."""
     return audit.run_summary(read_table(spark, tables_dir, "materialization_log"),
                              read_table(spark, tables_dir, "feature_catalog"))
 
 
 def retrieval_hit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, source and feature: lookups, lookups with freshness, mean freshness, registration."""
     return audit.retrieval_summary(read_table(spark, tables_dir, "retrieval_log"),
                                    read_table(spark, tables_dir, "feature_catalog"))
 
 
 def catalog_feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog feature: history rows, partition span and entities holding a value."""
     return quality.coverage(read_table(spark, tables_dir, "feature_catalog"),
                             read_table(spark, tables_dir, "feature_history"))
 
 
 def freshness_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile freshness of online retrievals per feature."""
     return sketches.freshness_percentiles(read_table(spark, tables_dir, "retrieval_log"))
 
 

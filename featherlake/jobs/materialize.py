@@ -35,6 +35,8 @@ def materialize_definition_features(spark: SparkSession, tables_dir: str,
                                     day: str | dt.date = DEFAULT_DAY,
                                     now: str | dt.datetime = DEFAULT_RUN_TIME,
                                     root: str | None = None) -> DataFrame:
+    """The definition-file expressions over one day of profile rows, written as that day of each
+    feature; one log row per feature."""
     root = root or new_work_dir(spark, "materialize")
     targets = mat.RunTargets(log_path=f"{root}/materialization_log",
                              run_id=f"definitions-{dt.date.fromisoformat(str(day))}")
@@ -58,6 +60,8 @@ def materialize_catalog_features(spark: SparkSession, tables_dir: str,
                                  day: str | dt.date = DEFAULT_DAY,
                                  now: str | dt.datetime = DEFAULT_RUN_TIME,
                                  root: str | None = None) -> DataFrame:
+    """Every catalog transformation over its source table's rows of one day, written to the store;
+    rejected transformations are reported and logged."""
     root = root or new_work_dir(spark, "materialize")
     rows = read_table(spark, tables_dir, "feature_catalog").collect()
     return mat.materialize_catalog_day(spark, rows, catalog_sources(spark, tables_dir), day, now,
@@ -67,6 +71,8 @@ def materialize_catalog_features(spark: SparkSession, tables_dir: str,
 
 def backfill_feature_history(spark: SparkSession, tables_dir: str, offset: str = "23:59:59",
                              root: str | None = None) -> DataFrame:
+    """The churn features for every extract day in one run, each day stamped inside itself and
+    replacing only the days written."""
     root = root or new_work_dir(spark, "backfill")
     written, _rejected = mat.backfill_churn(spark, read_table(spark, tables_dir, "churn_extracts"),
                                             f"{root}/offline", offset,

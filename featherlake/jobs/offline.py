@@ -129,6 +129,7 @@ def scale_feature(spark: SparkSession, tables_dir: str, divisor: float = 1000) -
 
 def lookup_as_of(spark: SparkSession, tables_dir: str, feature: str = "monthly_charges",
                  day: str | dt.date = dt.date(2024, 2, 15)) -> DataFrame:
+    """Each requested entity's newest value of one feature at or before 00:00 of a day."""
     return retrieval.lookup_as_of(_history(spark, tables_dir),
                                   read_table(spark, tables_dir, "feature_requests"),
                                   feature, times.to_date(day))
@@ -136,6 +137,7 @@ def lookup_as_of(spark: SparkSession, tables_dir: str, feature: str = "monthly_c
 
 def lookup_exact_date(spark: SparkSession, tables_dir: str, feature: str = "monthly_charges",
                       day: str | dt.date = DEFAULT_DAY) -> DataFrame:
+    """Each requested entity's value of one feature from exactly one partition day."""
     return retrieval.lookup_exact_date(_history(spark, tables_dir),
                                        read_table(spark, tables_dir, "feature_requests"),
                                        feature, day)
@@ -144,12 +146,14 @@ def lookup_exact_date(spark: SparkSession, tables_dir: str, feature: str = "mont
 def snapshot_as_of(spark: SparkSession, tables_dir: str,
                    cutoff: str | dt.datetime = DEFAULT_CUTOFF,
                    features: list[str] | None = None) -> DataFrame:
+    """Wide table of every entity's newest value of each listed feature as of one cutoff."""
     features = features or ["tenure_months", "has_fiber_optic", "monthly_charges", "is_churned"]
     return retrieval.snapshot_as_of(_history(spark, tables_dir), features, cutoff)
 
 
 def latest_row(spark: SparkSession, tables_dir: str,
                cutoff: str | dt.datetime = dt.datetime(2024, 3, 1)) -> DataFrame:
+    """Newest row per entity and feature at or before a cutoff."""
     return retrieval.newest_per_key(_history(spark, tables_dir), cutoff)
 
 
@@ -160,6 +164,7 @@ def latest_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features present in the offline history."""
     h = _history(spark, tables_dir).where(F.col("feature_name").isNotNull())
     return h.select("feature_name").distinct()
 
@@ -172,6 +177,7 @@ def list_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_feature_partition(spark: SparkSession, tables_dir: str, feature: str = "monthly_charges",
                            day: str | dt.date = DEFAULT_DAY) -> DataFrame:
+    """One feature's rows filed under one partition day, values as text."""
     h = _history(spark, tables_dir)
     rows = h.where((F.col("feature_name") == F.lit(feature)) & (F.col("date") == times.day_literal(day)))
     return rows.select("entity_id", hist.own_value_text(rows, [feature]).alias("value"),
@@ -180,6 +186,7 @@ def scan_feature_partition(spark: SparkSession, tables_dir: str, feature: str =
 
 def scan_feature_history(spark: SparkSession, tables_dir: str,
                          feature: str = "monthly_charges") -> DataFrame:
+    """All days of one feature's history, values as text."""
     h = _history(spark, tables_dir)
     rows = h.where(F.col("feature_name") == F.lit(feature))
     return rows.select("entity_id", hist.own_value_text(rows, [feature]).alias("value"),
@@ -187,18 +194,21 @@ def scan_feature_history(spark: SparkSession, tables_dir: str,
 
 
 def stringify_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-NULL history value rendered as its online text."""
     h = _history(spark, tables_dir)
     rows = h.where(~hist.own_value_is_null(h))
     return rows.select("seq", "feature_name", hist.own_value_text(rows).alias("value_text"))
 
 
 def partition_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each partition day with its folder name and midnight."""
     days = _history(spark, tables_dir).select("date").where(F.col("date").isNotNull()).distinct()
     return days.select("date", times.partition_folder("date").alias("folder"),
                        times.midnight("date").alias("midnight"))
 
 
 def approx_entities_per_feature_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct entities per feature and partition day."""
     return sketches.entities_per_feature_day(_history(spark, tables_dir))
 
 

@@ -44,6 +44,7 @@ def upsert_online(spark: SparkSession, tables_dir: str, day: str | dt.date = DEF
 
 
 def encode_online_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value key and write-time key of every online value."""
     return onl.key_value_pairs(_online(spark, tables_dir))
 
 
@@ -58,11 +59,13 @@ def publish_kv(spark: SparkSession, tables_dir: str, store_dir: str | None = Non
 
 
 def decode_online_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key-value dump keys split into kind, entity and feature, read from the right."""
     return onl.decode_keys(read_table(spark, tables_dir, "kv_pairs"))
 
 
 def rebuild_online_from_kv(spark: SparkSession, tables_dir: str,
                            online_root: str | None = None) -> DataFrame:
+    """The online table rebuilt from a key-value dump, committed as a new generation."""
     online_root = online_root or new_work_dir(spark, "online")
     rebuilt = onl.rebuild_from_kv(read_table(spark, tables_dir, "kv_pairs"))
     path = generations.write_generation(rebuilt, online_root)
@@ -70,6 +73,7 @@ def rebuild_online_from_kv(spark: SparkSession, tables_dir: str,
 
 
 def iso_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write-time texts of the key-value dump parsed and re-rendered with six fraction digits."""
     kv = read_table(spark, tables_dir, "kv_pairs").where(F.col("key").endswith(":timestamp"))
     parsed = kv.select("key", times.parse_iso("value").alias("written_at"))
     return parsed.select("key", "written_at", times.iso_text("written_at").alias("iso"))
@@ -77,6 +81,7 @@ def iso_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def age_seconds(spark: SparkSession, tables_dir: str,
                 now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Seconds from each online value's write time to now."""
     o = _online(spark, tables_dir)
     return o.select("entity_id", "feature_name",
                     times.seconds_between(times.ts_literal(now), F.col("synced_at")).alias("age_seconds"))
@@ -84,6 +89,7 @@ def age_seconds(spark: SparkSession, tables_dir: str,
 
 def online_freshness_metrics(spark: SparkSession, tables_dir: str,
                              now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Age in seconds of every write time recorded in the key-value dump."""
     written = onl.write_times(read_table(spark, tables_dir, "kv_pairs"))
     return written.select("entity_id", "feature_name", "written_at",
                           times.seconds_between(times.ts_literal(now), F.col("written_at"))
@@ -102,12 +108,14 @@ def cast_declared_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def online_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored online values for each online request's names; misses are omitted."""
     found = onl.lookup(read_table(spark, tables_dir, "feature_requests"), _online(spark, tables_dir))
     return found.select("request_id", "entity_id", "feature_name", "value")
 
 
 def online_retrieval_with_freshness(spark: SparkSession, tables_dir: str,
                                     now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Online values for each online request's names with their age in seconds."""
     found = onl.lookup(read_table(spark, tables_dir, "feature_requests"), _online(spark, tables_dir))
     return onl.with_freshness(found, now).select("request_id", "entity_id", "feature_name",
                                                  "value", "freshness_seconds")
@@ -115,6 +123,7 @@ def online_retrieval_with_freshness(spark: SparkSession, tables_dir: str,
 
 def feature_response(spark: SparkSession, tables_dir: str,
                      now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """One response per online request: a value map and a freshness map of its hits."""
     requests = read_table(spark, tables_dir, "feature_requests").where(F.col("source") == "online")
     return retrieval.online_responses(requests, _online(spark, tables_dir), now).select(
         "request_id", "entity_id", "source", "features", "freshness_seconds")
@@ -145,12 +154,15 @@ def sync_all_features_day(spark: SparkSession, tables_dir: str, day: str | dt.da
 
 def replay_sync_days(spark: SparkSession, tables_dir: str, days: list[dt.date] | None = None,
                      online_root: str | None = None) -> DataFrame:
+    """Every day synced in date order from the current online table, one committed generation per
+    day; returns the final table."""
     online_root = online_root or new_work_dir(spark, "online")
     return sync.replay_days(_history(spark, tables_dir), _online(spark, tables_dir),
                             online_root, days).select(*ONLINE_COLUMNS)
 
 
 def online_offline_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each online value beside the newest offline value of its key, with a match status."""
     h = _history(spark, tables_dir)
     numeric = [c for c, t in hist.value_types(h).items()
                if t.typeName() in ("integer", "long", "short", "byte", "float", "double")]
@@ -159,5 +171,6 @@ def online_offline_consistency(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stale_online_values(spark: SparkSession, tables_dir: str,
                         now: str | dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Online values written longer ago than their feature's catalog TTL."""
     ttl = ttl_table(read_table(spark, tables_dir, "feature_catalog"))
     return quality.stale_values(_online(spark, tables_dir), ttl, now)

@@ -10,9 +10,11 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name``."""
     return (resources.files("featherlake.jobs") / "sql" / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     folder = resources.files("featherlake.jobs") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

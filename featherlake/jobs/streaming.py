@@ -12,6 +12,7 @@ from featherlake.streaming import churn_materialization, history_to_online, retr
 
 
 def stream_history_to_online(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the history into the online table and return the table after the last micro-batch."""
     root = root or new_work_dir(spark, "stream-online")
     base = read_table(spark, tables_dir, "online_values")
     q = history_to_online.start(spark, tables_dir, f"{root}/online", f"{root}/checkpoint", base,
@@ -22,6 +23,7 @@ def stream_history_to_online(spark: SparkSession, tables_dir: str, root: str | N
 
 def stream_churn_materialization(spark: SparkSession, tables_dir: str,
                                  root: str | None = None) -> DataFrame:
+    """Stream extract rows into day histories and return what the sink committed."""
     root = root or new_work_dir(spark, "stream-churn")
     q = churn_materialization.start(spark, tables_dir, f"{root}/history", f"{root}/checkpoint",
                                     path_glob="churn_extracts.parquet")
@@ -32,6 +34,7 @@ def stream_churn_materialization(spark: SparkSession, tables_dir: str,
 
 
 def stream_retrieval_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the retrieval log into hourly counts and return the committed counts."""
     root = root or new_work_dir(spark, "stream-counts")
     q = retrieval_counts.start(spark, tables_dir, f"{root}/counts", f"{root}/checkpoint",
                                path_glob="retrieval_log.parquet")

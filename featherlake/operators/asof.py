@@ -70,7 +70,7 @@ def hot_entities(entities: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame | N
 
 def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
               payload: Mapping[str, Column], features: Sequence[str] | None = None,
-              hot_rows: int = HOT_ROWS) -> DataFrame:
+              hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """Attach ``match`` to every row of ``requests``.
 
     ``requests`` needs ``entity_id``, ``feature_name`` and the ``cutoff`` column; all its
@@ -78,7 +78,8 @@ def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
     history row qualifies, else a struct of the newest row's ``timestamp``, ``seq`` and the
     ``payload`` columns (evaluated over history). History rows with NULL entity_id or
     timestamp are ignored. ``features``, when given, names the only features ``history``
-    holds, so no other value column is read.
+    holds, so no other value column is read. ``hot_rows=None`` skips the search for hot
+    entities (and its pass over the entity columns) when none are expected.
     """
     hist = keyed(history).where(F.col("feature_name").isNotNull())
     order = order_key(hist, features)
@@ -86,8 +87,8 @@ def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
                      *[c.alias(n) for n, c in payload.items()])
     request_row = F.struct(*[F.col(c) for c in requests.columns])
 
-    hot = hot_entities(hist.select("entity_id").unionByName(requests.select("entity_id")),
-                       hot_rows)
+    hot = None if hot_rows is None else hot_entities(
+        hist.select("entity_id").unionByName(requests.select("entity_id")), hot_rows)
     if hot is not None:
         hist = hist.join(hot, "entity_id", "left")
         requests = requests.join(hot, "entity_id", "left")

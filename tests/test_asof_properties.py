@@ -50,3 +50,14 @@ def test_asof_join_matches_brute_force(spark, history, requests, hot_rows):
            for row in out.select("rid", "match").collect()}
     assert out.count() == len(requests)
     assert got == brute_force(history, requests)
+
+
+def test_skipping_hot_entity_search_gives_the_same_answer(spark):
+    h = spark.createDataFrame(
+        [("A", "f", 1, None, BASE, 1), ("A", "f", 2, None, BASE + dt.timedelta(hours=2), 2)],
+        "entity_id string, feature_name string, f int, g int, timestamp timestamp_ntz, seq long")
+    r = spark.createDataFrame([(0, "A", "f", BASE + dt.timedelta(hours=1))],
+                              "rid int, entity_id string, feature_name string, cutoff timestamp_ntz")
+    for hot_rows in (None, 0, 1_000_000):
+        row = asof_join(r, h, "cutoff", {"value": own_value_text(h)}, hot_rows=hot_rows).first()
+        assert row.match.value == "1"

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from featherlake.llm import mixing, pieces, secrets, simhash, toxicity
+from featherlake.llm import (context_tree, mixing, neighbours, pieces, repetition, secrets, simhash,
+                             toxicity)
 from featherlake.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -41,3 +43,18 @@ def piece_segmentations(spark: SparkSession, tables_dir: str, model_path: str |
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def text_code_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a byte model of six sevenths of them."""
+    return context_tree.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat themselves too much."""
+    return repetition.judge(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.search(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -49,9 +49,14 @@ def select_form_expression(text: str | None, table: str) -> str | None:
 
 
 def resolves(df: DataFrame, expression: str) -> bool:
-    """True when Spark can analyse ``expression`` over ``df``'s columns (no data is read)."""
+    """True when Spark can analyse ``expression`` over ``df``'s columns (no data is read).
+
+    It must give one value per row: aggregates, generators and window functions resolve in a
+    projection but not in a filter, and are refused.
+    """
     try:
         df.limit(0).select(F.expr(expression))
+        df.limit(0).where(F.expr(expression).isNotNull())
         return True
     except Exception:
         return False

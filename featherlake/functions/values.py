@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain decimal number: optional sign, digits, optional fraction (no exponent, no commas).
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# What a stored number may look like; Spark's own cast would also take '12d'.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Declared feature types and the Spark type their values take ('boolean' features hold 0/1).
 DECLARED_TYPES = {"int": T.IntegerType(), "float": T.DoubleType(),
@@ -31,7 +33,13 @@ def as_text(c: str | Column, dtype: T.DataType) -> Column:
         return c
     if isinstance(dtype, T.BooleanType):
         return c.cast("int").cast("string")
-    return c.cast("string")
+    text = c.cast("string")
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        # Spark writes 12345678.9 as 1.23456789E7; spell it out where 38 digits suffice
+        plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+        return F.when(text.contains("E"), F.coalesce(
+            F.when((F.abs(c) >= 1e7) & (F.abs(c) < 1e16), plain), text)).otherwise(text)
+    return text
 
 
 def decimal_text_to_float(c: str | Column) -> Column:
@@ -67,7 +75,7 @@ def parse_declared(text: str | Column, data_type: str | Column, target: str) ->
     if target == "int":
         return F.when(data_type.isin("int", "boolean"), text.try_cast("int"))
     if target == "double":
-        return F.when(data_type == "float", text.try_cast("double"))
+        return F.when((data_type == "float") & text.rlike(NUMBER_TEXT), text.try_cast("double"))
     if target == "string":
         return F.when(data_type == "string", text)
     raise ValueError(f"unknown target {target!r}")

@@ -12,7 +12,7 @@ from featherlake.functions import times
 from featherlake.operators import audit, catalog as cat, quality, sketches
 from featherlake.session import new_work_dir
 from featherlake.sources import generations
-from featherlake.sources.schemas import FEATURE_CATALOG, FEATURE_LINEAGE
+from featherlake.sources.schemas import FEATURE_CATALOG, FEATURE_LINEAGE, RETRIEVAL_LOG
 from featherlake.sources.tables import read_table
 
 
@@ -93,12 +93,13 @@ def register_feature_definitions(spark: SparkSession, tables_dir: str,
 
 def log_retrievals(spark: SparkSession, tables_dir: str, now: str | dt.datetime = DEFAULT_NOW,
                    log_path: str | None = None) -> DataFrame:
-    """One audit row per requested name, appended to the retrieval log."""
+    """One audit row per requested name, appended to the retrieval log; returns this run's rows."""
     log_path = log_path or f"{new_work_dir(spark, 'retrieval-log')}/log"
     rows = audit.retrieval_rows(read_table(spark, tables_dir, "feature_requests"),
                                 read_table(spark, tables_dir, "online_values"), now)
-    audit.append_log(rows, log_path)
-    return spark.read.parquet(log_path)
+    rows = rows.checkpoint()
+    audit.append_log(rows.select(*RETRIEVAL_LOG.names), log_path)
+    return rows
 
 
 def record_materialization_run(spark: SparkSession, tables_dir: str,

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featherlake.functions import times, values
 from featherlake.jobs.common import DEFAULT_CUTOFF, DEFAULT_DAY, DEFAULT_RUN_TIME
@@ -17,8 +18,11 @@ from featherlake.plans import materialize, retrieval
 from featherlake.session import new_work_dir
 from featherlake.sources import offline_store
 from featherlake.sources.schemas import CHURN_EXTRACTS, FEATURE_HISTORY
-from featherlake.sources.tables import read_table
+from featherlake.sources.tables import parse_csv_files, read_table, table_path
 
+CSV_COLUMNS = ["customerID", "gender", "SeniorCitizen", "Partner", "Dependents", "tenure", "PhoneService",
+               "MultipleLines", "InternetService", "Contract", "PaperlessBilling", "PaymentMethod",
+               "MonthlyCharges", "TotalCharges", "Churn"]
 HISTORY_ROW = ["entity_id", "feature_name", "timestamp", "seq"]
 
 
@@ -26,6 +30,14 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feature_history")
 
 
+def scan_csv_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of delivered CSV extract files, typed by the declared schema and matched by header."""
+    columns = T.StructType([f for f in CHURN_EXTRACTS.fields if f.name not in ("extract_date", "loaded_at")])
+    files = spark.read.parquet(table_path(tables_dir, "churn_files"))
+    return parse_csv_files(files.select("file_name", "content"), columns).select(
+        "file_name", *CSV_COLUMNS)
+
+
 def scan_churn_extract(spark: SparkSession, tables_dir: str,
                        observation: Observation | None = None) -> DataFrame:
     """The raw churn extract read with its declared schema, every row kept, TotalCharges

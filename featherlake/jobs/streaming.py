@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from featherlake.session import new_work_dir
-from featherlake.sources.tables import read_table
+from featherlake.sources.tables import read_table, stream_source
 from featherlake.streaming import churn_materialization, history_to_online, retrieval_counts
 
 
@@ -15,8 +15,9 @@ def stream_history_to_online(spark: SparkSession, tables_dir: str, root: str | N
     """Stream the history into the online table and return the table after the last micro-batch."""
     root = root or new_work_dir(spark, "stream-online")
     base = read_table(spark, tables_dir, "online_values")
-    q = history_to_online.start(spark, tables_dir, f"{root}/online", f"{root}/checkpoint", base,
-                                path_glob="feature_history.parquet")
+    folder, only = stream_source(spark, tables_dir, "feature_history")
+    q = history_to_online.start(spark, folder, f"{root}/online", f"{root}/checkpoint", base,
+                                path_glob=only)
     q.awaitTermination()
     return history_to_online.online_table(spark, f"{root}/online", base)
 
@@ -25,8 +26,9 @@ def stream_churn_materialization(spark: SparkSession, tables_dir: str,
                                  root: str | None = None) -> DataFrame:
     """Stream extract rows into day histories and return what the sink committed."""
     root = root or new_work_dir(spark, "stream-churn")
-    q = churn_materialization.start(spark, tables_dir, f"{root}/history", f"{root}/checkpoint",
-                                    path_glob="churn_extracts.parquet")
+    folder, only = stream_source(spark, tables_dir, "churn_extracts")
+    q = churn_materialization.start(spark, folder, f"{root}/history", f"{root}/checkpoint",
+                                    path_glob=only)
     q.awaitTermination()
     return churn_materialization.read_history(spark, f"{root}/history").select(
         "entity_id", "feature_name", "tenure_months", "has_fiber_optic", "monthly_charges",
@@ -36,7 +38,8 @@ def stream_churn_materialization(spark: SparkSession, tables_dir: str,
 def stream_retrieval_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the retrieval log into hourly counts and return the committed counts."""
     root = root or new_work_dir(spark, "stream-counts")
-    q = retrieval_counts.start(spark, tables_dir, f"{root}/counts", f"{root}/checkpoint",
-                               path_glob="retrieval_log.parquet")
+    folder, only = stream_source(spark, tables_dir, "retrieval_log")
+    q = retrieval_counts.start(spark, folder, f"{root}/counts", f"{root}/checkpoint",
+                               path_glob=only)
     q.awaitTermination()
     return retrieval_counts.results(spark, f"{root}/counts")

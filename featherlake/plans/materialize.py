@@ -24,6 +24,7 @@ from featherlake.operators import audit, catalog as cat, features as feat, quali
 from featherlake.operators import history as hist
 from featherlake.session import legacy_casts
 from featherlake.sources import generations, offline_store
+from featherlake.sources.schemas import HISTORY_META, history_schema
 
 CHURN_FEATURES = {"tenure_months": T.IntegerType(), "has_fiber_optic": T.IntegerType(),
                   "monthly_charges": T.DoubleType()}
@@ -149,9 +150,14 @@ def validate_catalog(catalog_rows: list, sources: Mapping[str, SourceTable]
     {feature: reason}; rows without a transformation are neither."""
     runnable: dict[str, dict[str, str]] = {}
     rejected: dict[str, str] = {}
+    taken = {name.lower() for name in HISTORY_META}  # column names, which ignore case
     for row in catalog_rows:
         if row["transformation"] is None:
             continue
+        if row["name"].lower() in taken:
+            rejected[row["name"]] = "the name is taken by another column of the store"
+            continue
+        taken.add(row["name"].lower())
         parsed = transformations.parse(row["transformation"])
         table = row["source_table"]
         if parsed is None:
@@ -174,30 +180,40 @@ def materialize_catalog_day(spark: SparkSession, catalog_rows: list,
                             log_path: str | None = None, run_id: str | None = None) -> DataFrame:
     """Run every catalog transformation over its source table's rows of ``day`` and write
     each runnable feature's day; returns long rows (feature_name, entity_id, value text,
-    status 'ok', timestamp, date) read back from the store, plus one 'rejected' row (NULL
-    entity) per feature whose transformation cannot run."""
+    status 'ok', timestamp, date) with the transformations' own results as text, plus one
+    'rejected' row (NULL entity) per feature whose transformation cannot run. The store gets
+    the values in the types its readers expect. Features of one table are written together; if
+    that fails, one at a time, so a failing expression rejects its own feature alone."""
     day = times.to_date(day)
     stamp = times.ts_literal(now)
     runnable, rejected = validate_catalog(catalog_rows, sources)
-    written: list[str] = []
-    for table, definitions in runnable.items():
-        src = sources[table]
+    out = spark.createDataFrame([], "feature_name string, entity_id string, value string, "
+                                    "status string, timestamp timestamp_ntz, date date")
+    stored_types = {f.name: f.dataType for f in history_schema(catalog_rows).fields}
+
+    def write(src: SourceTable, definitions: Mapping[str, str]) -> DataFrame:
         rows = src.frame.where(F.col(src.key).isNotNull() & (src.day == times.day_literal(day)))
         wide = feat.expression_features(spark, rows, src.key, definitions)
         types = {f.name: f.dataType for f in wide.schema.fields if f.name in definitions}
         wide = wide.withColumn("timestamp", stamp).withColumn("date", times.day_literal(day))
         long = feat.to_history_rows(wide, types).withColumn("seq", F.lit(None).cast("bigint"))
+        long = long.withColumn("_text", hist.own_value_text(long, list(definitions))).checkpoint()
         names = list(definitions)
-        targets = RunTargets(log_path=log_path, run_id=run_id)
-        run_and_record(spark, names, now, targets, lambda: offline_store.write_days(
-            long, store_root, replaced=[(f, day) for f in names]))
-        written.extend(names)
-    out = spark.createDataFrame([], "feature_name string, entity_id string, value string, "
-                                    "status string, timestamp timestamp_ntz, date date")
-    if written:
-        stored = _read_day(spark, store_root, written, day, schema=None)
-        out = stored.select("feature_name", "entity_id", hist.own_value_text(stored).alias("value"),
-                            F.lit("ok").alias("status"), "timestamp", "date")
+        typed = long.drop("_text").withColumns({n: F.col(n).try_cast(stored_types[n]) for n in names})
+        run_and_record(spark, names, now, RunTargets(log_path=log_path, run_id=run_id),
+                       lambda: offline_store.write_days(typed, store_root, replaced=[(f, day) for f in names]))
+        return long.select("feature_name", "entity_id", F.col("_text").alias("value"),
+                           F.lit("ok").alias("status"), "timestamp", "date")
+
+    for table, definitions in runnable.items():
+        try:
+            out = out.unionByName(write(sources[table], definitions))
+        except Exception:
+            for name, expression in definitions.items():
+                try:
+                    out = out.unionByName(write(sources[table], {name: expression}))
+                except Exception as error:
+                    rejected[name] = f"failed over {table}: {str(error)[:500]}"
     if rejected and log_path is not None:
         records = [audit.run_records(spark, [name], run_id, "failed", now, 0.0, reason)
                    for name, reason in rejected.items()]
@@ -233,7 +249,9 @@ def backfill_churn(spark: SparkSession, extracts: DataFrame, store_root: str,
 
     def work():
         offline_store.write_days(good, store_root)
-        return offline_store.read_store(spark, store_root).where(F.col("feature_name").isin(*names))
+        days = good.select("date").distinct()
+        return offline_store.read_store(spark, store_root).where(
+            F.col("feature_name").isin(*names)).join(days, "date", "left_semi")
 
     written = run_and_record(spark, names, now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                              targets, work)

@@ -42,8 +42,10 @@ def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str
              online_root: str, features: list[str] | None = None) -> SyncResult:
     """Sync ``features`` (default: every feature found in ``history``) for partition ``day``.
 
-    Status per feature: 'synced' when it has rows on the day (even if all are NULL),
-    'missing' otherwise; rows_synced counts the online rows written for it. A day without
+    Status per feature: 'synced' when it has rows on the day (even if all are NULL), 'failed'
+    when they cannot be read or typed, 'missing' otherwise; rows_synced counts the online rows
+    written for it. All features are read together; only if that fails, one at a time, so one
+    bad feature does not stop the others. A day without
     any rows leaves the table unchanged (no new generation is written).
 
     History is read twice: one aggregation finds the features and their row counts on the
@@ -58,25 +60,44 @@ def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str
     found = {r["feature_name"]: r["_rows"] for r in named.groupBy("feature_name").agg(
         F.count(F.when(on_day, 1)).alias("_rows")).collect()}
     features = list(found) if features is None else features
-    batch = onl.sync_batch(day_rows(history, day, features), synced_at=now,
-                           features=features).checkpoint()
+    batch, failed = _readable_batch(history, day, now, features)
     written = {r["feature_name"]: r["_n"] for r in batch.groupBy("feature_name").agg(
         F.count(F.lit(1)).alias("_n")).collect()}
     status = spark.createDataFrame(
-        [(f, "synced" if found.get(f, 0) > 0 else "missing", written.get(f, 0)) for f in features],
+        [(f, "failed" if f in failed else "synced" if found.get(f, 0) > 0 else "missing", written.get(f, 0))
+         for f in features],
         "feature_name string, status string, rows_synced bigint")
-    if sum(found.get(f, 0) for f in features) == 0:
+    if sum(found.get(f, 0) for f in features if f not in failed) == 0:
         return SyncResult(online, status, None)
     path = generations.write_generation(onl.upsert(online, batch, sum(written.values())),
                                         online_root)
     return SyncResult(spark.read.schema(ONLINE_VALUES).parquet(path), status, path)
 
 
+def _readable_batch(history: DataFrame, day: str | dt.date, now: str | dt.datetime,
+                    features: list[str]) -> tuple[DataFrame, set[str]]:
+    """The day's online rows, stored, and the features whose rows could not be computed."""
+    def batch_of(names: list[str]) -> DataFrame:
+        return onl.sync_batch(day_rows(history, day, names), synced_at=now, features=names).checkpoint()
+
+    try:
+        return batch_of(features), set()
+    except Exception:
+        batch, failed = batch_of([]), set()
+        for name in features:
+            try:
+                batch = batch.unionByName(batch_of([name]))
+            except Exception:
+                failed.add(name)
+        return batch, failed
+
+
 def replay_days(history: DataFrame, online: DataFrame, online_root: str,
                 days: list[dt.date] | None = None, sync_time: str = "23:00:00") -> DataFrame:
     """Sync every feature day after day in date order, starting from ``online``; day Di is
-    written with synced_at = Di ``sync_time`` and committed as generation i. A rerun resumes
-    after the last committed day. Returns the final online table.
+    written with synced_at = Di ``sync_time`` and committed as a generation named after the days
+    up to Di. A rerun resumes after the last committed day; a day inserted later is applied,
+    and the days after it once more, so later days still win. Returns the final online table.
 
     The newest non-NULL row of every (entity, feature, day) is computed once, in one
     aggregation, and written as a table partitioned by day, so each daily step reads only
@@ -90,27 +111,25 @@ def replay_days(history: DataFrame, online: DataFrame, online_root: str,
     rows = rows.where(~hist.own_value_is_null(rows))
     batches = hist.newest(rows, keys=("entity_id", "feature_name", "date"),
                           payload={"value": hist.own_value_text(rows)})
-    done = generations.latest_number(spark, online_root)
-    if done >= len(days):
-        latest = generations.latest_path(spark, online_root)
-        return online if latest is None else spark.read.schema(ONLINE_VALUES).parquet(latest)
+    names = ["replay " + " ".join(map(str, days[:i])) for i in range(1, len(days) + 1)]
+    done = sum(generations.applied_path(spark, online_root, name) is not None for name in names)
+    latest = generations.latest_path(spark, online_root)
+    current = online if latest is None else spark.read.schema(ONLINE_VALUES).parquet(latest)
+    if done == len(days):
+        return current
     # a fresh staging folder per run: the day batches are recomputed, never overwritten
     batch_root = f"{online_root.rstrip('/')}/_batches-{uuid.uuid4().hex[:12]}"
     batches.write.mode("errorifexists").partitionBy("date").parquet(batch_root)
     # one row per day, so the per-day sizes can be known on the driver
     sizes = {r["date"]: r["n"] for r in spark.read.parquet(batch_root).groupBy("date")
              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    current = online if done == 0 else spark.read.schema(ONLINE_VALUES).parquet(
-        generations.latest_path(spark, online_root))
-    for i, day in enumerate(days, start=1):
-        if i <= done:
-            continue
+    for day, name in list(zip(days, names))[done:]:
         stamp = times.ts_literal(f"{day} {sync_time}")
         day_path = f"{batch_root}/date={day}"
         day_batch = (spark.read.schema(BATCH_SCHEMA).parquet(day_path) if fs.exists(spark, day_path)
                      else spark.createDataFrame([], BATCH_SCHEMA))
         batch = day_batch.select("entity_id", "feature_name", "value", stamp.alias("synced_at"))
         path = generations.write_generation(onl.upsert(current, batch, sizes.get(day, 0)),
-                                            online_root, number=i)
+                                            online_root, name)
         current = spark.read.schema(ONLINE_VALUES).parquet(path)
     return current

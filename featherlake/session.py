@@ -46,7 +46,6 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None) -> str:
         return current
     if default is None:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.conf.set("spark.checkpoint.dir", default)
     spark.sparkContext.setCheckpointDir(default)
     return default
 

@@ -11,6 +11,7 @@ table is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,21 +62,27 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def write_generation(df: DataFrame, root: str, number: int | None = None) -> str:
-    """Write ``df`` as a new generation of ``root`` and return its folder.
+def _mark(applied: str) -> str:
+    return "-t" + hashlib.sha256(applied.encode()).hexdigest()[:20]
 
-    Without ``number`` the generation follows the newest folder present. With an explicit
-    ``number`` the write is idempotent: if that generation is already committed it is kept
-    as it is, so replaying a step after a restart does not write it twice.
+
+def applied_path(spark: SparkSession, root: str, applied: str) -> str | None:
+    """The committed generation that holds the change named ``applied``, if there is one."""
+    return next((p for _, p in committed(spark, root) if p.endswith(_mark(applied))), None)
+
+
+def write_generation(df: DataFrame, root: str, applied: str | None = None) -> str:
+    """Write ``df`` as the next generation of ``root`` and return its folder.
+
+    ``applied`` names the change that the generation brings, for instance a stream's batch. A
+    change that is already committed is not written again, whatever other writers have
+    committed before or since, so a step can be repeated after a restart.
     """
     spark = df.sparkSession
-    if number is None:
-        folders = _folders(spark, root)
-        number = (folders[-1][0] + 1) if folders else 1
-    else:
-        for n, path in committed(spark, root):
-            if n == number:
-                return path
-    path = f"{root.rstrip('/')}/{PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}"
+    if applied is not None and (path := applied_path(spark, root, applied)):
+        return path
+    folders = _folders(spark, root)
+    number = (folders[-1][0] + 1) if folders else 1
+    path = f"{root.rstrip('/')}/{PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}{_mark(applied) if applied else ''}"
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -6,8 +6,9 @@ rows / batch_size rather than rows. Writes are plain sets of fixed keys to fixed
 rerun (or a retried task) writes the same pairs again.
 
 ``DirectoryKVClient`` is a file-backed client for local runs and tests: every batch becomes
-one JSON-lines file named by a hash of its content, in a folder on any file system pyarrow
-can open (local, HDFS, object stores).
+one JSON-lines file, in a folder on any file system pyarrow can open (local, HDFS, object
+stores). Lines carry their write time, and readers take each key's latest value, so a rerun
+replaces values like a key-value service does.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from collections.abc import Callable, Iterable, Iterator
 import hashlib
 import json
 import sys
+import time
 from typing import Protocol
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The per-partition writer and the file-backed client run on executors; shipping this
 # module's code with each task means executors need no copy of the package installed.
@@ -68,15 +71,17 @@ class DirectoryKVClient:
     def _open(self):
         if self._fs is None:
             from pyarrow import fs as pafs
-            self._fs, self._base = pafs.FileSystem.from_uri(self.root) if "://" in self.root \
-                else (pafs.LocalFileSystem(), self.root)
+            root = "file://" + self.root[5:] if self.root.startswith("file:/") and "://" not in self.root else self.root
+            self._fs, self._base = pafs.FileSystem.from_uri(root) if "://" in root \
+                else (pafs.LocalFileSystem(), root)
             self._fs.create_dir(self._base, recursive=True)
         return self._fs
 
     def set_many(self, pairs: list[tuple[str, str]]) -> None:
         fsys = self._open()
-        body = "".join(json.dumps({"key": k, "value": v}) + "\n" for k, v in pairs).encode()
-        name = hashlib.sha256(body).hexdigest()[:32]
+        now = time.time_ns()
+        body = "".join(json.dumps({"key": k, "value": v, "written": now}) + "\n" for k, v in pairs).encode()
+        name = hashlib.sha256(json.dumps(pairs).encode()).hexdigest()[:32]
         with fsys.open_output_stream(f"{self._base}/batch-{name}.json") as out:
             out.write(body)
 
@@ -95,5 +100,6 @@ class DirectoryKVFactory:
 
 
 def read_directory_store(spark: SparkSession, root: str) -> DataFrame:
-    """The pairs a ``DirectoryKVClient`` folder holds."""
-    return spark.read.schema("key string, value string").json(root)
+    """The pairs a ``DirectoryKVClient`` folder holds: the latest value of every key."""
+    lines = spark.read.schema("key string, value string, written bigint").json(root)
+    return lines.groupBy("key").agg(F.max_by("value", F.struct("written", "value")).alias("value"))

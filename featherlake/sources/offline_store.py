@@ -3,7 +3,7 @@
 Layout: ``<root>/feature_name=<feature>/date=<YYYY-MM-DD>/part-*.parquet``. Data files hold
 ``entity_id``, the value columns, ``timestamp`` and ``seq``; ``feature_name`` and ``date``
 come from the folder names. Filters on either prune whole folders before any file is opened,
-and rows inside a day are range-partitioned and sorted by entity so Parquet row-group
+and rows inside a file are sorted by entity so Parquet row-group
 statistics skip most of a day for entity lookups.
 
 A feature's day is replaced as a unit: dynamic partition overwrite rewrites exactly the
@@ -34,24 +34,19 @@ def _data_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in PARTITION_COLUMNS])
 
 
-def write_days(df: DataFrame, root: str, replaced: Iterable[tuple[str, dt.date | str]] = (),
-               partitions: int | None = None) -> None:
+def write_days(df: DataFrame, root: str, replaced: Iterable[tuple[str, dt.date | str]] = ()) -> None:
     """Replace the (feature, day) partitions present in ``df``; leave all others untouched.
 
     ``replaced`` lists (feature, day) pairs that must be replaced even when ``df`` has no
-    rows for them; those become empty days. Rows are range-partitioned on
-    (feature_name, date, entity_id) so each task writes one contiguous, entity-sorted slice:
-    a large day is spread over many tasks and small days do not multiply files. The range
-    count defaults to ``spark.sql.shuffle.partitions``; it is fixed rather than left to
-    adaptive coalescing, which would merge a small write into one task that then creates
-    every (feature, day) folder alone.
+    rows for them; those become empty days. Rows are rebalanced by (feature_name, date): a small
+    day gives one file whatever the number of shuffle partitions, and adaptive execution spreads
+    a large day over several tasks, also where one entity wrote most of it. Every task sorts its
+    rows by entity.
     """
     spark = df.sparkSession
     replaced = list(replaced)
     before = {pair: fs.data_file_names(spark, partition_path(root, *pair)) for pair in replaced}
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, "feature_name", "date", "entity_id")
-    (ranged
+    (df.hint("rebalance", "feature_name", "date")
        .sortWithinPartitions("feature_name", "date", "entity_id")
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -85,7 +80,7 @@ def read_store(spark: SparkSession, root: str,
 
 def read_feature(spark: SparkSession, root: str, feature: str,
                  schema: T.StructType | None = FEATURE_HISTORY) -> DataFrame:
-    """One feature's history, all days; only that feature's folders are listed and read."""
+    """One feature's history, all days; other features' folders are listed but not read."""
     return read_store(spark, root, schema).where(F.col("feature_name") == F.lit(feature))
 
 

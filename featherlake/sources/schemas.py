@@ -103,3 +103,12 @@ TABLES = {
     "feature_groups": FEATURE_GROUPS,
     "feature_catalog": FEATURE_CATALOG,
 }
+
+
+def history_schema(catalog_rows: list) -> T.StructType:
+    """The offline history with a value column for every catalog feature, by declared type."""
+    kinds = {"int": T.IntegerType(), "boolean": T.IntegerType(), "float": T.DoubleType()}
+    known = set(FEATURE_HISTORY.names)
+    more = [T.StructField(r["name"], kinds.get(r["data_type"], T.StringType()))
+            for r in catalog_rows if r["name"] not in known]
+    return T.StructType([*FEATURE_HISTORY.fields, *more])

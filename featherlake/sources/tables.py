@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featherlake.sources import fs
 from featherlake.sources.schemas import TABLES
 
 
@@ -22,11 +24,54 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_path(folder, name))
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """What to stream for table ``name``: a folder and, where the table is a single file beside
+    others, the only file name to take. A table that is a folder takes all files that arrive."""
+    path = table_path(folder, name)
+    return (path, None) if fs.is_dir(spark, path) else (folder, f"{name}.parquet")
+
+
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def typed_text(text: Column, kind: T.DataType) -> Column:
+    """CSV text as ``kind``; text that is no value of that type, and empty text, become NULL."""
+    if isinstance(kind, T.StringType):
+        return F.nullif(text, F.lit(""))
+    if isinstance(kind, T.NumericType):
+        text = F.when(text.rlike(NUMBER_TEXT), text)
+    return text.try_cast(kind)
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headered CSV extract with an explicit schema.
+    """Read a headered CSV extract with an explicit schema, columns matched by header name.
 
-    Inference would need an extra pass over the file and could type the same column
-    differently from one day to the next; an explicit schema does neither.
+    The header alone is read first, so the file's column order does not matter. Columns that
+    the header lacks are NULL, further ones are ignored. Files read together must share a
+    header; ``parse_csv_files`` reads files that differ.
     """
-    return (spark.read.option("header", "true").option("mode", "PERMISSIVE")
-            .schema(schema).csv(path))
+    raw = spark.read.option("header", "true").csv(path)
+    return raw.select(*[(typed_text(raw[f"`{f.name}`"], f.dataType) if f.name in raw.columns
+                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def parse_csv_files(files: DataFrame, schema: T.StructType, name_column: str = "file_name",
+                    content_column: str = "content", max_columns: int = 64) -> DataFrame:
+    """The data lines of CSV files that a table holds as text, one file per row.
+
+    Every file's own header says which field is which column of ``schema``, so files may order
+    their columns differently. Missing columns and fields are NULL, further ones are ignored.
+    """
+    fields = ", ".join(f"f{i} string" for i in range(max_columns))
+
+    def parsed(line: Column) -> Column:
+        row = F.from_csv(line, fields)
+        return F.array(*[row[f"f{i}"] for i in range(max_columns)])
+
+    lines = F.split(content_column, r"\r?\n")
+    rows = files.select(name_column, lines[0].alias("_header"), F.explode(F.slice(
+        lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("_line")).where("_line <> ''")
+    rows = rows.select(name_column, parsed(F.col("_header")).alias("_header"), parsed(F.col("_line")).alias("_line"))
+    return rows.select(name_column, *[typed_text(
+        F.get("_line", F.array_position("_header", f.name).cast("int") - 1), f.dataType).alias(f.name)
+        for f in schema.fields])

@@ -5,9 +5,9 @@ so far (latest timestamp, then seq, then value) in Spark's checkpointed state st
 older row arriving later never replaces a newer one. In update mode each micro-batch emits
 only the keys whose newest row changed; they are upserted into the online table (stream
 rows always replace rows that predate the stream) and the result is committed as online
-generation ``batch_id + 1``. Generation numbers tie each commit to its micro-batch, so a
-batch replayed after a restart finds its generation already committed and writes nothing:
-no row is skipped or applied twice.
+generation, which carries the names of the checkpoint and the micro-batch. A batch replayed after a
+restart finds itself committed and writes nothing, and other writers' generations do not
+count for it: no row is skipped or applied twice.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featherlake.operators import history as hist
 from featherlake.operators import online as onl
+from featherlake.session import new_work_dir
 from featherlake.sources import generations
 from featherlake.sources.schemas import FEATURE_HISTORY, ONLINE_VALUES
 
@@ -48,13 +49,18 @@ def start(spark: SparkSession, source_dir: str, online_root: str, checkpoint: st
     changes = newest_values(reader.parquet(source_dir))
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if any(n == number for n, _ in generations.committed(spark, online_root)):
+        applied = f"{checkpoint}#{batch_id}"
+        # the batch is computed once, also when it is committed already: Spark expects every
+        # batch's state to be written
+        path = new_work_dir(spark, "stream-batch")
+        changed.write.parquet(path)
+        if generations.applied_path(spark, online_root, applied):
             return
+        changed = spark.read.schema(changed.schema).parquet(path)
         latest = generations.latest_path(spark, online_root)
         current = (base_online.select(*ONLINE) if latest is None
                    else spark.read.schema(ONLINE_VALUES).parquet(latest))
-        generations.write_generation(onl.upsert(current, changed), online_root, number)
+        generations.write_generation(onl.upsert(current, changed), online_root, applied)
 
     writer = (changes.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

@@ -4,7 +4,7 @@ A windowed streaming aggregation in update mode emits the new totals of every
 (hour, source, feature) group a micro-batch touched. There is no watermark, so a row counts
 however late it arrives; the state holds one row per group (hours x sources x features),
 which grows with the time span, not with the log volume. Each micro-batch replaces the
-touched groups in a results table committed as generation ``batch_id + 1``.
+touched groups in a results table, committed as a generation named after the batch.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from featherlake.session import new_work_dir
 from featherlake.sources import generations
 from featherlake.sources.schemas import RETRIEVAL_LOG
 
@@ -51,11 +52,16 @@ def start(spark: SparkSession, source_dir: str, results_root: str, checkpoint: s
     counts = hourly_counts(reader.parquet(source_dir))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if any(n == number for n, _ in generations.committed(spark, results_root)):
+        applied = f"{checkpoint}#{batch_id}"
+        # the batch is computed once, also when it is committed already: Spark expects every
+        # batch's state to be written
+        path = new_work_dir(spark, "stream-batch")
+        batch.write.parquet(path)
+        if generations.applied_path(spark, results_root, applied):
             return
+        batch = spark.read.schema(batch.schema).parquet(path)
         current = generations.read_latest(spark, results_root, _schema(spark))
-        generations.write_generation(_replace_groups(current, batch), results_root, number)
+        generations.write_generation(_replace_groups(current, batch), results_root, applied)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

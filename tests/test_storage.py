@@ -33,9 +33,9 @@ def test_generations_skip_uncommitted_and_are_idempotent(spark, work_dir):
     spark.createDataFrame([(99,)], "x int").write.parquet(crashed)
     os.remove(f"{crashed}/_SUCCESS")
     assert generations.latest_path(spark, root) == p1
-    p3 = generations.write_generation(spark.createDataFrame([(3,)], "x int"), root)
+    p3 = generations.write_generation(spark.createDataFrame([(3,)], "x int"), root, "change 3")
     assert generations.latest_number(spark, root) == 3
-    assert generations.write_generation(one, root, number=3) == p3  # already committed
+    assert generations.write_generation(one, root, "change 3") == p3  # already committed
     assert [r.x for r in generations.read_latest(spark, root, "x int").collect()] == [3]
 
 

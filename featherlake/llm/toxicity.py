@@ -34,6 +34,7 @@ MAX_TERMS = 2000
 MAX_VOTERS = 200
 MIN_TEXTS = 4  # toxic texts that must hold a term
 FALSE_TERMS = 0.5  # terms expected to be picked by chance alone
+HASHED_TERMS = 1 << 22
 REMEMBERED_WORDS = 200_000
 
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*")
@@ -102,9 +103,11 @@ def telling_terms(positive: Counter, negative: Counter, texts: tuple[int, int])
 def original(words: set[str]) -> tuple:
     """A key that a text shares with its copies and lightly edited copies.
 
-    The two long words with the smallest hashes nearly always survive an edit.
+    The two long words with the smallest hashes nearly always survive an edit. A text with few
+    long words is told by all its words.
     """
-    return tuple(sorted((zlib.crc32(w.encode()), w) for w in words if len(w) > 6)[:2]) or tuple(sorted(words))
+    long = sorted((zlib.crc32(w.encode()), w) for w in words if len(w) > 6)
+    return tuple(long[:2]) if len(long) >= 8 else tuple(sorted(words))
 
 
 def label_posteriors(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray,
@@ -182,18 +185,25 @@ def fit(texts: list[str | None], toxic: list[int], weights: list[float] | None =
     rows = sorted(first.values())
     labels = np.array([toxic[i] for i in rows], dtype=np.int64)
     weights = np.array([weights[i] if weights else 1.0 for i in rows])
-    positive: Counter = Counter()
+    # texts are read again for every step below, so that no step holds the terms of all of them;
+    # hashed counts first leave out the many terms that too few toxic texts share
+    slots = np.zeros(HASHED_TERMS, np.uint16)
     for i in rows:
         if toxic[i]:
-            positive.update(terms_in(texts[i]))
+            slots[list({zlib.crc32(t.encode()) % HASHED_TERMS for t in terms_in(texts[i])})] += 1
+    positive, negative = Counter(), Counter()
+    for i in rows:
+        if toxic[i]:
+            positive.update(t for t in terms_in(texts[i]) if slots[zlib.crc32(t.encode()) % HASHED_TERMS] >= MIN_TEXTS)
     positive = Counter({t: n for t, n in positive.items() if n >= MIN_TEXTS})
-    held = [terms_in(texts[i]) & positive.keys() for i in rows]
-    negative = Counter(t for own, label in zip(held, labels) if not label for t in own)
+    for i in rows:
+        if not toxic[i]:
+            negative.update(terms_in(texts[i]) & positive.keys())
     terms = telling_terms(positive, negative, (int(labels.sum()), int((1 - labels).sum())))
     places = {t: i for i, t in enumerate(terms)}
-    x = np.zeros((len(rows), len(terms)))
-    for i, own in enumerate(held):
-        x[i, [places[t] for t in own if t in places]] = 1
+    x = np.zeros((len(rows), len(terms)), np.uint8)
+    for row, i in enumerate(rows):
+        x[row, [places[t] for t in terms_in(texts[i]) if t in places]] = 1
     # terms found in the same texts are one term, told by the longest
     kept: dict[bytes, int] = {}
     for j in sorted(range(len(terms)), key=lambda j: (-len(terms[j]), terms[j])):

@@ -250,6 +250,17 @@ class Segmenter(dict):
             "utf-8", "surrogatepass")[1:]
 
 
+_ready: dict[str, Segmenter] = {}
+
+
+def ready_segmenter(model_path: str, vocabulary: Vocabulary) -> Segmenter:
+    """The worker's segmenter for a vocabulary, which keeps its words from task to task."""
+    if model_path not in _ready:
+        _ready.clear()
+        _ready[model_path] = Segmenter(vocabulary)
+    return _ready[model_path]
+
+
 CHOICES = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
     [("at", pa.int32()), ("pieces", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
@@ -269,7 +280,7 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = 3, id_column: str =
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(vocabulary)
+        segmenter = ready_segmenter(model_path, vocabulary)
         for part in text_slices(batches):
             texts = [t or "" for t in part.column("text").to_pylist()]
             ids, sizes, choices = segmenter.encode(texts, n)
@@ -294,7 +305,7 @@ def decode_texts(encoded: DataFrame, model_path: str, ids_column: str = "ids",
     schema = encoded.withColumn(text_column, F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(vocabulary)
+        segmenter = ready_segmenter(model_path, vocabulary)
         for batch in batches:
             texts = [None if ids is None else segmenter.decode(ids)
                      for ids in batch.column(ids_column).to_pylist()]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from featherlake.llm.batches import lowered_words, stored, text_slices
 from featherlake.llm.components import components
 
-SHARED = 3  # bands that two linked fingerprints share for certain
+SHARED = 4  # bands that two linked fingerprints share for certain
 CELL_ROWS = 8192  # fingerprints compared with each other in one task
 SEED = 42
 

@@ -23,8 +23,9 @@ from featherlake.llm.batches import stored
 SAMPLE_ROWS = 20_000  # vectors the tree is built from
 CALIBRATION_QUERIES = 200
 RECALL = 0.97  # share of true neighbours that the visited leaves must hold
-BRANCHES, LEAF_SAMPLE = 8, 50
-PART_ROWS = 4096  # rows of a leaf searched in one task
+BRANCHES = 8
+LEAF_SHARE = 0.04  # of the sample; so a query passes on equally many candidates at every table size
+PART_ROWS = 32_768  # rows of a leaf searched in one task
 
 
 @dataclass
@@ -44,12 +45,13 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def build_tree(vectors: np.ndarray, seed: int = 7) -> tuple[Node, int]:
-    """A tree whose leaves hold about ``LEAF_SAMPLE`` of ``vectors``, and its number of leaves."""
+    """A tree whose leaves hold at most ``LEAF_SHARE`` of distinct ``vectors``, and its number of leaves."""
     random, leaves = np.random.default_rng(seed), 0
+    most = LEAF_SHARE * len(vectors)
 
     def grow(x: np.ndarray) -> Node:
         nonlocal leaves
-        distinct = np.unique(x, axis=0) if len(x) > LEAF_SAMPLE else x[:1]
+        distinct = np.unique(x, axis=0) if len(x) > most else x[:1]
         if len(distinct) < BRANCHES:
             leaves += 1
             return Node(leaf=leaves - 1)

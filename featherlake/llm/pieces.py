@@ -93,9 +93,14 @@ class Segmenter(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.split = word_pattern(list(vocabulary.pieces)).findall
-        # beginnings of pieces that are no pieces themselves map to an empty entry
-        self.matches: dict[str, tuple] = {t[:n]: () for t in vocabulary.pieces for n in range(1, len(t))}
-        self.matches |= vocabulary.pieces
+        # pieces by their characters: each leads to [next characters, piece id or -1, score]
+        self.tree: dict[str, list] = {}
+        for text, (piece, score) in vocabulary.pieces.items():
+            following = self.tree
+            for character in text:
+                node = following.setdefault(character, [{}, -1, 0.0])
+                following = node[0]
+            node[1:] = piece, score
         self.forget()
 
     def forget(self) -> None:
@@ -114,13 +119,12 @@ class Segmenter(dict):
         """All edges by starting position."""
         edges, size = [], len(text)
         for i in range(size):
-            single = False
-            for j in range(i + 1, size + 1):
-                found = self.matches.get(text[i:j])
-                if found is None:
-                    break
-                if found:
-                    edges.append((i, j, (found[0],), found[1]))
+            single, following, j = False, self.tree, i
+            while j < size and (node := following.get(text[j])):
+                j += 1
+                following, piece, score = node
+                if piece >= 0:
+                    edges.append((i, j, (piece,), score))
                     single = single or j == i + 1
             if not single:
                 edges.append((i, i + 1, *self.as_bytes(text[i])))
@@ -144,21 +148,21 @@ class Segmenter(dict):
     def best_two(self, text: str) -> tuple[tuple[int, ...], float, float]:
         """A word's best piece ids, their score and what the second choice loses, by Viterbi
         with the two best scores of every prefix."""
-        size, find = len(text), self.matches.get
+        size, tree = len(text), self.tree
         best, second = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1)
         last: list = [None] * (size + 1)
         for i in range(size):
             here, other, single = best[i], second[i], False
-            for j in range(i + 1, size + 1):
-                found = find(text[i:j])
-                if found is None:
-                    break
-                if found:
+            following, j = tree, i
+            while j < size and (node := following.get(text[j])):
+                j += 1
+                following, piece, cost = node
+                if piece >= 0:
                     single = single or j == i + 1
-                    score = here + found[1]
-                    if score > best[j]:
-                        second[j] = max(best[j], other + found[1])
-                        best[j], last[j] = score, (i, found[0])
+                    score, before = here + cost, best[j]
+                    if score > before:
+                        second[j] = before if before > other + cost else other + cost
+                        best[j], last[j] = score, (i, piece)
                     elif score > second[j]:
                         second[j] = score
             if not single:

@@ -7,10 +7,12 @@ and history are unioned, partitioned by (entity, feature), and one window ordere
 (time, history-before-request, seq, value) carries the newest history row forward to each
 request: ``last(match, ignorenulls)`` over the rows up to the request. That is one shuffle
 of history and requests, and no request is ever paired with more than one history row.
+A request for several features at once (``asof_features``) stays one row: the window is
+partitioned by entity and carries one row per feature.
 
 Hot entities are split in time. An entity with more than ``hot_rows`` history and request
-rows is partitioned by (entity, feature, hour) instead - by minute when it has sixty times
-that - so no task holds more than one hour or minute of one hot entity's feature. A request
+rows is partitioned by hour as well - by minute when it has sixty times that - so no task
+holds more than one hour or minute of a hot entity. A request
 in such a bucket that finds no row in its own bucket takes the newest row of the earlier
 buckets: per-bucket summaries of the hot entities' history (a two-phase aggregate, so map
 tasks pre-reduce) run through a second window ordered by bucket, one row per bucket, and
@@ -39,6 +41,8 @@ MAX_BROADCAST_HOT = 100_000
 
 DAY, HOUR, MINUTE = 1440, 60, 1
 
+ANY_FEATURE = None
+
 
 def minute_bucket(t: Column, width: Column | int) -> Column:
     """Start of ``t``'s bucket in minutes since 1970-01-01, for buckets ``width`` minutes
@@ -81,6 +85,25 @@ def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
     holds, so no other value column is read. ``hot_rows=None`` skips the search for hot
     entities (and its pass over the entity columns) when none are expected.
     """
+    return _carry_forward(requests, history, cutoff, ["entity_id", "feature_name"],
+                          {"match": ANY_FEATURE}, payload, features, hot_rows)
+
+
+def asof_features(requests: DataFrame, history: DataFrame, cutoff: str,
+                  payload: Mapping[str, Column], features: Sequence[str],
+                  hot_rows: int | None = HOT_ROWS) -> DataFrame:
+    """Attach one match per feature, as ``asof_join`` describes it, in a column named after the
+    feature. ``requests`` needs ``entity_id`` and ``cutoff``, and no column named like a feature.
+    """
+    return _carry_forward(requests, history.where(F.col("feature_name").isin(*features)), cutoff,
+                          ["entity_id"], {f: f for f in features}, payload, features, hot_rows)
+
+
+def _carry_forward(requests: DataFrame, history: DataFrame, cutoff: str, keys: list[str],
+                   matches: Mapping[str, str | None], payload: Mapping[str, Column],
+                   features: Sequence[str] | None, hot_rows: int | None) -> DataFrame:
+    """Requests with, per entry of ``matches`` (column name -> feature), the newest history row
+    of that feature among the rows that share ``keys``."""
     hist = keyed(history).where(F.col("feature_name").isNotNull())
     order = order_key(hist, features)
     match = F.struct(F.col("timestamp").alias("timestamp"), F.col("seq").alias("seq"),
@@ -102,12 +125,17 @@ def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
             return F.lit(0).cast("long")
         return F.when(is_hot, minute_bucket(t, F.col("_width"))).otherwise(F.lit(0).cast("long"))
 
-    h = hist.select("entity_id", "feature_name", bucket(F.col("timestamp")).alias("_b"),
+    def of_feature(feature: str | None, value: Column) -> Column:
+        return value if feature is ANY_FEATURE else F.when(F.col("_f") == F.lit(feature), value)
+
+    h = hist.select(*keys, F.col("feature_name").alias("_f"),
+                    bucket(F.col("timestamp")).alias("_b"),
                     F.col("timestamp").alias("_t"), F.lit(0).alias("_side"),
                     order.alias("_o"), match.alias("_m"), is_hot.alias("_hot"))
     match_type = h.schema["_m"].dataType
     order_type = h.schema["_o"].dataType
-    r = requests.select("entity_id", "feature_name", bucket(F.col(cutoff)).alias("_b"),
+    r = requests.select(*keys, F.lit(None).cast("string").alias("_f"),
+                        bucket(F.col(cutoff)).alias("_b"),
                         F.col(cutoff).alias("_t"), F.lit(1).alias("_side"),
                         F.lit(None).cast(order_type).alias("_o"),
                         F.lit(None).cast(match_type).alias("_m"), is_hot.alias("_hot"),
@@ -115,30 +143,37 @@ def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
     row_type = r.schema["_r"].dataType
     both = h.withColumn("_r", F.lit(None).cast(row_type)).unionByName(r)
 
-    in_bucket = Window.partitionBy("entity_id", "feature_name", "_b").orderBy("_t", "_side", "_o")
+    hits = {name: f"_hit{i}" for i, name in enumerate(matches)}
+    up_to_request = Window.partitionBy(*keys, "_b").orderBy("_t", "_side", "_o").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     answered = both.select(
-        "entity_id", "feature_name", "_b", "_side", "_r",
-        F.last("_m", ignorenulls=True).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hit"),
+        *keys, "_b", "_side", "_r",
+        *[F.last(of_feature(f, F.col("_m")), ignorenulls=True).over(up_to_request).alias(hits[name])
+          for name, f in matches.items()],
     ).where(F.col("_side") == 1)
     if hot is None:
-        return answered.select("_r.*", F.col("_hit").alias("match"))
+        return answered.select("_r.*", *[F.col(hit).alias(name) for name, hit in hits.items()])
 
     # Hot entities only: newest history row of each bucket, and one marker per bucket that
     # holds requests. Markers sort before the bucket's own summary, so the running last()
     # at a marker is the newest row of the earlier buckets.
-    summaries = (h.where("_hot").groupBy("entity_id", "feature_name", "_b")
-                 .agg(F.max(F.struct("_o", "_m")).getField("_m").alias("_best"))
+    best = {name: f"_best{i}" for i, name in enumerate(matches)}
+    summaries = (h.where("_hot").groupBy(*keys, "_b")
+                 .agg(*[F.max(of_feature(f, F.struct("_o", "_m"))).getField("_m").alias(best[name])
+                        for name, f in matches.items()])
                  .withColumn("_side", F.lit(1)))
-    markers = (r.where("_hot").select("entity_id", "feature_name", "_b").distinct()
+    markers = (r.where("_hot").select(*keys, "_b").distinct()
                .withColumn("_side", F.lit(0))
-               .withColumn("_best", F.lit(None).cast(match_type)))
-    earlier = Window.partitionBy("entity_id", "feature_name").orderBy("_b", "_side").rowsBetween(
+               .withColumns({b: F.lit(None).cast(match_type) for b in best.values()}))
+    up_to_bucket = Window.partitionBy(*keys).orderBy("_b", "_side").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    previous = {name: f"_previous{i}" for i, name in enumerate(matches)}
     carried = (summaries.unionByName(markers)
-               .withColumn("_prev", F.last("_best", ignorenulls=True).over(earlier))
-               .where((F.col("_side") == 0) & F.col("_prev").isNotNull())
-               .select("entity_id", "feature_name", "_b", "_prev"))
-
-    joined = answered.join(carried, ["entity_id", "feature_name", "_b"], "left")
-    return joined.select("_r.*", F.coalesce("_hit", "_prev").alias("match"))
+               .select(*keys, "_b", "_side",
+                       *[F.last(best[name], ignorenulls=True).over(up_to_bucket).alias(previous[name])
+                         for name in matches])
+               .where(F.col("_side") == 0).drop("_side"))
+
+    joined = answered.join(carried, [*keys, "_b"], "left")
+    return joined.select("_r.*", *[F.coalesce(hits[name], previous[name]).alias(name)
+                                   for name in matches])

@@ -91,7 +91,3 @@ def newest(df: DataFrame, keys: Sequence[str] = KEYS,
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best.p").getField(n).alias(n) for n in payload],
                        F.col("_best.o.t").alias("timestamp"), F.col("_best.o.s").alias("seq"))
-
-
-def with_value_text(df: DataFrame, name: str = "value") -> DataFrame:
-    return df.withColumn(name, own_value_text(df))

@@ -3,7 +3,8 @@
 Every lookup the store answers one entity at a time is answered here for a whole table of
 requests in one distributed plan: single-cutoff reads are a filtered newest-row aggregation,
 per-request cutoffs go through the window-based as-of join, and online reads are equi-joins to
-the online table. Nothing is collected to the driver.
+the online table. Only short lists reach the driver: requested feature names up to a limit, the
+TTLs of the features a caller names, and hot entities.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from featherlake.functions import times
 from featherlake.operators import history as hist
 from featherlake.operators import online as onl
-from featherlake.operators.asof import HOT_ROWS, asof_join
+from featherlake.operators.asof import HOT_ROWS, asof_features, asof_join
 from featherlake.operators.joins import broadcast_if_small
 
 
@@ -87,48 +88,44 @@ def newest_per_key(history: DataFrame, cutoff: str | dt.datetime | dt.date) -> D
         "entity_id", "feature_name", "value", "timestamp", "seq")
 
 
-def _explode_features(requests: DataFrame, features: list[str]) -> DataFrame:
-    return requests.withColumn("feature_name",
-                               F.explode(F.array(*[F.lit(f) for f in features])))
-
-
-def _typed_payload(history: DataFrame, features: list[str]) -> dict[str, Column]:
-    fn = F.col("feature_name")
-    return {f: F.when(fn == F.lit(f), F.col(f)) for f in features}
-
-
 def point_in_time(requests: DataFrame, history: DataFrame, features: list[str],
                   cutoff: str, key: list[str], ttl: DataFrame | None = None,
                   hot_rows: int = HOT_ROWS) -> DataFrame:
     """Training-set join: each request row gets, per feature, the newest value stamped at or
     before its own ``cutoff`` (typed; NULL when none, or when older than the feature's TTL).
 
-    ``key`` identifies a request row (all rows are kept). ``ttl`` is a
-    (feature_name, ttl_days) table; a NULL or missing TTL means no limit, and an expired
-    newest row gives NULL rather than falling back to older rows.
+    ``key`` names the request columns to return (every row is kept). ``ttl`` is a
+    (feature_name, ttl_days) table with one row per name; a NULL or missing TTL means no limit,
+    and an expired newest row gives NULL rather than falling back to older rows.
     """
-    long = _explode_features(requests.select(*dict.fromkeys([*key, "entity_id", cutoff])), features)
-    if ttl is not None:
-        long = long.join(broadcast_if_small(ttl.select("feature_name", "ttl_days")),
-                         "feature_name", "left")
-    relevant = history.where(F.col("feature_name").isin(*features))
-    matched = asof_join(long, relevant, cutoff, _typed_payload(history, features), features,
-                        hot_rows)
-    ok = F.col("match").isNotNull()
-    if ttl is not None:
-        ok = ok & (F.col("ttl_days").isNull() |
-                   (F.col("match.timestamp") >= times.days_before(F.col(cutoff), F.col("ttl_days"))))
-    fn = F.col("feature_name")
-    return (matched.groupBy(*key)
-            .agg(*[F.max(F.when(ok & (fn == F.lit(f)), F.col("match").getField(f))).alias(f)
-                   for f in features]))
+    requests = requests.select(*dict.fromkeys([*key, "entity_id", cutoff]))
+    own_value = {f: F.when(F.col("feature_name") == F.lit(f), F.col(f)) for f in features}
+    matched = asof_features(requests, history, cutoff, own_value, features, hot_rows)
+    # one row per named feature
+    days = {} if ttl is None else {
+        row["feature_name"]: row["ttl_days"]
+        for row in ttl.where(F.col("feature_name").isin(*features)).collect()}
+
+    def value(feature: str) -> Column:
+        newest = F.col(feature)
+        if days.get(feature) is None:
+            return newest.getField(feature)
+        oldest = times.days_before(F.col(cutoff), F.lit(days[feature]))
+        return F.when(newest.getField("timestamp") >= oldest, newest.getField(feature))
+
+    return matched.select(*key, *[value(f).alias(f) for f in features])
 
 
 def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datetime,
                     hot_rows: int = HOT_ROWS) -> DataFrame:
     """Per request: a map from each distinct requested name with a hit at or before its
     cutoff (``as_of``, or ``now`` when NULL) to the value as text. Misses and unknown names
-    are left out; NULL or empty lists give an empty map."""
+    are left out; NULL or empty lists give an empty map.
+
+    Each distinct (entity, feature, cutoff) is looked up once and joined back to its requests.
+    Requests without ``as_of`` share one cutoff, so a busy entity's requests would otherwise
+    meet in one window partition; in the join, adaptive execution splits them.
+    """
     cutoff = F.coalesce(F.col("as_of"), times.ts_literal(now))
     long = requests.select("request_id", "entity_id", "source", cutoff.alias("_cutoff"),
                            F.explode_outer(F.array_distinct("feature_names")).alias("feature_name"))
@@ -138,8 +135,10 @@ def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datet
              .limit(MAX_FILTER_NAMES + 1).collect())
     relevant = (history.where(F.col("feature_name").isin([r[0] for r in names]))
                 if len(names) <= MAX_FILTER_NAMES else history)
-    matched = asof_join(long, relevant, "_cutoff", {"value": hist.own_value_text(history)},
-                        hot_rows=hot_rows)
+    lookup = ["entity_id", "feature_name", "_cutoff"]
+    found = asof_join(long.select(*lookup).dropna().distinct(), relevant, "_cutoff",
+                      {"value": hist.own_value_text(history)}, hot_rows=hot_rows)
+    matched = long.join(found.where(F.col("match").isNotNull()), lookup, "left")
     entry = F.when(F.col("match").isNotNull(),
                    F.struct(F.col("feature_name").alias("key"),
                             F.col("match.value").alias("value")))

@@ -6,8 +6,9 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings, strategies as st
 
-from featherlake.operators.asof import asof_join
+from featherlake.operators.asof import asof_features, asof_join
 from featherlake.operators.history import own_value_text
+from featherlake.plans.retrieval import offline_vectors
 
 BASE = dt.datetime(2024, 1, 1)
 ENTITIES = ["A", "B", "C:1"]
@@ -61,3 +62,46 @@ def test_skipping_hot_entity_search_gives_the_same_answer(spark):
     for hot_rows in (None, 0, 1_000_000):
         row = asof_join(r, h, "cutoff", {"value": own_value_text(h)}, hot_rows=hot_rows).first()
         assert row.match.value == "1"
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(history=history_rows, requests=request_rows, hot_rows=st.sampled_from([None, 3, 0]))
+def test_several_features_at_once_match_brute_force(spark, history, requests, hot_rows):
+    h = spark.createDataFrame(
+        [(e, f, v if f == "f" else None, v if f == "g" else None, t, s) for e, f, v, t, s in history],
+        "entity_id string, feature_name string, f int, g int, timestamp timestamp_ntz, seq long")
+    r = spark.createDataFrame([(i, e, t) for i, (e, _, t) in enumerate(requests)],
+                              "rid int, entity_id string, cutoff timestamp_ntz")
+    rows = asof_features(r, h, "cutoff", {"value": own_value_text(h)}, ["f", "g"], hot_rows).collect()
+    assert len(rows) == len(requests)
+    for feature in ("f", "g"):
+        got = {row.rid: row[feature] and tuple(row[feature]) for row in rows}
+        assert got == brute_force(history, [(e, feature, t) for e, _, t in requests])
+
+
+def test_requests_of_one_entity_at_one_cutoff_spread_over_tasks(spark):
+    """A busy entity asked for thousands of times without a time of its own is looked up once,
+    and its requests are split between several tasks."""
+    h = spark.createDataFrame(
+        [(e, "f", i, BASE, 1) for i, e in enumerate(["busy", *map(str, range(50))])],
+        "entity_id string, feature_name string, f int, timestamp timestamp_ntz, seq long")
+    r = spark.range(0, 40_000, 1, 16).selectExpr(
+        "id AS request_id", "if(id % 4 > 0, 'busy', string(id % 50)) AS entity_id", "'batch' AS source",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS as_of", "array('f', 'unknown') AS feature_names")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        out = offline_vectors(r, h, BASE)
+        rows = out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 40_000
+    assert all(row.features == {"f": "0"} for row in rows if row.entity_id == "busy")
+    assert "skew=true" in plan

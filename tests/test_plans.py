@@ -55,13 +55,20 @@ def test_offline_store_prunes_feature_and_day_folders(spark, work_dir):
 def test_joins_keyed_only_on_feature_name_are_broadcast(spark):
     from featherlake.jobs import online as online_jobs
     folder = data_dir("sf0.01")
-    for df in (retrieval.ttl_bounded_join(spark, folder), retrieval.ttl_snapshot_from_catalog(spark, folder),
+    for df in (retrieval.ttl_snapshot_from_catalog(spark, folder),
                online_jobs.stale_online_values(spark, folder), online_jobs.cast_declared_type(spark, folder)):
         text = plan(df, "simple")
         assert "BroadcastHashJoin [feature_name" in text
         assert "SortMergeJoin [feature_name" not in text
 
 
+def test_training_set_joins_shuffle_history_and_requests_once(spark):
+    for job in (retrieval.point_in_time_join, retrieval.ttl_bounded_join):
+        text = plan(job(spark, data_dir("sf0.01")), "simple")
+        assert text.count("Exchange") == 1
+        assert "Join" not in text and "Generate" not in text
+
+
 def test_requested_names_filter_the_history_scan(spark):
     text = plan(retrieval.offline_feature_vector(spark, data_dir("sf0.01")))
     assert "In(feature_name, [" in text

@@ -2,11 +2,12 @@
 
 A text's lattice has an edge for every piece that matches at a position. Forward Viterbi gives
 the best score of every prefix; these scores are exact heuristics for an A-star search that
-runs backward from the end, so complete segmentations come out best first. No piece reaches
-over a space or from letters to other characters, which cuts the lattice into words: each is
-segmented once and remembered. A text's N best segmentations differ from the best one only in
-the N - 1 words whose second choice costs least, so the search over exactly those words gives
-the text's N best.
+runs backward from the end, so complete segmentations come out best first. Pieces hold spaces
+only in front of other characters or alone, and few reach from letters to other characters. This
+cuts the lattice into words, each with all spaces before it, which are segmented once and
+remembered. A text's N best segmentations differ from the best one only in the N - 1 words whose
+second choice costs least, so the search over exactly those words gives the text's N best. A
+vocabulary with pieces that go on after a space leaves the text in one lattice.
 """
 
 from __future__ import annotations
@@ -60,38 +61,47 @@ class Vocabulary:
             scores = {i: -math.log(2.7 - max(s, -len(ids))) - weight for i, s in scores.items()}
         texts = {i: model.id_to_piece(i).replace(SPACE, " ") for i in plain}
         raw = {i: int(model.id_to_piece(i)[3:5], 16) for i in ids if model.is_byte(i)}
-        return cls({t: (i, scores[i]) for i, t in texts.items() if " " not in t[1:]},
+        return cls({t: (i, scores[i]) for i, t in texts.items()},
                    [bytes([raw[i]]) if i in raw else texts.get(i, "").encode() for i in ids],
                    {b: i for i, b in raw.items()}, min(scores.values()), model.unk_id())
 
 
+def run_pattern(pieces: list[str]) -> re.Pattern:
+    """Cuts a text where a space follows another character, unless a piece spans such a place."""
+    return re.compile(r"(?s:.+)" if any(" " in t.lstrip(" ") for t in pieces) else r" +[^ ]*|[^ ]+")
+
+
 def word_pattern(pieces: list[str]) -> re.Pattern:
     """Cuts a text at places that no piece spans.
 
     Letters part from other characters unless pieces join them; characters that do join are
-    counted with the others.
+    counted with the others. Spaces stay with what follows them.
     """
+    runs = run_pattern(pieces)
+    if runs.fullmatch("a b"):
+        return runs
     joined: set[str] = set()
     for _ in range(3):
         letter = re.compile(rf"[^\W\d_{re.escape(''.join(sorted(joined)))}]")
         mixed = [t for t in pieces if len({bool(letter.match(c)) for c in t.lstrip(" ")}) > 1]
         if not mixed:
             own = letter.pattern
-            return re.compile(rf" ?{own}+| ?(?:(?!{own})[^ ])+| ")
+            return re.compile(rf" *{own}+| *(?:(?!{own})[^ ])+| +")
         joined |= {c for t in mixed for c in t if letter.match(c)}
-    return re.compile(r" ?[^ ]+| ")
+    return runs
 
 
 class Segmenter(dict):
     """Encodes and decodes texts.
 
-    Maps every run of characters between spaces that it has seen to a row of its tables; the
-    words that such runs consist of are remembered apart.
+    Maps every run of characters between spaces that it has seen, with the spaces before it, to
+    a row of its tables; the words that such runs consist of are remembered apart.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.runs = run_pattern(list(vocabulary.pieces)).findall
         self.split = word_pattern(list(vocabulary.pieces)).findall
         # pieces by their characters: each leads to [next characters, piece id or -1, score]
         self.tree: dict[str, list] = {}
@@ -132,7 +142,7 @@ class Segmenter(dict):
 
     def __missing__(self, run: str) -> int:
         total, gap = 0.0, math.inf
-        for word in self.split(" " + run):
+        for word in self.split(run):
             known = self.words.get(word)
             if known is None:
                 known = self.words[word] = self.best_two(word)
@@ -208,12 +218,12 @@ class Segmenter(dict):
     def choices(self, words: list[str], open_: list[int], total: float, ends: np.ndarray,
                 n: int) -> list[dict]:
         """The ``n`` best segmentations of a text, given the words in which they can differ."""
-        paths = self.search([word for w in open_ for word in self.split(" " + words[w])], n)
+        paths = self.search([word for w in open_ for word in self.split(words[w])], n)
         found = [{"score": total, "changes": []}]
         for score, edges in paths[1:]:
             changes, at, own = [], 0, iter(edges)
             for w in open_:
-                end, ids = at + len(words[w]) + 1, ()
+                end, ids = at + len(words[w]), ()
                 while at < end:
                     edge = next(own)
                     ids, at = ids + edge[2], edge[1]
@@ -229,7 +239,7 @@ class Segmenter(dict):
         segmentations as changes to the best one."""
         if len(self) > REMEMBERED_WORDS or len(self.ids) > 10 * REMEMBERED_WORDS:
             self.forget()
-        split = [t.split(" ") if t else [] for t in texts]
+        split = [self.runs(" " + t) if t else [] for t in texts]
         rows = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64)
         starts, stored = (np.array(a, dtype=np.int64) for a in (self.starts, self.ids))
         scores, gaps = np.array(self.scores)[rows], np.array(self.gaps)[rows]

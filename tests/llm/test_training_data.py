@@ -134,6 +134,33 @@ def test_pieces_equal_all_segmentations():
         assert segmenter.decode(ids.tolist()) == text
 
 
+def test_pieces_of_several_spaces():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, vocabulary = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Vocabulary.load(path)
+    plain = {model.id_to_piece(i).replace("▁", " ") for i in range(model.get_piece_size())
+             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    assert set(vocabulary.pieces) == plain
+    spanning = pieces.Vocabulary(vocabulary.pieces | {"a b": (5, -1.0)}, *list(vars(vocabulary).values())[1:])
+    for known in (vocabulary, spanning):
+        segmenter = pieces.Segmenter(known)
+        assert all(segmenter.split(t) == [t] for t in known.pieces)
+        for text in ("a   b", "  if x:\n    y", "a b  ", " " * 20 + "ab  1"):
+            whole = " " + text
+            best = [[0.0]] + [[] for _ in whole]  # the four best scores of every prefix, over all pieces
+            for j in range(1, len(whole) + 1):
+                ends = [s + known.pieces[whole[i:j]][1] for i in range(j) if whole[i:j] in known.pieces for s in best[i]]
+                if whole[j - 1] not in known.pieces:
+                    ends += [s + segmenter.as_bytes(whole[j - 1])[1] for s in best[j - 1]]
+                best[j] = sorted(ends, reverse=True)[:4]
+            ids, _, (choices,) = segmenter.encode([text], 4)
+            assert [c["score"] for c in choices] == pytest.approx(best[-1])
+            if known is vocabulary:
+                assert segmenter.decode(ids.tolist()) == text
+    assert pieces.Segmenter(vocabulary).encode(["a" + " " * 17 + "b"])[1].tolist() == [3]
+
+
 def test_code_lengths_form_a_distribution_and_need_no_carried_tables(spark):
     rng = random.Random(4)
     docs = spark.createDataFrame([(i, words(rng, 60, 40)) for i in range(60)], "doc_id long, text string")

@@ -2,10 +2,14 @@
 
 Replies often carry what they answer as lines marked ``>``, nested once per level. A message's
 quotation, with one level of marks removed, repeats the message it answers: all of it, its own
-words or one of its paragraphs. Those passages are normalised and hashed, the hashes are joined
-to the messages that first said them, and the links give each message its place: the
-conversation it belongs to and how many replies lead to it. The quotations themselves are
-dropped from the text.
+words with or without what they answer, or one of its paragraphs. Those passages are normalised
+and hashed, each hash is looked up among earlier messages, and the links give each message its
+place: the conversation it belongs to and how many replies lead to it. The quotations themselves
+are dropped from the text.
+
+Passages and lookups are sorted together, so the nearest earlier message is the last one before a
+lookup. The order is cut anywhere, also within a passage that very many messages share; each part
+hands its last message on to the next.
 """
 
 from __future__ import annotations
@@ -13,8 +17,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 import re
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 import xxhash
 
@@ -54,7 +60,8 @@ def parse(text: str) -> tuple[str, list[int], list[int]]:
     """A message's own words, the passages it offers to be quoted and those it quotes.
 
     Both lists run from the most to the least telling: the whole message with its own
-    quotations, its own words, then single paragraphs.
+    quotations, its own words with one level of quotation (mail programs cut off deeper ones),
+    its own words alone, then single paragraphs.
     """
     lines = levels(text)
     own = [(0, line) for level, line in lines if level == 0]
@@ -63,12 +70,54 @@ def parse(text: str) -> tuple[str, list[int], list[int]]:
     own = [pair for i, pair in enumerate(own)
            if not (INTRODUCTION.match(pair[1]) and any(level for level, _ in lines))]
     quoted = [(level - 1, line) for level, line in lines if level > 0]
-    told = lambda whole: [h for part in (whole, [x for x in whole if x[0] == 0], *paragraphs(whole))
-                          if (h := passage_hash(part)) is not None]
+    told = lambda whole: list(dict.fromkeys(
+        h for part in (whole, *([x for x in whole if x[0] <= most] for most in (1, 0)), *paragraphs(whole))
+        if (h := passage_hash(part)) is not None))
     plain = [x for x in lines if x[0] > 0 or x in own]
     return "\n".join(line for _, line in own).strip("\n"), told(plain), told(quoted)
 
 
+def nearest_earlier(offered: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``(id, place, answers)``: for each of ``quoted (passage, id, place)`` the largest smaller id
+    in ``offered (passage, id)`` with that passage; rows without one are left out."""
+    kind = offered.schema["id"].dataType.simpleString()
+    order = ["passage", "id", F.col("place").asc_nulls_last()]  # a message does not answer itself
+    rows = offered.select("passage", "id", F.lit(None).cast("int").alias("place")).unionByName(quoted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, head, offer = TaskContext.get().partitionId(), None, None
+        result = lambda *columns: pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(columns[0]), part, np.int32)), *columns], ["part", "passage", "id", "place", "answers"])
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            head = batch["passage"][0].as_py() if head is None else head
+            if offer:
+                batch = pa.concat_batches([offer, batch])
+            passage, at = batch["passage"].to_numpy(), np.arange(batch.num_rows)
+            asks = batch["place"].is_valid().to_numpy(zero_copy_only=False)
+            last = np.maximum.accumulate(np.where(asks, -1, at))
+            known = (last >= 0) & (passage[last] == passage)
+            # only the part's first passage can have been offered in an earlier part
+            kept = np.flatnonzero(asks & (known | (passage == head)))
+            yield result(*(batch[c].take(pa.array(kept)) for c in ("passage", "id", "place")),
+                         batch["id"].take(pa.array(last[kept], mask=~known[kept])))
+            offer = batch.slice(last[-1], 1) if last[-1] >= 0 else None
+        if offer:
+            yield result(offer["passage"], pa.nulls(1, offer["id"].type), offer["place"], offer["id"])
+
+    found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        run, f"part int, passage long, id {kind}, place int, answers {kind}"), "nearest-messages")
+    # one row per part: its last offer, which holds up to the next part that has one
+    handed = found.where("place IS NULL").select(
+        F.col("passage").alias("of"), F.col("answers").alias("handed"), F.col("part").alias("since"),
+        F.lead("part").over(Window.orderBy("part")).alias("until"))
+    late = found.where("place IS NOT NULL AND answers IS NULL").join(
+        F.broadcast(handed), F.expr("passage = of AND part > since AND (until IS NULL OR part <= until)"))
+    return found.where("place IS NOT NULL AND answers IS NOT NULL").select("id", "place", "answers").unionByName(
+        late.select("id", "place", F.col("handed").alias("answers")))
+
+
 def conversations(messages: DataFrame, id_column: str = "message_id",
                   text_column: str = "text") -> DataFrame:
     """Place every message in the conversation that its quotations show.
@@ -77,7 +126,7 @@ def conversations(messages: DataFrame, id_column: str = "message_id",
     ``depth``, the number of replies up to this one, so that sorting by ``depth`` and id puts
     each message after the one it answers; ``answers``, that message's id or null; and
     ``text`` without quotations. Only messages with smaller ids can be answered; where several
-    said the quoted passage, the one with the smallest id counts. Null texts count as empty,
+    said the quoted passage, the one with the largest of these ids counts. Null texts count as empty,
     messages without quotations or with unknown ones start a conversation, and rows without an
     id stand alone. Rows that repeat an id share its place. Other columns are ignored.
     """
@@ -93,11 +142,9 @@ def conversations(messages: DataFrame, id_column: str = "message_id",
 
     parsed = stored(messages.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
         run, f"id {kind}, text string, offered array<long>, quoted array<long>"), "parsed-messages")
-    # one message per passage, so a phrase that everybody uses joins to a single row
-    first = (parsed.where("id IS NOT NULL").select("id", F.explode(F.array_distinct("offered")).alias("passage"))
-             .groupBy("passage").agg(F.min("id").alias("answers")))
-    links = (parsed.where("id IS NOT NULL").select("id", F.posexplode("quoted").alias("place", "passage"))
-             .join(first, "passage").where("answers < id")
+    named = parsed.where("id IS NOT NULL")
+    links = (nearest_earlier(named.select("id", F.explode("offered").alias("passage")),
+                             named.select("id", F.posexplode("quoted").alias("place", "passage")))
              .groupBy("id").agg(F.min_by("answers", F.struct("place", "answers")).alias("answers")))
     # each round doubles the distance at which a message knows its ancestor
     state = stored(links.select("id", "answers", F.col("answers").alias("ancestor"),

@@ -224,3 +224,28 @@ def test_quotations_rebuild_a_thread(spark):
         spark.createDataFrame(mails, "message_id long, text string")).collect()}
     assert got == {1: (1, 0, None, mails[0][1]), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Good."),
                    4: (1, 1, 1, "Not for me."), 5: (5, 0, None, "What?")}
+
+
+def test_common_turns_stay_in_their_conversation(spark):
+    # made-up turns; two conversations take turns, share their third message and quote two levels
+    turns = {c: [f"First {c}", f"Second {c}", "Thanks.", f"Fourth {c}", f"Fifth {c}"] for c in (1, 2)}
+    mails = [(2 * i + c, "\n".join(m + t for m, t in zip(("", "> ", ">> "), reversed(said[max(0, i - 2):i + 1]))))
+             for c, said in turns.items() for i in range(5)]
+    mails += [(11, "Thanks."), (12, "Welcome.\n> Thanks.")]
+    got = {r.message_id: (r.conversation, r.depth) for r in quotations.conversations(
+        spark.createDataFrame(mails, "message_id long, text string")).collect()}
+    assert got == {2 * i + c: (c, i) for c in turns for i in range(5)} | {11: (11, 0), 12: (11, 1)}
+
+
+def test_nearest_earlier_message_across_parts(spark):
+    rng = random.Random(7)
+    offered = [(rng.choice([1, 1, 1, 2, 3]), rng.randrange(3000)) for _ in range(300)] + [(4, 5)]
+    quoted = [(rng.choice([1, 1, 1, 2, 3, 4, 4, 5]), i, 0) for i in range(3000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = quotations.nearest_earlier(spark.createDataFrame(offered, "passage long, id long"),
+                                         spark.createDataFrame(quoted, "passage long, id long, place int")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    best = {i: max((o for q, o in offered if q == p and o < i), default=None) for p, i, _ in quoted}
+    assert sorted((r.id, r.answers) for r in got) == [(i, o) for i, o in best.items() if o is not None]

@@ -105,14 +105,20 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
             k: int) -> pa.Table:
-    """The ``k`` nearest rows of every query, itself excepted; ties go to smaller ids."""
-    found = []
+    """The ``k`` nearest ids of every query, itself excepted; ties go to smaller ids.
+
+    An id with several rows counts once, by its nearest.
+    """
+    found, repeated = [], len(np.unique(row_ids)) < len(row_ids)
     by_id = np.argsort(row_ids, kind="stable")
     rows, row_ids = rows[by_id], row_ids[by_id]
     for query, own in zip(queries, query_ids):
         far = distances(query[None], rows)[0]
         far[row_ids == own] = np.inf
-        best = np.argsort(far, kind="stable")[:k]
+        best = np.argsort(far, kind="stable")
+        if repeated:
+            best = best[np.sort(np.unique(row_ids[best], return_index=True)[1])]
+        best = best[:k]
         best = best[np.isfinite(far[best])]
         found.append((np.full(len(best), own), row_ids[best], far[best]))
     parts = [np.concatenate(x) if found else np.zeros(0) for x in zip(*found)] or [np.zeros(0)] * 3
@@ -124,9 +130,9 @@ FOUND = "query_id long, vec_id long, score double"
 
 
 def top(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best rows of every query, ranked from 1."""
+    """The ``k`` best ids of every query, ranked from 1; an id found more than once counts by its best score."""
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 
@@ -160,6 +166,8 @@ def search(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id",
     Vectors that are null, zero or hold null or non-finite components take no part, nor do
     those whose length is not the most frequent one, nor rows without an id. Equal vectors are
     indexed ``k + 1`` times at most, by their smallest ids, which cannot change a result.
+    Rows that repeat an id and its vector count once, and no neighbour takes two ranks: where an
+    id has several vectors, the nearest pair gives the score.
     Without usable rows or queries the result is empty.
     """
     rows = usable(vectors, is_query, id_column, vector_column)
@@ -167,9 +175,9 @@ def search(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id",
     if width is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("v") == width["n"])
-    wanted = rows.where("asks").select("id", "v")
+    wanted, rows = rows.where("asks").select("id", "v").distinct(), rows.select("id", "v").distinct()
     copies = Window.partitionBy("v").orderBy("id")
-    rows = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "v")
+    rows = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()
     root, leaves = build_tree(matrix(sample.column("v").combine_chunks()))
 

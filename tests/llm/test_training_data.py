@@ -204,6 +204,21 @@ def test_neighbours_recall_and_exact_scores(spark):
     assert len(got) == 150 and hits >= 0.9 * 150
 
 
+def test_repeated_vectors_take_one_rank(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(60, 4))
+    table = [(i, [float(v) for v in row]) for i, row in enumerate(x)]
+    near = int(np.argsort(((x - x[0]) ** 2).sum(axis=1))[1])
+    find = lambda rows: [tuple(r) for r in neighbours.search(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, recall=1.0)
+        .orderBy("rank").collect()]
+    once = find(table)
+    assert len({r[2] for r in once}) == 10
+    assert find(table + [table[0]] * 2 + [table[near]] * 15) == once
+    # a second, farther vector of a neighbour changes nothing either
+    assert find(table + [(near, [float(v) + 0.001 * i for v in x[0] + 2 * (x[near] - x[0])]) for i in range(12)]) == once
+
+
 def test_url_rules_and_model(spark):
     pages = spark.createDataFrame([(1, "http://A.b.org/x?q"), (2, "https://b.org/bad/1#t"), (3, None), (4, "nothing"),
                                    (5, "http://casino.example/"), (6, "http://garden.example/")], "page_id long, url string")

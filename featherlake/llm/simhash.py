@@ -193,10 +193,14 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that of the smallest id.
 
-    Rows without an id stay only where no row of their group has one.
+    Rows without an id stay only where no row of their group has one. Rows are told apart by id
+    and text, so different texts without an id, or with the same one, each count for their group.
     """
-    groups = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
-    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_column).alias("_kept")).distinct()
-    return (docs.join(kept, docs[id_column].eqNullSafe(kept["_kept"]), "left_semi")
-            .dropDuplicates([id_column]))
+    content = F.md5(F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")))
+    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), content.alias("content"))
+    groups = near_duplicates(docs.select(row.alias("row"), F.col(text_column).alias("text")), "row", "text",
+                             shingle_words, max_bits)
+    kept = groups.select(F.col("component_id.id").alias("_kept"), F.col("component_id.content").alias("_same")).distinct()
+    return (docs.withColumn("_content", content)
+            .join(kept, F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_content") == F.col("_same")), "left_semi")
+            .dropDuplicates([id_column, "_content"]).drop("_content"))

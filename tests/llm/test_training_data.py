@@ -66,6 +66,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(set(group.values())) < len(texts) - 20
 
 
+def test_one_row_of_each_group_without_unique_ids(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 120) for _ in range(12)]
+    rows = [(None, t) for t in texts[:6]] + [(7, t) for t in texts[6:]]  # different texts, no id or the same
+    rows += [(None, texts[0]), (7, texts[6]), (None, texts[7]), (3, texts[8]), (9, texts[1])]  # copies of some
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text: r.doc_id for r in kept} == {t: None if i < 6 else 7 for i, t in enumerate(texts)} | {
+        texts[8]: 3, texts[1]: 9}
+    assert len(kept) == len(texts)
+
+
 def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CELL_ROWS", 8)
     prints = spark.createDataFrame([(i, i) for i in range(64)], "id long, fp long")  # all within six low bits

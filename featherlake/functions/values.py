@@ -35,13 +35,22 @@ def as_text(c: str | Column, dtype: T.DataType) -> Column:
         return c.cast("int").cast("string")
     text = c.cast("string")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        # Spark writes 12345678.9 as 1.23456789E7; spell it out where 38 digits suffice
-        plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
-        return F.when(text.contains("E"), F.coalesce(
-            F.when((F.abs(c) >= 1e7) & (F.abs(c) < 1e16), plain), text)).otherwise(text)
+        return F.when(text.contains("E"), _without_exponent(text)).otherwise(text)
     return text
 
 
+def _without_exponent(text: Column) -> Column:
+    """'5.0E-4' as '0.0005' and '1.25E7' as '12500000.0'; every digit is kept."""
+    sign, whole, fraction, power = (F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z", i)
+                                    for i in range(1, 5))
+    fraction, power = F.regexp_replace(fraction, r"^0\z", ""), power.cast("int")
+    digits, places = F.concat(whole, fraction), F.length(fraction)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.when(places <= power, F.concat(digits, F.repeat(F.lit("0"), power - places), F.lit(".0"))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, places)))
+    return F.concat(sign, F.when(power < 0, small).otherwise(large))
+
+
 def decimal_text_to_float(c: str | Column) -> Column:
     """Text that is a plain decimal number once trimmed of spaces becomes a 32-bit float;
     blank, 'N/A', 'nan', '1,024.10' and every other text become NULL."""

@@ -14,6 +14,9 @@ from featherlake.jobs.common import DEFAULT_CUTOFF, DEFAULT_DAY, DEFAULT_RUN_TIM
 from featherlake.operators import features as feat
 from featherlake.operators import history as hist
 from featherlake.operators import quality, sketches
+from featherlake.operators.drift import Period, drift_report
+from featherlake.operators.intervals import validity_intervals
+from featherlake.operators.parts import HOT_ROWS
 from featherlake.plans import materialize, retrieval
 from featherlake.session import new_work_dir
 from featherlake.sources import offline_store
@@ -169,6 +172,18 @@ def latest_row(spark: SparkSession, tables_dir: str,
     return retrieval.newest_per_key(_history(spark, tables_dir), cutoff)
 
 
+def feature_validity_intervals(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Every value once, with the time span in which it held and the number of times it was written."""
+    return validity_intervals(_history(spark, tables_dir), hot_rows)
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str,
+                         baseline: Period = ("2024-01-01", "2024-01-31"),
+                         current: Period = ("2024-03-01", "2024-03-31"), hot_rows: int = HOT_ROWS) -> DataFrame:
+    """How far each feature's values of the current period have moved from those of the baseline."""
+    return drift_report(_history(spark, tables_dir), baseline, current, hot_rows)
+
+
 def latest_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feature's newest partition day."""
     h = _history(spark, tables_dir).where(F.col("feature_name").isNotNull())

@@ -10,66 +10,27 @@ of history and requests, and no request is ever paired with more than one histor
 A request for several features at once (``asof_features``) stays one row: the window is
 partitioned by entity and carries one row per feature.
 
-Hot entities are split in time. An entity with more than ``hot_rows`` history and request
-rows is partitioned by hour as well - by minute when it has sixty times that - so no task
-holds more than one hour or minute of a hot entity. A request
-in such a bucket that finds no row in its own bucket takes the newest row of the earlier
-buckets: per-bucket summaries of the hot entities' history (a two-phase aggregate, so map
-tasks pre-reduce) run through a second window ordered by bucket, one row per bucket, and
-are joined back. Entities below the threshold need no summaries at all.
-
-Hot entities are found with a pre-aggregate of the entity column. Their list is broadcast
-when short (it can never exceed rows / ``hot_rows`` entries and its length is checked), and
-joined with a shuffle otherwise. Buckets are computed from the stamp's fields, independent of
-the session time zone.
+Busy entities are cut into parts (see ``featherlake.operators.parts``): where one entity has more
+than ``hot_rows`` history and request rows, its rows are dealt by range in the window's own order,
+so a cut may fall anywhere, even within one instant. A request that finds no history row in its
+own part takes the newest one that earlier parts hand on. Requests without an entity or feature
+match nothing and are spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featherlake.operators.history import keyed, order_key
-
-# An entity with more history and request rows than this is split into hourly buckets
-# (sixty times more: minute buckets).
-HOT_ROWS = 1_000_000
-# Hot-entity lists up to this length are broadcast; longer ones are joined with a shuffle.
-MAX_BROADCAST_HOT = 100_000
-
-DAY, HOUR, MINUTE = 1440, 60, 1
+from featherlake.operators.parts import HOT_ROWS, PART, earlier, hot_keys, in_parts
 
 ANY_FEATURE = None
-
-
-def minute_bucket(t: Column, width: Column | int) -> Column:
-    """Start of ``t``'s bucket in minutes since 1970-01-01, for buckets ``width`` minutes
-    wide (60 or 1); computed from the stamp's fields, so no time zone applies."""
-    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
-    minutes = days * DAY + F.hour(t) * 60 + F.minute(t)
-    width = F.lit(width) if isinstance(width, int) else width
-    return F.floor(minutes / width).cast("long") * width
-
-
-def hot_entities(entities: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame | None:
-    """(entity_id, _width) of entities with more than ``hot_rows`` rows in ``entities``
-    (one row per history row or request), or None when there are none.
-
-    Returned broadcast-ready when short (its length is checked, and can never exceed
-    rows / hot_rows); otherwise checkpointed for a shuffle join."""
-    spark = entities.sparkSession
-    counts = (entities.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > hot_rows)
-              .select("entity_id",
-                      F.when(F.col("_n") > hot_rows * 60, MINUTE).otherwise(HOUR).alias("_width")))
-    head = counts.limit(MAX_BROADCAST_HOT + 1).collect()
-    if not head:
-        return None
-    if len(head) <= MAX_BROADCAST_HOT:
-        return F.broadcast(spark.createDataFrame(head, counts.schema))
-    return counts.checkpoint()
+SPREAD = 4096  # tasks that requests without a key are dealt to, at most
 
 
 def asof_join(requests: DataFrame, history: DataFrame, cutoff: str,
@@ -105,75 +66,46 @@ def _carry_forward(requests: DataFrame, history: DataFrame, cutoff: str, keys: l
     """Requests with, per entry of ``matches`` (column name -> feature), the newest history row
     of that feature among the rows that share ``keys``."""
     hist = keyed(history).where(F.col("feature_name").isNotNull())
-    order = order_key(hist, features)
     match = F.struct(F.col("timestamp").alias("timestamp"), F.col("seq").alias("seq"),
                      *[c.alias(n) for n, c in payload.items()])
-    request_row = F.struct(*[F.col(c) for c in requests.columns])
-
-    hot = None if hot_rows is None else hot_entities(
-        hist.select("entity_id").unionByName(requests.select("entity_id")), hot_rows)
-    if hot is not None:
-        hist = hist.join(hot, "entity_id", "left")
-        requests = requests.join(hot, "entity_id", "left")
-        is_hot = F.col("_width").isNotNull()
+    hot = hot_keys(hist.select(*keys).unionByName(requests.select(*keys)), keys, hot_rows)
+
+    h = hist.select(*keys, F.col("feature_name").alias("_f"), F.col("timestamp").alias("_t"),
+                    F.lit(0).alias("_side"), order_key(hist, features).alias("_o"), match.alias("_m"))
+    r = requests.select(*keys, F.lit(None).cast("string").alias("_f"), F.col(cutoff).alias("_t"),
+                        F.lit(1).alias("_side"), F.lit(None).cast(h.schema["_o"].dataType).alias("_o"),
+                        F.lit(None).cast(h.schema["_m"].dataType).alias("_m"),
+                        F.struct(*requests.columns).alias("_r"))
+    both = h.withColumn("_r", F.lit(None).cast(r.schema["_r"].dataType)).unionByName(r)
+    request = F.xxhash64(*[F.col("_r")[f.name] for f in requests.schema.fields
+                           if "map" not in f.dataType.simpleString()])
+    if hot is not None:  # requests at one instant may lie in different parts
+        both = in_parts(both.withColumn("_id", request), keys, ["_t", "_side", "_o", "_id"], hot)
     else:
-        is_hot = F.lit(False)
-
-    def bucket(t: Column) -> Column:
-        """Hot entities: the hour or minute of ``t``; everyone else: one bucket."""
-        if hot is None:
-            return F.lit(0).cast("long")
-        return F.when(is_hot, minute_bucket(t, F.col("_width"))).otherwise(F.lit(0).cast("long"))
+        both = in_parts(both, keys, [], None)
 
     def of_feature(feature: str | None, value: Column) -> Column:
         return value if feature is ANY_FEATURE else F.when(F.col("_f") == F.lit(feature), value)
 
-    h = hist.select(*keys, F.col("feature_name").alias("_f"),
-                    bucket(F.col("timestamp")).alias("_b"),
-                    F.col("timestamp").alias("_t"), F.lit(0).alias("_side"),
-                    order.alias("_o"), match.alias("_m"), is_hot.alias("_hot"))
-    match_type = h.schema["_m"].dataType
-    order_type = h.schema["_o"].dataType
-    r = requests.select(*keys, F.lit(None).cast("string").alias("_f"),
-                        bucket(F.col(cutoff)).alias("_b"),
-                        F.col(cutoff).alias("_t"), F.lit(1).alias("_side"),
-                        F.lit(None).cast(order_type).alias("_o"),
-                        F.lit(None).cast(match_type).alias("_m"), is_hot.alias("_hot"),
-                        request_row.alias("_r"))
-    row_type = r.schema["_r"].dataType
-    both = h.withColumn("_r", F.lit(None).cast(row_type)).unionByName(r)
-
     hits = {name: f"_hit{i}" for i, name in enumerate(matches)}
-    up_to_request = Window.partitionBy(*keys, "_b").orderBy("_t", "_side", "_o").rowsBetween(
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    spread = F.when(no_key, F.pmod(request, F.lit(SPREAD)))
+    up_to_request = Window.partitionBy(*keys, PART, spread).orderBy("_t", "_side", "_o").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     answered = both.select(
-        *keys, "_b", "_side", "_r",
+        *keys, PART, "_side", "_r",
         *[F.last(of_feature(f, F.col("_m")), ignorenulls=True).over(up_to_request).alias(hits[name])
           for name, f in matches.items()],
     ).where(F.col("_side") == 1)
     if hot is None:
         return answered.select("_r.*", *[F.col(hit).alias(name) for name, hit in hits.items()])
 
-    # Hot entities only: newest history row of each bucket, and one marker per bucket that
-    # holds requests. Markers sort before the bucket's own summary, so the running last()
-    # at a marker is the newest row of the earlier buckets.
-    best = {name: f"_best{i}" for i, name in enumerate(matches)}
-    summaries = (h.where("_hot").groupBy(*keys, "_b")
-                 .agg(*[F.max(of_feature(f, F.struct("_o", "_m"))).getField("_m").alias(best[name])
-                        for name, f in matches.items()])
-                 .withColumn("_side", F.lit(1)))
-    markers = (r.where("_hot").select(*keys, "_b").distinct()
-               .withColumn("_side", F.lit(0))
-               .withColumns({b: F.lit(None).cast(match_type) for b in best.values()}))
-    up_to_bucket = Window.partitionBy(*keys).orderBy("_b", "_side").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    previous = {name: f"_previous{i}" for i, name in enumerate(matches)}
-    carried = (summaries.unionByName(markers)
-               .select(*keys, "_b", "_side",
-                       *[F.last(best[name], ignorenulls=True).over(up_to_bucket).alias(previous[name])
-                         for name in matches])
-               .where(F.col("_side") == 0).drop("_side"))
-
-    joined = answered.join(carried, [*keys, "_b"], "left")
-    return joined.select("_r.*", *[F.coalesce(hits[name], previous[name]).alias(name)
-                                   for name in matches])
+    # busy keys only: the newest history row of each part, and of all parts before it
+    newest = (both.where(F.col(PART) > 0).groupBy(*keys, PART)
+              .agg(*[F.max(of_feature(f, F.when(F.col("_side") == 0, F.struct("_o", "_m")))).alias(hits[name])
+                     for name, f in matches.items()]))
+    before = newest.select(*keys, PART, *[
+        F.last(F.col(hit), ignorenulls=True).over(earlier(keys)).getField("_m").alias(f"_before{hit}")
+        for hit in hits.values()])
+    joined = answered.join(before, [*keys, PART], "left")
+    return joined.select("_r.*", *[F.coalesce(hit, f"_before{hit}").alias(name) for name, hit in hits.items()])

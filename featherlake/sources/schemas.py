@@ -49,6 +49,9 @@ FEATURE_HISTORY = _schema(
     "timestamp timestamp_ntz, date date, seq bigint"
 )
 
+# Training-set requests for a history written event by event.
+BURST_REQUESTS = _schema("request_id bigint, entity_id string, as_of timestamp_ntz")
+
 ONLINE_VALUES = _schema(
     "entity_id string, feature_name string, value string, synced_at timestamp_ntz"
 )
@@ -94,6 +97,8 @@ TABLES = {
     "churn_extracts": CHURN_EXTRACTS,
     "profile_extracts": PROFILE_EXTRACTS,
     "feature_history": FEATURE_HISTORY,
+    "burst_history": FEATURE_HISTORY,
+    "burst_requests": BURST_REQUESTS,
     "online_values": ONLINE_VALUES,
     "kv_pairs": KV_PAIRS,
     "feature_requests": FEATURE_REQUESTS,

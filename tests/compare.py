@@ -11,7 +11,8 @@ import duckdb
 
 PROJECT_TABLES = ["churn_extracts", "profile_extracts", "feature_history", "online_values",
                   "kv_pairs", "feature_requests", "retrieval_log", "materialization_log",
-                  "registration_requests", "feature_groups", "feature_catalog"]
+                  "registration_requests", "feature_groups", "feature_catalog", "churn_files",
+                  "burst_history", "burst_requests"]
 
 
 def _norm(v):

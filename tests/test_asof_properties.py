@@ -1,6 +1,6 @@
 """The as-of join against a brute-force answer on random small histories: ties on time,
 ties on seq, NULL values, unstamped rows, requests exactly at a row's time, duplicated
-requests, and hot entities split into hour and minute buckets."""
+requests, and busy entities cut into parts."""
 
 import datetime as dt
 
@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 
 from featherlake.operators.asof import asof_features, asof_join
 from featherlake.operators.history import own_value_text
+from featherlake.operators.parts import hot_keys, in_parts
 from featherlake.plans.retrieval import offline_vectors
 
 BASE = dt.datetime(2024, 1, 1)
@@ -79,6 +80,36 @@ def test_several_features_at_once_match_brute_force(spark, history, requests, ho
         assert got == brute_force(history, [(e, feature, t) for e, _, t in requests])
 
 
+def test_a_busy_entity_is_cut_even_within_one_instant(spark):
+    """One entity writes nearly everything, much of it at a single time: no task gets more than a
+    small share, and every request still sees the newest row."""
+    h = spark.range(0, 40_000, 1, 8).selectExpr(
+        "if(id % 20 = 0, string(id), 'busy') AS entity_id", "'f' AS feature_name", "int(id) AS f",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, if(id % 2 = 0, 500, id % 1000)) AS timestamp",
+        "id AS seq")
+    r = spark.range(0, 4000, 1, 8).selectExpr(
+        "id AS rid", "if(id % 10 = 0, NULL, 'busy') AS entity_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id % 1100 - 50) AS cutoff")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
+        keys = hot_keys(h, ["entity_id"], 10_000)
+        sizes = in_parts(h, ["entity_id"], ["timestamp", "seq"], keys).where("_part > 0").groupBy("_part").count().collect()
+        got = {x.rid: x.f and x.f.seq for x in asof_features(r, h, "cutoff", {}, ["f"], hot_rows=10_000).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(sizes) == 16 and max(x["count"] for x in sizes) < 2 * 38_000 / 16
+    newest = {}
+    for i in range(40_000):
+        if i % 20:
+            second = 500 if i % 2 == 0 else i % 1000
+            newest[second] = max(newest.get(second, 0), i)
+    assert got == {i: None if i % 10 == 0 else next(
+        (newest[s] for s in range(i % 1100 - 50, -1, -1) if s in newest), None) for i in range(4000)}
+
+
 def test_requests_of_one_entity_at_one_cutoff_spread_over_tasks(spark):
     """A busy entity asked for thousands of times without a time of its own is looked up once,
     and its requests are split between several tasks."""

@@ -34,13 +34,11 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_online(spark: SparkSession, tables_dir: str, day: str | dt.date = DEFAULT_DAY,
                   now: str | dt.datetime = DEFAULT_RUN_TIME,
                   online_root: str | None = None) -> DataFrame:
-    """Merge day ``day``'s newest non-NULL history values into the online table and commit
-    it as a new generation; returns the committed table."""
+    """Merge day ``day``'s newest non-NULL history values into the online table, as an update that
+    writes those values only; returns the table after it."""
     online_root = online_root or new_work_dir(spark, "online")
-    batch = onl.sync_batch(sync.day_rows(_history(spark, tables_dir), day), synced_at=now).checkpoint()
-    path = generations.write_generation(
-        onl.upsert(_online(spark, tables_dir), batch, batch.count()), online_root)
-    return spark.read.schema(ONLINE_VALUES).parquet(path)
+    onl.upsert(onl.sync_batch(sync.day_rows(_history(spark, tables_dir), day), synced_at=now), online_root)
+    return onl.read_online(spark, online_root, _online(spark, tables_dir))
 
 
 def encode_online_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +152,7 @@ def sync_all_features_day(spark: SparkSession, tables_dir: str, day: str | dt.da
 
 def replay_sync_days(spark: SparkSession, tables_dir: str, days: list[dt.date] | None = None,
                      online_root: str | None = None) -> DataFrame:
-    """Every day synced in date order from the current online table, one committed generation per
+    """Every day synced in date order from the current online table, one committed update per
     day; returns the final table."""
     online_root = online_root or new_work_dir(spark, "online")
     return sync.replay_days(_history(spark, tables_dir), _online(spark, tables_dir),

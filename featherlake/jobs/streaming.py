@@ -16,7 +16,7 @@ def stream_history_to_online(spark: SparkSession, tables_dir: str, root: str | N
     root = root or new_work_dir(spark, "stream-online")
     base = read_table(spark, tables_dir, "online_values")
     folder, only = stream_source(spark, tables_dir, "feature_history")
-    q = history_to_online.start(spark, folder, f"{root}/online", f"{root}/checkpoint", base,
+    q = history_to_online.start(spark, folder, f"{root}/online", f"{root}/checkpoint",
                                 path_glob=only)
     q.awaitTermination()
     return history_to_online.online_table(spark, f"{root}/online", base)

@@ -1,9 +1,8 @@
 """The online store: one current text value per (entity_id, feature_name).
 
 Long table ``entity_id, feature_name, value, synced_at``. Updates are upserts: a batch of
-values replaces the stored row of each of its keys and every other key survives. On Parquet
-this is an anti-join plus a union written as a new generation (see
-``featherlake.sources.generations``), one shuffle of the table and the batch.
+values replaces the stored row of each of its keys and every other key survives. Only the batch is
+written; readers lay it over the table (see ``featherlake.sources.change_sets``).
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from pyspark.sql import functions as F
 
 from featherlake.functions import keys, times
 from featherlake.operators import history as hist
+from featherlake.sources import change_sets
+from featherlake.sources.schemas import ONLINE_VALUES
 
 ONLINE_COLUMNS = ("entity_id", "feature_name", "value", "synced_at")
-# Batches up to this many rows have their keys broadcast to the upsert, which then leaves
-# the online table where it is instead of shuffling it.
-BROADCAST_BATCH_ROWS = 1_000_000
 
 
 def sync_batch(history: DataFrame, synced_at: str | dt.datetime | None = None,
@@ -38,17 +36,18 @@ def sync_batch(history: DataFrame, synced_at: str | dt.datetime | None = None,
     return best.select("entity_id", "feature_name", "value", stamp.alias("synced_at"))
 
 
-def upsert(online: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
-    """Batch rows win per key (exact comparison); keys absent from the batch keep their row.
+def upsert(batch: DataFrame, online_root: str, applied: str | None = None) -> str:
+    """Commit ``batch`` to the online table at ``online_root``: its rows win per key (exact
+    comparison), and keys absent from it keep their row. ``applied`` names an update that must not
+    be applied twice. Returns the folder written."""
+    return change_sets.update(batch.select(*ONLINE_COLUMNS), online_root, hist.KEYS, applied)
 
-    With ``batch_rows`` (the batch's counted size) at most ``BROADCAST_BATCH_ROWS``, the
-    batch keys are broadcast and the online table is filtered where it lies; otherwise both
-    sides are shuffled on the key."""
-    keys = batch.select("entity_id", "feature_name")
-    if batch_rows is not None and batch_rows <= BROADCAST_BATCH_ROWS:
-        keys = F.broadcast(keys)
-    kept = online.join(keys, ["entity_id", "feature_name"], "left_anti")
-    return kept.select(*ONLINE_COLUMNS).unionByName(batch.select(*ONLINE_COLUMNS))
+
+def read_online(spark: SparkSession, online_root: str, before: DataFrame | None = None) -> DataFrame:
+    """The online table after the last committed update of ``online_root``; ``before`` is the table
+    before the first update, where it is stored elsewhere."""
+    before = None if before is None else before.select(*ONLINE_COLUMNS)
+    return change_sets.read(spark, online_root, hist.KEYS, ONLINE_VALUES, before)
 
 
 def requested_names(requests: DataFrame, online_only: bool = True) -> DataFrame:

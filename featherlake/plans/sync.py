@@ -1,8 +1,8 @@
 """Offline-to-online sync: copy one partition day of feature values into the online table.
 
 Per feature and day, the newest non-NULL value of each entity replaces the stored value
-(NULLs never delete; keys not in the day survive). All features of a day are upserted in one
-job, and the result is committed as one new generation of the online table.
+(NULLs never delete; keys not in the day survive). All features of a day are upserted together, as
+one update of the online table that writes only the day's values.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from featherlake.functions import times
 from featherlake.operators import history as hist
 from featherlake.operators import online as onl
 from featherlake.sources import fs, generations
-from featherlake.sources.schemas import ONLINE_VALUES
 
 
 BATCH_SCHEMA = "entity_id string, feature_name string, value string, timestamp timestamp_ntz, seq bigint"
@@ -26,9 +25,9 @@ BATCH_SCHEMA = "entity_id string, feature_name string, value string, timestamp t
 
 @dataclass
 class SyncResult:
-    online: DataFrame      # the online table after the sync (read back from its generation)
+    online: DataFrame      # the online table after the sync
     status: DataFrame      # feature_name, status, rows_synced
-    generation: str | None
+    generation: str | None  # the folder of the update, None where the day has no rows
 
 
 def day_rows(history: DataFrame, day: str | dt.date, features: list[str] | None = None) -> DataFrame:
@@ -40,7 +39,8 @@ def day_rows(history: DataFrame, day: str | dt.date, features: list[str] | None
 
 def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str | dt.datetime,
              online_root: str, features: list[str] | None = None) -> SyncResult:
-    """Sync ``features`` (default: every feature found in ``history``) for partition ``day``.
+    """Sync ``features`` (default: every feature found in ``history``) for partition ``day`` into the
+    table at ``online_root``; ``online`` is that table before its first update.
 
     Status per feature: 'synced' when it has rows on the day (even if all are NULL), 'failed'
     when they cannot be read or typed, 'missing' otherwise; rows_synced counts the online rows
@@ -68,10 +68,9 @@ def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str
          for f in features],
         "feature_name string, status string, rows_synced bigint")
     if sum(found.get(f, 0) for f in features if f not in failed) == 0:
-        return SyncResult(online, status, None)
-    path = generations.write_generation(onl.upsert(online, batch, sum(written.values())),
-                                        online_root)
-    return SyncResult(spark.read.schema(ONLINE_VALUES).parquet(path), status, path)
+        return SyncResult(onl.read_online(spark, online_root, online), status, None)
+    path = onl.upsert(batch, online_root)
+    return SyncResult(onl.read_online(spark, online_root, online), status, path)
 
 
 def _readable_batch(history: DataFrame, day: str | dt.date, now: str | dt.datetime,
@@ -95,41 +94,30 @@ def _readable_batch(history: DataFrame, day: str | dt.date, now: str | dt.dateti
 def replay_days(history: DataFrame, online: DataFrame, online_root: str,
                 days: list[dt.date] | None = None, sync_time: str = "23:00:00") -> DataFrame:
     """Sync every feature day after day in date order, starting from ``online``; day Di is
-    written with synced_at = Di ``sync_time`` and committed as a generation named after the days
+    written with synced_at = Di ``sync_time`` and committed as an update named after the days
     up to Di. A rerun resumes after the last committed day; a day inserted later is applied,
     and the days after it once more, so later days still win. Returns the final online table.
 
     The newest non-NULL row of every (entity, feature, day) is computed once, in one
-    aggregation, and written as a table partitioned by day, so each daily step reads only
-    its own day's batch and the previous generation.
+    aggregation, and written as a table partitioned by day; each daily step copies its day.
     """
     spark = history.sparkSession
     if days is None:
         days = sorted(r[0] for r in history.select("date").where(F.col("date").isNotNull())
                       .distinct().collect())
-    rows = hist.keyed(history).where(F.col("feature_name").isNotNull())
-    rows = rows.where(~hist.own_value_is_null(rows))
-    batches = hist.newest(rows, keys=("entity_id", "feature_name", "date"),
-                          payload={"value": hist.own_value_text(rows)})
     names = ["replay " + " ".join(map(str, days[:i])) for i in range(1, len(days) + 1)]
     done = sum(generations.applied_path(spark, online_root, name) is not None for name in names)
-    latest = generations.latest_path(spark, online_root)
-    current = online if latest is None else spark.read.schema(ONLINE_VALUES).parquet(latest)
-    if done == len(days):
-        return current
-    # a fresh staging folder per run: the day batches are recomputed, never overwritten
-    batch_root = f"{online_root.rstrip('/')}/_batches-{uuid.uuid4().hex[:12]}"
-    batches.write.mode("errorifexists").partitionBy("date").parquet(batch_root)
-    # one row per day, so the per-day sizes can be known on the driver
-    sizes = {r["date"]: r["n"] for r in spark.read.parquet(batch_root).groupBy("date")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    if done < len(days):
+        rows = hist.keyed(history).where(F.col("feature_name").isNotNull())
+        rows = rows.where(~hist.own_value_is_null(rows))
+        batches = hist.newest(rows, keys=("entity_id", "feature_name", "date"),
+                              payload={"value": hist.own_value_text(rows)})
+        # a fresh staging folder per run: the day batches are recomputed, never overwritten
+        batch_root = f"{online_root.rstrip('/')}/_batches-{uuid.uuid4().hex[:12]}"
+        batches.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(batch_root)
     for day, name in list(zip(days, names))[done:]:
-        stamp = times.ts_literal(f"{day} {sync_time}")
         day_path = f"{batch_root}/date={day}"
-        day_batch = (spark.read.schema(BATCH_SCHEMA).parquet(day_path) if fs.exists(spark, day_path)
-                     else spark.createDataFrame([], BATCH_SCHEMA))
-        batch = day_batch.select("entity_id", "feature_name", "value", stamp.alias("synced_at"))
-        path = generations.write_generation(onl.upsert(current, batch, sizes.get(day, 0)),
-                                            online_root, name)
-        current = spark.read.schema(ONLINE_VALUES).parquet(path)
-    return current
+        batch = (spark.read.schema(BATCH_SCHEMA).parquet(day_path) if fs.exists(spark, day_path)
+                 else spark.createDataFrame([], BATCH_SCHEMA))
+        onl.upsert(batch.withColumn("synced_at", times.ts_literal(f"{day} {sync_time}")), online_root, name)
+    return onl.read_online(spark, online_root, online)

@@ -38,3 +38,9 @@ def data_file_names(spark: SparkSession, path: str) -> set[str]:
         return set()
     return {st.getPath().getName() for st in fs.listStatus(hpath)
             if st.isFile() and not st.getPath().getName().startswith(("_", "."))}
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, hpath = _resolve(spark, path)
+    return fs.getContentSummary(hpath).getLength()

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from featherlake.sources import fs
 
 PREFIX = "gen="
+CHANGES = "-changes"  # in the name of a generation that holds changed rows only
 
 
 def _parse(name: str) -> int | None:
@@ -29,7 +30,8 @@ def _parse(name: str) -> int | None:
     return int(number) if number.isdigit() else None
 
 
-def _folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, folder) of every generation, committed or not, oldest first."""
     out = []
     for name in fs.list_dirs(spark, root):
         number = _parse(name)
@@ -40,7 +42,7 @@ def _folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 def committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """(number, folder) of every committed generation, oldest first."""
-    return [(n, p) for n, p in _folders(spark, root) if fs.exists(spark, f"{p}/_SUCCESS")]
+    return [(n, p) for n, p in folders(spark, root) if fs.exists(spark, f"{p}/_SUCCESS")]
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
@@ -68,11 +70,13 @@ def _mark(applied: str) -> str:
 
 def applied_path(spark: SparkSession, root: str, applied: str) -> str | None:
     """The committed generation that holds the change named ``applied``, if there is one."""
-    return next((p for _, p in committed(spark, root) if p.endswith(_mark(applied))), None)
+    return next((p for _, p in folders(spark, root)
+                 if p.endswith(_mark(applied)) and fs.exists(spark, f"{p}/_SUCCESS")), None)
 
 
-def write_generation(df: DataFrame, root: str, applied: str | None = None) -> str:
-    """Write ``df`` as the next generation of ``root`` and return its folder.
+def write_generation(df: DataFrame, root: str, applied: str | None = None, changes: bool = False) -> str:
+    """Write ``df`` as the next generation of ``root`` and return its folder. With ``changes`` it
+    holds only changed rows, to be read through ``featherlake.sources.change_sets``.
 
     ``applied`` names the change that the generation brings, for instance a stream's batch. A
     change that is already committed is not written again, whatever other writers have
@@ -81,8 +85,9 @@ def write_generation(df: DataFrame, root: str, applied: str | None = None) -> st
     spark = df.sparkSession
     if applied is not None and (path := applied_path(spark, root, applied)):
         return path
-    folders = _folders(spark, root)
-    number = (folders[-1][0] + 1) if folders else 1
-    path = f"{root.rstrip('/')}/{PREFIX}{number:08d}-{uuid.uuid4().hex[:8]}{_mark(applied) if applied else ''}"
+    earlier = folders(spark, root)
+    number = (earlier[-1][0] + 1) if earlier else 1
+    path = (f"{root.rstrip('/')}/{PREFIX}{number:08d}{CHANGES if changes else ''}-{uuid.uuid4().hex[:8]}"
+            f"{_mark(applied) if applied else ''}")
     df.write.mode("errorifexists").parquet(path)
     return path

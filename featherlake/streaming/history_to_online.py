@@ -3,11 +3,10 @@
 A streaming aggregation keeps, per (entity_id, feature_name), the newest non-NULL row seen
 so far (latest timestamp, then seq, then value) in Spark's checkpointed state store, so an
 older row arriving later never replaces a newer one. In update mode each micro-batch emits
-only the keys whose newest row changed; they are upserted into the online table (stream
-rows always replace rows that predate the stream) and the result is committed as online
-generation, which carries the names of the checkpoint and the micro-batch. A batch replayed after a
-restart finds itself committed and writes nothing, and other writers' generations do not
-count for it: no row is skipped or applied twice.
+only the keys whose newest row changed, and only those are written: one update of the online table,
+named after the checkpoint and the micro-batch (stream rows always replace rows that predate the
+stream). A batch replayed after a restart finds itself committed and writes nothing, and other
+writers' updates do not count for it: no row is skipped or applied twice.
 """
 
 from __future__ import annotations
@@ -18,11 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featherlake.operators import history as hist
 from featherlake.operators import online as onl
-from featherlake.session import new_work_dir
 from featherlake.sources import generations
-from featherlake.sources.schemas import FEATURE_HISTORY, ONLINE_VALUES
-
-ONLINE = ["entity_id", "feature_name", "value", "synced_at"]
+from featherlake.sources.schemas import FEATURE_HISTORY
 
 
 def newest_values(rows: DataFrame) -> DataFrame:
@@ -38,10 +34,9 @@ def newest_values(rows: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source_dir: str, online_root: str, checkpoint: str,
-          base_online: DataFrame, path_glob: str | None = None,
+          path_glob: str | None = None,
           available_now: bool = True, files_per_trigger: int = 100) -> StreamingQuery:
-    """Start the sync stream over Parquet history files arriving in ``source_dir``;
-    ``base_online`` is the online table before the stream's first batch."""
+    """Start the sync stream over Parquet history files arriving in ``source_dir``."""
     reader = (spark.readStream.schema(FEATURE_HISTORY)
               .option("maxFilesPerTrigger", files_per_trigger))
     if path_glob:
@@ -50,17 +45,11 @@ def start(spark: SparkSession, source_dir: str, online_root: str, checkpoint: st
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         applied = f"{checkpoint}#{batch_id}"
-        # the batch is computed once, also when it is committed already: Spark expects every
-        # batch's state to be written
-        path = new_work_dir(spark, "stream-batch")
-        changed.write.parquet(path)
         if generations.applied_path(spark, online_root, applied):
-            return
-        changed = spark.read.schema(changed.schema).parquet(path)
-        latest = generations.latest_path(spark, online_root)
-        current = (base_online.select(*ONLINE) if latest is None
-                   else spark.read.schema(ONLINE_VALUES).parquet(latest))
-        generations.write_generation(onl.upsert(current, changed), online_root, applied)
+            # Spark expects every batch's state to be written, also when its rows are not needed
+            changed.write.format("noop").mode("overwrite").save()
+        else:
+            onl.upsert(changed, online_root, applied)
 
     writer = (changes.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -69,8 +58,6 @@ def start(spark: SparkSession, source_dir: str, online_root: str, checkpoint: st
 
 
 def online_table(spark: SparkSession, online_root: str, base_online: DataFrame) -> DataFrame:
-    """The online table as of the last committed micro-batch."""
-    latest = generations.latest_path(spark, online_root)
-    if latest is None:
-        return base_online.select(*ONLINE)
-    return spark.read.schema(ONLINE_VALUES).parquet(latest)
+    """The online table as of the last committed micro-batch; ``base_online`` is the table before the
+    stream's first one."""
+    return onl.read_online(spark, online_root, base_online)

@@ -3,8 +3,8 @@
 A windowed streaming aggregation in update mode emits the new totals of every
 (hour, source, feature) group a micro-batch touched. There is no watermark, so a row counts
 however late it arrives; the state holds one row per group (hours x sources x features),
-which grows with the time span, not with the log volume. Each micro-batch replaces the
-touched groups in a results table, committed as a generation named after the batch.
+which grows with the time span, not with the log volume. Each micro-batch writes the touched groups
+only, as one update of the results table that is named after the batch.
 """
 
 from __future__ import annotations
@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featherlake.session import new_work_dir
-from featherlake.sources import generations
+from featherlake.sources import change_sets, generations
 from featherlake.sources.schemas import RETRIEVAL_LOG
 
 KEYS = ["window_start", "source", "feature_name"]
-COLUMNS = ["window_start", "window_end", "source", "feature_name", "lookups", "online_misses"]
 RESULT_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, source string, "
                  "feature_name string, lookups bigint, online_misses bigint")
 
@@ -33,15 +31,6 @@ def hourly_counts(log: DataFrame) -> DataFrame:
                     "source", "feature_name", "lookups", "online_misses"))
 
 
-def _replace_groups(current: DataFrame, updates: DataFrame) -> DataFrame:
-    cond = None
-    for k in KEYS:
-        c = current[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(updates, cond, "left_anti")
-    return kept.select(*COLUMNS).unionByName(updates.select(*COLUMNS))
-
-
 def start(spark: SparkSession, source_dir: str, results_root: str, checkpoint: str,
           path_glob: str | None = None, available_now: bool = True,
           files_per_trigger: int = 100) -> StreamingQuery:
@@ -53,15 +42,11 @@ def start(spark: SparkSession, source_dir: str, results_root: str, checkpoint: s
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         applied = f"{checkpoint}#{batch_id}"
-        # the batch is computed once, also when it is committed already: Spark expects every
-        # batch's state to be written
-        path = new_work_dir(spark, "stream-batch")
-        batch.write.parquet(path)
         if generations.applied_path(spark, results_root, applied):
-            return
-        batch = spark.read.schema(batch.schema).parquet(path)
-        current = generations.read_latest(spark, results_root, _schema(spark))
-        generations.write_generation(_replace_groups(current, batch), results_root, applied)
+            # Spark expects every batch's state to be written, also when its rows are not needed
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            change_sets.update(batch, results_root, KEYS, applied)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -69,9 +54,5 @@ def start(spark: SparkSession, source_dir: str, results_root: str, checkpoint: s
     return writer.start()
 
 
-def _schema(spark: SparkSession):
-    return spark.createDataFrame([], RESULT_SCHEMA).schema
-
-
 def results(spark: SparkSession, results_root: str) -> DataFrame:
-    return generations.read_latest(spark, results_root, _schema(spark))
+    return change_sets.read(spark, results_root, KEYS, RESULT_SCHEMA)

@@ -58,7 +58,7 @@ def test_stream_starts_on_a_table_with_generations_and_survives_a_crash(spark, w
     history(spark, [("A", "tenure_months", 5, DAY, 1)]).write.parquet(landing)
 
     def run():
-        history_to_online.start(spark, landing, root, checkpoint, base).awaitTermination()
+        history_to_online.start(spark, landing, root, checkpoint).awaitTermination()
         return {r.entity_id: r.value for r in history_to_online.online_table(spark, root, base).collect()}
 
     assert run() == {"K": "1", "A": "5"}

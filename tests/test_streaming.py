@@ -31,7 +31,7 @@ def test_history_to_online_restarts_without_loss_or_repeat(spark, work_dir):
     _drop_file(spark, [_history_row("A", "monthly_charges", 20.0, "2024-01-02 00:00:00", 2),
                        _history_row("B", "tenure_months", 5, "2024-01-02 00:00:00", 3)],
                FEATURE_HISTORY, landing, "part1")
-    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base, files_per_trigger=1)
+    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, files_per_trigger=1)
     q.awaitTermination()
     assert len(generations.committed(spark, root)) == 1
 
@@ -42,12 +42,12 @@ def test_history_to_online_restarts_without_loss_or_repeat(spark, work_dir):
                FEATURE_HISTORY, landing, "part2")
     _drop_file(spark, [_history_row("B", "tenure_months", 6, "2024-01-04 00:00:00", 6)],
                FEATURE_HISTORY, landing, "part3")
-    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base, files_per_trigger=1)
+    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, files_per_trigger=1)
     q.awaitTermination()
     assert len(generations.committed(spark, root)) == 3
 
     # a rerun with nothing new commits nothing
-    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, base, files_per_trigger=1)
+    q = history_to_online.start(spark, f"{landing}/*", root, ckpt, files_per_trigger=1)
     q.awaitTermination()
     assert len(generations.committed(spark, root)) == 3
 

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featherlake.functions import times
 from featherlake.jobs.common import DEFAULT_DAY, DEFAULT_RUN_TIME
+from featherlake.plans import catch_up
 from featherlake.plans import materialize as mat
 from featherlake.session import new_work_dir
 from featherlake.sources.tables import read_table
@@ -79,3 +81,18 @@ def backfill_feature_history(spark: SparkSession, tables_dir: str, offset: str =
                                             log_path=f"{root}/materialization_log",
                                             run_id="backfill")
     return written.select(*CHURN_OUTPUT)
+
+
+def catch_up_late_extracts(spark: SparkSession, tables_dir: str,
+                           last_run: str | dt.datetime = dt.datetime(2024, 2, 15),
+                           this_run: str | dt.datetime = dt.datetime(2024, 3, 1),
+                           root: str | None = None) -> DataFrame:
+    """Days that got extract rows since the last run, computed anew and replaced in the store; returns
+    their full content, with the rows that are new since then marked ``added``."""
+    root = root or new_work_dir(spark, "catch-up")
+    extracts = read_table(spark, tables_dir, "churn_extracts")
+    catch_up.catch_up(extracts, f"{root}/offline", None, last_run)
+    days, _written = catch_up.catch_up(extracts, f"{root}/offline", last_run, this_run)
+    rows = catch_up.stored_extract_rows(spark, f"{root}/offline", days)
+    return rows.select("entity_id", "date", "tenure_months", "has_fiber_optic", "monthly_charges",
+                       (F.col("timestamp") > times.ts_literal(last_run)).alias("added"))

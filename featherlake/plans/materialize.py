@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from featherlake.functions import times, transformations
 from featherlake.operators import audit, catalog as cat, features as feat, quality
 from featherlake.operators import history as hist
+from featherlake.plans.isolation import run_by_halves
 from featherlake.session import legacy_casts
 from featherlake.sources import generations, offline_store
 from featherlake.sources.schemas import HISTORY_META, history_schema
@@ -72,14 +73,15 @@ def run_and_record(spark: SparkSession, names: list[str], now, targets: RunTarge
     return result
 
 
-def churn_history_rows(extracts: DataFrame, stamp: Column) -> DataFrame:
+def churn_history_rows(extracts: DataFrame, stamp: Column, seq: Column | None = None) -> DataFrame:
     """History rows of the three churn features for extract rows with a key; ``date`` is the
     extract day and ``timestamp`` the given stamp. TotalCharges is cleaned but not written."""
+    seq = F.lit(None) if seq is None else seq
     rows = extracts.where(F.col("customerID").isNotNull())
     wide = rows.select(F.col("customerID").alias("entity_id"),
                        *[c.alias(n) for n, c in feat.churn_features(rows).items()],
-                       stamp.alias("timestamp"), F.col("extract_date").alias("date"))
-    return feat.to_history_rows(wide, CHURN_FEATURES).withColumn("seq", F.lit(None).cast("bigint"))
+                       stamp.alias("timestamp"), F.col("extract_date").alias("date"), seq.cast("bigint").alias("seq"))
+    return feat.to_history_rows(wide, CHURN_FEATURES, ("entity_id", "timestamp", "date", "seq"))
 
 
 def materialize_churn_day(spark: SparkSession, extracts: DataFrame, day: str | dt.date,
@@ -183,7 +185,7 @@ def materialize_catalog_day(spark: SparkSession, catalog_rows: list,
     status 'ok', timestamp, date) with the transformations' own results as text, plus one
     'rejected' row (NULL entity) per feature whose transformation cannot run. The store gets
     the values in the types its readers expect. Features of one table are written together; if
-    that fails, one at a time, so a failing expression rejects its own feature alone."""
+    that fails, by halves, so a failing expression rejects its own feature alone."""
     day = times.to_date(day)
     stamp = times.ts_literal(now)
     runnable, rejected = validate_catalog(catalog_rows, sources)
@@ -200,20 +202,19 @@ def materialize_catalog_day(spark: SparkSession, catalog_rows: list,
         long = long.withColumn("_text", hist.own_value_text(long, list(definitions))).checkpoint()
         names = list(definitions)
         typed = long.drop("_text").withColumns({n: F.col(n).try_cast(stored_types[n]) for n in names})
-        run_and_record(spark, names, now, RunTargets(log_path=log_path, run_id=run_id),
-                       lambda: offline_store.write_days(typed, store_root, replaced=[(f, day) for f in names]))
+        started = time.monotonic()
+        offline_store.write_days(typed, store_root, replaced=[(f, day) for f in names])
+        # failures are logged once it is known which features they belong to
+        _record(spark, RunTargets(log_path=log_path, run_id=run_id), names, now, started)
         return long.select("feature_name", "entity_id", F.col("_text").alias("value"),
                            F.lit("ok").alias("status"), "timestamp", "date")
 
     for table, definitions in runnable.items():
-        try:
-            out = out.unionByName(write(sources[table], definitions))
-        except Exception:
-            for name, expression in definitions.items():
-                try:
-                    out = out.unionByName(write(sources[table], {name: expression}))
-                except Exception as error:
-                    rejected[name] = f"failed over {table}: {str(error)[:500]}"
+        done, failed = run_by_halves(list(definitions), lambda names: write(
+            sources[table], {n: definitions[n] for n in names}))
+        for rows in done:
+            out = out.unionByName(rows)
+        rejected |= {name: f"failed over {table}: {str(error)[:500]}" for name, error in failed.items()}
     if rejected and log_path is not None:
         records = [audit.run_records(spark, [name], run_id, "failed", now, 0.0, reason)
                    for name, reason in rejected.items()]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 import datetime as dt
+from functools import reduce
 import uuid
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from featherlake.functions import times
 from featherlake.operators import history as hist
 from featherlake.operators import online as onl
+from featherlake.plans.isolation import run_by_halves
 from featherlake.sources import fs, generations
 
 
@@ -44,7 +46,7 @@ def sync_day(history: DataFrame, online: DataFrame, day: str | dt.date, now: str
 
     Status per feature: 'synced' when it has rows on the day (even if all are NULL), 'failed'
     when they cannot be read or typed, 'missing' otherwise; rows_synced counts the online rows
-    written for it. All features are read together; only if that fails, one at a time, so one
+    written for it. All features are read together; only if that fails, by halves, so one
     bad feature does not stop the others. A day without
     any rows leaves the table unchanged (no new generation is written).
 
@@ -79,16 +81,8 @@ def _readable_batch(history: DataFrame, day: str | dt.date, now: str | dt.dateti
     def batch_of(names: list[str]) -> DataFrame:
         return onl.sync_batch(day_rows(history, day, names), synced_at=now, features=names).checkpoint()
 
-    try:
-        return batch_of(features), set()
-    except Exception:
-        batch, failed = batch_of([]), set()
-        for name in features:
-            try:
-                batch = batch.unionByName(batch_of([name]))
-            except Exception:
-                failed.add(name)
-        return batch, failed
+    done, failed = run_by_halves(features, batch_of)
+    return reduce(DataFrame.unionByName, done or [batch_of([])]), set(failed)
 
 
 def replay_days(history: DataFrame, online: DataFrame, online_root: str,

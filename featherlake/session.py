@@ -66,19 +66,25 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 @contextlib.contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold inside the block and are put back after it."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def legacy_casts(spark: SparkSession):
     """Plan expressions with non-ANSI casts: malformed text casts to NULL and '41.7' to 41.
 
     Spark binds a cast's evaluation mode when the expression is analysed, so only plans built
-    inside the block are affected; the session setting is restored on exit.
+    inside the block are affected.
     """
-    key = "spark.sql.ansi.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    return settings(spark, {"spark.sql.ansi.enabled": "false"})

@@ -9,21 +9,32 @@ statistics skip most of a day for entity lookups.
 A feature's day is replaced as a unit: dynamic partition overwrite rewrites exactly the
 (feature, day) folders present in the written rows and leaves every other day alone. A day
 the caller declares replaced but that has no rows becomes an empty day.
+
+Every write also brings the store's statistics up to date: one row per feature and day with its row
+count, beside the data in ``.statistics``. Reports on what the store holds read those rows only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featherlake.sources import fs
+from featherlake.session import settings
+from featherlake.sources import change_sets, fs
 from featherlake.sources.schemas import FEATURE_HISTORY
 
 PARTITION_COLUMNS = ("feature_name", "date")
+# Rows are counted while they are written, exactly for up to this many folders in one write; beyond
+# that all folders are counted afterwards.
+COUNTED_FOLDERS = 100_000
+STATISTICS_SCHEMA = "feature_name string, date date, row_count bigint"
+# Small writes are still spread over tasks, since each creates many folders.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 def partition_path(root: str, feature: str, day: dt.date | str) -> str:
@@ -44,14 +55,18 @@ def write_days(df: DataFrame, root: str, replaced: Iterable[tuple[str, dt.date |
     rows by entity.
     """
     spark = df.sparkSession
-    replaced = list(replaced)
+    replaced = [(feature, str(day)) for feature, day in replaced]
     before = {pair: fs.data_file_names(spark, partition_path(root, *pair)) for pair in replaced}
-    (df.hint("rebalance", "feature_name", "date")
-       .sortWithinPartitions("feature_name", "date", "entity_id")
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*PARTITION_COLUMNS)
-       .parquet(root))
+    written = Observation()
+    rows = F.expr(f"approx_top_k(concat(string(date), '/', feature_name), {COUNTED_FOLDERS}, {COUNTED_FOLDERS})")
+    with settings(spark, SMALL_TASKS):
+        (df.observe(written, rows.alias("rows"))
+           .hint("rebalance", "feature_name", "date")
+           .sortWithinPartitions("feature_name", "date", "entity_id")
+           .write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*PARTITION_COLUMNS)
+           .parquet(root))
     schema = _data_schema(df.schema)
     for pair in replaced:
         path = partition_path(root, *pair)
@@ -59,6 +74,40 @@ def write_days(df: DataFrame, root: str, replaced: Iterable[tuple[str, dt.date |
         if after == before[pair] and (after or not fs.exists(spark, path)):
             # no rows for this day in the write: replace the day with an empty one
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    try:
+        counts = {tuple(r["item"].split("/", 1)): r["count"] for r in written.get["rows"]}
+    except Py4JJavaError:  # nothing is observed where the plan turns out to be empty
+        counts = {}
+    if len(counts) == COUNTED_FOLDERS:
+        recount(spark, root)
+    else:
+        _record(spark, root, {(day, name): 0 for name, day in replaced} | counts)
+
+
+def _record(spark: SparkSession, root: str, counts: Mapping[tuple[str, str], int]) -> None:
+    """Put the row counts of (day, feature) folders into the statistics."""
+    if counts:
+        rows = spark.createDataFrame([(name, day, n) for (day, name), n in counts.items()],
+                                     "feature_name string, date string, row_count bigint").coalesce(1)
+        change_sets.update(rows.withColumn("date", F.col("date").cast("date")), f"{root.rstrip('/')}/.statistics",
+                           PARTITION_COLUMNS)
+
+
+def recount(spark: SparkSession, root: str) -> None:
+    """Count the rows of every folder anew: for a store that was written without statistics, or after
+    a write that was cut off before it could count. Parquet keeps row counts in its footers, so no
+    column data is read."""
+    found = read_store(spark, root, T.StructType([T.StructField("feature_name", T.StringType()),
+                                                  T.StructField("date", T.DateType())]))
+    counts = found.groupBy("feature_name", "date").agg(F.count(F.lit(1)).alias("row_count"))
+    gone = statistics(spark, root).select("feature_name", "date", F.lit(0).cast("bigint").alias("row_count"))
+    change_sets.update(change_sets.overlay(gone, counts, PARTITION_COLUMNS), f"{root.rstrip('/')}/.statistics",
+                       PARTITION_COLUMNS)
+
+
+def statistics(spark: SparkSession, root: str) -> DataFrame:
+    """``feature_name, date, row_count`` of every day written so far, empty ones with 0."""
+    return change_sets.read(spark, f"{root.rstrip('/')}/.statistics", PARTITION_COLUMNS, STATISTICS_SCHEMA)
 
 
 def bulk_load(history: DataFrame, root: str) -> None:
@@ -98,7 +147,10 @@ def stored_features(spark: SparkSession, root: str) -> list[str]:
 
 
 def stored_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """(feature_name, date, row_count) of every day holding rows. Only row counts are needed,
-    which Parquet keeps in its footers, so no column data is read."""
-    stored = read_store(spark, root, schema=None)
-    return stored.groupBy("feature_name", "date").agg(F.count(F.lit(1)).alias("row_count"))
+    """(feature_name, date, row_count) of every day holding rows, from the store's statistics."""
+    return statistics(spark, root).where("row_count > 0")
+
+
+def latest_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """(feature_name, last_date) of every feature with rows, from the store's statistics."""
+    return stored_partitions(spark, root).groupBy("feature_name").agg(F.max("date").alias("last_date"))

@@ -56,17 +56,20 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def parse_csv_files(files: DataFrame, schema: T.StructType, name_column: str = "file_name",
-                    content_column: str = "content", max_columns: int = 64) -> DataFrame:
+                    content_column: str = "content") -> DataFrame:
     """The data lines of CSV files that a table holds as text, one file per row.
 
     Every file's own header says which field is which column of ``schema``, so files may order
-    their columns differently. Missing columns and fields are NULL, further ones are ignored.
+    their columns differently. Missing columns and fields are NULL, further ones are ignored. The
+    headers are read first, to learn how many columns the widest file has.
     """
-    fields = ", ".join(f"f{i} string" for i in range(max_columns))
+    header = F.regexp_extract(content_column, r"^[^\r\n]*", 0)
+    width = files.agg(F.max(F.size(F.split(header, ",")))).first()[0] or 1
+    fields = ", ".join(f"f{i} string" for i in range(width))
 
     def parsed(line: Column) -> Column:
-        row = F.from_csv(line, fields)
-        return F.array(*[row[f"f{i}"] for i in range(max_columns)])
+        row = F.from_csv(line, fields, {"maxColumns": str(width + 1)})
+        return F.array(*[row[f"f{i}"] for i in range(width)])
 
     lines = F.split(content_column, r"\r?\n")
     rows = files.select(name_column, lines[0].alias("_header"), F.explode(F.slice(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featherlake.functions import times
 from featherlake.jobs.common import DEFAULT_DAY, DEFAULT_RUN_TIME
-from featherlake.plans import catch_up
+from featherlake.plans import catch_up, daily
 from featherlake.plans import materialize as mat
 from featherlake.session import new_work_dir
 from featherlake.sources.tables import read_table
@@ -96,3 +96,12 @@ def catch_up_late_extracts(spark: SparkSession, tables_dir: str,
     rows = catch_up.stored_extract_rows(spark, f"{root}/offline", days)
     return rows.select("entity_id", "date", "tenure_months", "has_fiber_optic", "monthly_charges",
                        (F.col("timestamp") > times.ts_literal(last_run)).alias("added"))
+
+
+def daily_feature_run(spark: SparkSession, tables_dir: str, day: str | dt.date = DEFAULT_DAY,
+                      now: str | dt.datetime = DEFAULT_RUN_TIME, root: str | None = None) -> DataFrame:
+    """One day's whole cycle for every catalog feature: computed from the raw extracts, stored, synced
+    online and recorded; returns a report with one row per feature."""
+    return daily.run_day(read_table(spark, tables_dir, "feature_catalog"), catalog_sources(spark, tables_dir),
+                         read_table(spark, tables_dir, "online_values"), day, now,
+                         root or new_work_dir(spark, "daily"), run_id=f"daily-{times.to_date(day)}")

@@ -91,3 +91,13 @@ def newest(df: DataFrame, keys: Sequence[str] = KEYS,
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col("_best.p").getField(n).alias(n) for n in payload],
                        F.col("_best.o.t").alias("timestamp"), F.col("_best.o.s").alias("seq"))
+
+
+def newest_values(df: DataFrame, keys: Sequence[str] = KEYS, features: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``keys`` with the newest row's own ``value`` as online text, its ``timestamp`` and
+    ``seq``; ``df`` and ``features`` as for ``newest``. Only the rows found are turned into text.
+    ``keys`` may leave out ``feature_name`` where ``features`` names a single one."""
+    best = df.groupBy(*keys).agg(F.max(order_key(df, features)).alias("_best"))
+    name = [] if "feature_name" in keys else [F.lit(features[0]).alias("feature_name")]
+    wide = best.select(*keys, *name, "_best.v.*", F.col("_best.t").alias("timestamp"), F.col("_best.s").alias("seq"))
+    return wide.select(*keys, own_value_text(wide, value_columns(df, features)).alias("value"), "timestamp", "seq")

@@ -20,20 +20,18 @@ from featherlake.sources.schemas import ONLINE_VALUES
 ONLINE_COLUMNS = ("entity_id", "feature_name", "value", "synced_at")
 
 
-def sync_batch(history: DataFrame, synced_at: str | dt.datetime | None = None,
-               synced_at_col: str | None = None, features: list[str] | None = None) -> DataFrame:
+def sync_batch(history: DataFrame, synced_at: str | dt.datetime,
+               features: list[str] | None = None) -> DataFrame:
     """Newest non-NULL value per (entity_id, feature_name) of ``history`` as online rows.
 
     NULL values never reach the online store (they are skipped, not deleted). ``synced_at``
-    is one write time for the batch, or with ``synced_at_col`` the chosen row's own column.
+    is the batch's write time.
     ``features`` (when ``history`` holds only those) keeps other value columns unread.
     """
     rows = hist.keyed(history).where(F.col("feature_name").isNotNull())
     rows = rows.where(~hist.own_value_is_null(rows, features))
-    best = hist.newest(rows, features=features,
-                       payload={"value": hist.own_value_text(rows, features)})
-    stamp = F.col(synced_at_col) if synced_at_col else times.ts_literal(synced_at)
-    return best.select("entity_id", "feature_name", "value", stamp.alias("synced_at"))
+    best = hist.newest_values(rows, features=features)
+    return best.select("entity_id", "feature_name", "value", times.ts_literal(synced_at).alias("synced_at"))
 
 
 def upsert(batch: DataFrame, online_root: str, applied: str | None = None) -> str:

@@ -38,7 +38,7 @@ def consistency(online: DataFrame, history: DataFrame, numeric_features: list[st
     below every stamped row of its key."""
     rows = history.where(F.col("entity_id").isNotNull() & F.col("feature_name").isNotNull())
     rows = rows.where(~hist.own_value_is_null(rows))
-    newest = hist.newest(rows, payload={"offline_value": hist.own_value_text(rows)})
+    newest = hist.newest_values(rows).withColumnRenamed("value", "offline_value")
     joined = online.join(newest.select("entity_id", "feature_name", "offline_value"),
                          ["entity_id", "feature_name"], "left")
     on_num = F.col("value").try_cast("double")

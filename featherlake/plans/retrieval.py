@@ -43,8 +43,7 @@ def lookup_as_of(history: DataFrame, requests: DataFrame, feature: str,
     only the (pre-aggregated) history and the entity list are shuffled, once each.
     """
     rows = _feature_rows(history, feature).where(F.col("timestamp") <= times.ts_literal(cutoff))
-    best = hist.newest(rows, keys=("entity_id",), features=[feature],
-                       payload={"value": hist.own_value_text(rows, [feature])})
+    best = hist.newest_values(rows, ("entity_id",), [feature])
     return (best.join(_entities(requests), "entity_id", "left_semi")
             .select("entity_id", "value", "timestamp"))
 
@@ -56,8 +55,7 @@ def lookup_exact_date(history: DataFrame, requests: DataFrame, feature: str,
     stamped rows."""
     rows = history.where((F.col("feature_name") == F.lit(feature)) & F.col("entity_id").isNotNull()
                          & (F.col("date") == times.day_literal(day)))
-    best = hist.newest(rows, keys=("entity_id",), features=[feature],
-                       payload={"value": hist.own_value_text(rows, [feature])})
+    best = hist.newest_values(rows, ("entity_id",), [feature])
     return (best.join(_entities(requests), "entity_id", "left_semi")
             .select("entity_id", "value", "timestamp"))
 
@@ -84,7 +82,7 @@ def newest_per_key(history: DataFrame, cutoff: str | dt.datetime | dt.date) -> D
     timestamp and seq."""
     rows = (hist.keyed(history).where(F.col("feature_name").isNotNull())
             .where(F.col("timestamp") <= times.ts_literal(cutoff)))
-    return hist.newest(rows, payload={"value": hist.own_value_text(rows)}).select(
+    return hist.newest_values(rows).select(
         "entity_id", "feature_name", "value", "timestamp", "seq")
 
 
@@ -122,12 +120,11 @@ def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datet
     cutoff (``as_of``, or ``now`` when NULL) to the value as text. Misses and unknown names
     are left out; NULL or empty lists give an empty map.
 
-    Each distinct (entity, feature, cutoff) is looked up once and joined back to its requests.
-    Requests without ``as_of`` share one cutoff, so a busy entity's requests would otherwise
-    meet in one window partition; in the join, adaptive execution splits them.
+    Requests with an ``as_of`` go through the as-of join as they are. Those without one share the
+    cutoff ``now``: the newest row of each entity and feature is found once, by aggregation, and
+    joined to them, and in that join adaptive execution splits a busy entity's requests.
     """
-    cutoff = F.coalesce(F.col("as_of"), times.ts_literal(now))
-    long = requests.select("request_id", "entity_id", "source", cutoff.alias("_cutoff"),
+    long = requests.select("request_id", "entity_id", "source", "as_of",
                            F.explode_outer(F.array_distinct("feature_names")).alias("feature_name"))
     # only the history of names somebody asked for takes part in the join; a short list of
     # names (checked) becomes a filter the Parquet scan applies, a long one is not used
@@ -135,13 +132,19 @@ def offline_vectors(requests: DataFrame, history: DataFrame, now: str | dt.datet
              .limit(MAX_FILTER_NAMES + 1).collect())
     relevant = (history.where(F.col("feature_name").isin([r[0] for r in names]))
                 if len(names) <= MAX_FILTER_NAMES else history)
-    lookup = ["entity_id", "feature_name", "_cutoff"]
-    found = asof_join(long.select(*lookup).dropna().distinct(), relevant, "_cutoff",
-                      {"value": hist.own_value_text(history)}, hot_rows=hot_rows)
-    matched = long.join(found.where(F.col("match").isNotNull()), lookup, "left")
-    entry = F.when(F.col("match").isNotNull(),
-                   F.struct(F.col("feature_name").alias("key"),
-                            F.col("match.value").alias("value")))
+    columns = ["request_id", "entity_id", "source", "feature_name"]
+    dated = asof_join(long.where(F.col("as_of").isNotNull()), relevant, "as_of",
+                      {"own": hist.own_values(history)}, hot_rows=hot_rows)
+    dated = dated.select(*columns, F.col("match").isNotNull().alias("_found"), "match.own.*")
+    current = hist.newest_values(hist.keyed(relevant).where(F.col("timestamp") <= times.ts_literal(now)))
+    key = F.struct("entity_id", "feature_name").alias("_key")  # a key of its own: only plain shuffles are split
+    undated = long.where(F.col("as_of").isNull()).withColumn("_key", key).join(
+        current.select(key, F.struct("value").alias("_hit")), "_key", "left")
+    matched = dated.select(*columns, F.when(F.col("_found"), F.struct(
+        hist.own_value_text(dated, hist.value_columns(history)).alias("value"))).alias("_hit")).unionByName(
+        undated.select(*columns, "_hit"))
+    entry = F.when(F.col("_hit").isNotNull(),
+                   F.struct(F.col("feature_name").alias("key"), F.col("_hit.value").alias("value")))
     return (matched.groupBy("request_id", "entity_id", "source")
             .agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("features")))
 
@@ -182,7 +185,7 @@ def ttl_snapshot(history: DataFrame, ttl: DataFrame, cutoff: str | dt.datetime |
     t = times.ts_literal(cutoff)
     ttl = broadcast_if_small(ttl.select("feature_name", "ttl_days"))
     rows = hist.keyed(history).where(F.col("timestamp") <= t).join(ttl, "feature_name", "left_semi")
-    best = hist.newest(rows, payload={"value": hist.own_value_text(rows)})
+    best = hist.newest_values(rows)
     joined = best.join(ttl, "feature_name", "left")
     expired = F.col("ttl_days").isNotNull() & (
         F.col("timestamp") < times.days_before(t, F.col("ttl_days")))

@@ -104,8 +104,7 @@ def replay_days(history: DataFrame, online: DataFrame, online_root: str,
     if done < len(days):
         rows = hist.keyed(history).where(F.col("feature_name").isNotNull())
         rows = rows.where(~hist.own_value_is_null(rows))
-        batches = hist.newest(rows, keys=("entity_id", "feature_name", "date"),
-                              payload={"value": hist.own_value_text(rows)})
+        batches = hist.newest_values(rows, ("entity_id", "feature_name", "date"))
         # a fresh staging folder per run: the day batches are recomputed, never overwritten
         batch_root = f"{online_root.rstrip('/')}/_batches-{uuid.uuid4().hex[:12]}"
         batches.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(batch_root)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featherlake.llm import (context_tree, mixing, neighbours, pieces, repetition, secrets, simhash,
+from featherlake.llm import (context_tree, filter_audit, mixing, neighbours, pieces, repetition, secrets, simhash,
                              toxicity)
 from featherlake.sources.tables import read_table
 
@@ -58,3 +58,10 @@ def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return neighbours.search(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove per language, in each order in which they could be applied."""
+    return filter_audit.audit_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+        {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})

@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featherlake.llm import (context_tree, filter_audit, mixing, neighbours, pieces, repetition, secrets, simhash,
-                             toxicity)
+from featherlake.llm import (context_tree, filter_audit, mixing, neighbours, packing, pieces, repetition, secrets,
+                             simhash, toxicity)
 from featherlake.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model() -> str:
@@ -65,3 +66,11 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_audit.audit_documents(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
         {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document as token pieces packed into sequences of 1024, with a checksum of its ids."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), path)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+import json
 import os
 import re
 
@@ -45,15 +46,45 @@ NARROW_SPACE = [c + " " for c in " \t\n\v\f\r"]
 SEPARATORS = re.compile(r"[\x1c-\x1f]")  # white space for Python, but not for the tokenizer
 
 
+# How byte-level tokenizers split a text before merging.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def merge_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
+    """Every token's bytes and id, if merges are made in the order of the ids, as ``tiktoken`` makes
+    them; None for other tokenizers. Tokenizer files write a byte as itself if it is printable, and
+    the others, in order, as the characters from U+0100 on."""
+    spec = json.loads(tokenizer_json)
+    vocab, split = spec["model"]["vocab"], spec["pre_tokenizer"]
+    if (spec["model"]["type"], split["type"], spec["normalizer"]) != ("BPE", "ByteLevel", None) or (
+            split["add_prefix_space"] or not split.get("use_regex", True)):
+        return None
+    made = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+    if any(a >= b for a, b in zip(made, made[1:])):
+        return None
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    byte = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - plain))}
+    special = {t["content"] for t in spec["added_tokens"]}
+    return {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in special}
+
+
 class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once."""
+    """Encodes texts with a byte-level BPE tokenizer, each distinct word once. Names of special tokens
+    in a text are ordinary text."""
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
-        from tokenizers import Tokenizer
+        if ranks := merge_ranks(tokenizer_json):  # the same ids in a third of the time
+            import tiktoken
+
+            encode = tiktoken.Encoding("words", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            self.encode_words = lambda words: map(encode, words)
+        else:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
+            from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+            tokenizer = Tokenizer.from_str(tokenizer_json)
+            tokenizer.encode_special_tokens = True
+            self.encode_words = lambda words: (e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False))
         self._clear()
 
     def _clear(self) -> None:
@@ -63,7 +94,7 @@ class WordEncoder:
 
     def _learn(self, words: set[str], known: dict[str, int], before: str) -> None:
         new = list(words.difference(known))
-        found = [e.ids for e in self.tokenizer.encode_batch([before + w for w in new], add_special_tokens=False)]
+        found = list(self.encode_words([before + w for w in new]))
         start = len(self.ends) - 1
         known.update(zip(new, range(start, start + len(new))))
         flat = np.fromiter(chain.from_iterable(found), np.uint32)

@@ -70,3 +70,11 @@ def test_best_filling_equals_trying_all():
         best = max(np.dot(c, prices) for c in product(range(6), repeat=4) if np.dot(c, sizes) <= 100)
         found = packing.best_filling(prices, sizes, 100)
         assert found @ sizes <= 100 and np.isclose(found @ prices, best)
+
+
+def test_other_tokenizers_are_run_as_they_are(tokenizer_path):
+    text = "some  words, e's\n\tand ünïts 123"
+    tokenizer = open(tokenizer_path, encoding="utf-8").read()
+    fast, plain = packing.WordEncoder(tokenizer), packing.WordEncoder(tokenizer.replace('"normalizer":null', '"normalizer":{"type":"NFC"}').replace('"normalizer": null', '"normalizer": {"type": "NFC"}'))
+    assert fast.encode_words.__code__ is not plain.encode_words.__code__
+    assert fast.encode([text, text])[0].tolist() == plain.encode([text, text])[0].tolist()

@@ -1,11 +1,12 @@
 """Mix sources to target token weights by entropy balancing.
 
-Every document gets a rate, the number of times the mix should take it. Of all rates that give
-each source its target tokens and keep its number of documents in proportion, the chosen ones
-stay closest (in relative entropy) to taking every document once. They have the form
-``exp(a + b * size)`` with two multipliers per source, found by Newton steps on the convex
-dual; each step is one distributed sum over the counts of (source, size). Rates are then
-rounded to whole copies so that the words taken follow the rates closely.
+Every document gets a rate, the number of times the mix should take it. Of all rates from 0 to
+``MAX_COPIES`` that give each source its target tokens, the chosen ones stay closest (in relative
+entropy) to taking every document once. They have the form ``exp(b * size)``, cut off at the limit:
+a source that must shrink gives up its longest documents first, and one that must grow repeats them
+first, so as many different documents as possible stay in the mix. The multiplier ``b`` of each
+source is found by Newton steps on the convex dual; a step is one distributed sum over the counts of
+(source, size). Rates are then rounded to whole copies so that the words taken follow them closely.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator, Mapping
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featherlake.llm.batches import stored
@@ -22,7 +23,7 @@ from featherlake.llm.batches import stored
 MAX_COPIES = 3
 GROUP_ROWS = 2000  # documents rounded together
 TOLERANCE = 1e-6
-MAX_STEPS = 50
+MAX_STEPS = 100
 
 
 def fill_targets(sizes: Mapping[str | None, float], weights: Mapping[str | None, float],
@@ -44,41 +45,45 @@ def fill_targets(sizes: Mapping[str | None, float], weights: Mapping[str | None,
     return {k: 0.0 for k in sizes} | targets
 
 
-def balance(counts: DataFrame, targets: DataFrame) -> DataFrame:
-    """The multipliers ``(key, a, b, unit)`` of every source's rates ``exp(a + b * size / unit)``.
+def balance(counts: DataFrame, targets: DataFrame, most: float = MAX_COPIES) -> DataFrame:
+    """The multiplier ``(key, b, unit)`` of every source's rates ``min(most, exp(b * size / unit))``.
 
     ``counts (key, size, n)`` counts the documents of each size, ``targets (key, target)``
-    names the tokens wanted. Both stay distributed: a step sums the dual's gradient and
-    curvature per source and solves a two-by-two system for each. Sources whose target is zero
-    are left out.
+    names the tokens wanted, at most ``most`` times those there are. Both stay distributed: a step sums
+    the tokens taken and their slope per source. Sources whose target is zero are left out.
     """
-    goal = (counts.groupBy("key").agg(F.sum("n").alias("docs"), F.sum(F.col("n") * F.col("size")).alias("words"))
+    size = F.col("size")
+    counts = counts.where("size > 0")
+    goal = (counts.groupBy("key").agg(F.sum("n").alias("docs"), F.sum(F.col("n") * size).alias("words"))
             .join(targets.where("target > 0"), "key")
-            .select("key", (F.col("words") / F.col("docs")).alias("unit"),
-                    (F.col("docs") * F.col("target") / F.col("words")).alias("goal")))
-    # in units of a source's mean size, both its documents and its tokens should sum to `goal`
-    state = stored(goal.withColumns({"a": F.lit(0.0), "b": F.lit(0.0)}), "mix-duals")
+            .withColumn("unit", F.col("words") / F.col("docs")))
+    # sizes are at least 1, so with these multipliers no source takes too much, and all take the most
+    low = F.least(F.lit(0.0), F.col("unit") * F.log(F.col("target") / F.col("words")))
+    high = F.col("unit") * math.log(most)
+    start = F.when(F.col("target") >= most * (1 - TOLERANCE) * F.col("words"), high).otherwise(0.0)
+    state = stored(goal.select("key", "unit", "target", start.alias("b"), low.alias("low"), high.alias("high")), "mix-duals")
     for _ in range(MAX_STEPS):
-        z = F.col("size") / F.col("unit")
-        rate = F.col("n") * F.exp(F.col("a") + F.col("b") * z)
-        sums = (counts.join(state, "key").groupBy("key", "unit", "goal", "a", "b")
-                .agg(F.sum(rate).alias("s0"), F.sum(rate * z).alias("s1"), F.sum(rate * z * z).alias("s2")))
-        g0, g1 = F.col("goal") - F.col("s0"), F.col("goal") - F.col("s1")
-        det = F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")
-        flat = det <= 1e-9 * F.col("s0") * F.col("s2")  # all documents equally long: one multiplier
-        step_a = F.when(flat, g0 / F.col("s0")).otherwise((F.col("s2") * g0 - F.col("s1") * g1) / det)
-        step_b = F.when(flat, 0.0).otherwise((F.col("s0") * g1 - F.col("s1") * g0) / det)
-        # a full step down in log rate is safe; a step up is held to one unit, as exp() overshoots
-        short = F.least(F.lit(1.0), 1.0 / F.greatest(F.abs(step_a), F.abs(step_b), F.lit(1e-300)))
+        z = size / F.col("unit")
+        # beyond the limit the exponent is of no interest, and might overflow
+        rate = F.exp(F.least(F.col("b") * z, F.lit(math.log(most))))
+        sums = (counts.join(state, "key").groupBy(*state.columns)
+                .agg(F.sum(F.col("n") * size * rate).alias("taken"),
+                     F.sum(F.when(rate < most, F.col("n") * size * z * rate).otherwise(0.0)).alias("slope")))
+        short = F.col("taken") < F.col("target")
+        sums = sums.withColumns({"low": F.when(short, F.col("b")).otherwise(F.col("low")),
+                                 "high": F.when(short, F.col("high")).otherwise(F.col("b"))})
+        off = F.abs(F.col("taken") / F.col("target") - 1)
+        newton = F.col("b") + F.try_divide(F.col("target") - F.col("taken"), F.col("slope"))
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
         state = stored(sums.select(
-            "key", "unit", "goal", (F.col("a") + short * step_a).alias("a"),
-            (F.col("b") + short * step_b).alias("b"),
-            ((F.abs(g0) + F.abs(g1)) / F.col("goal")).alias("off")), "mix-duals")
+            "key", "unit", "target",
+            F.when(off < TOLERANCE, F.col("b")).when(inside, newton).otherwise(
+                (F.col("low") + F.col("high")) / 2).alias("b"), "low", "high", off.alias("off")), "mix-duals")
         worst = state.agg(F.max("off")).first()[0]
         if worst is None or worst < TOLERANCE:
-            break
+            return state.select("key", "b", "unit")
         state = state.drop("off")
-    return state.select("key", "a", "b", "unit")
+    raise ArithmeticError(f"rates still miss a target by {worst:.2%} after {MAX_STEPS} steps")
 
 
 class Rounding:
@@ -101,26 +106,12 @@ class Rounding:
         return low + up
 
 
-def mix(docs: DataFrame, weights: Mapping[int, float] | None = None, id_column: str = "doc_id",
-        text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """Choose how often to take every document so that sources share the words by weight.
-
-    Sources are ranked by code point, null last; ``weights`` maps a rank's remainder to a
-    weight, by default 5, 2, 1 in turn. Together the sources share as many words as ``docs``
-    holds, none more than ``MAX_COPIES`` times its own.
-
-    One row per input row: ``<id_column>, size`` (words of the text, 0 for null), ``source_size,
-    target, rate`` and ``copies``. Documents without words get no copy. Reruns give equal
-    results: ties are broken by id, and repeated rows are interchangeable. Only one row per
-    source comes to the driver. Other columns are ignored.
-    """
+def _mix(rows: DataFrame, weights: Mapping[int, float] | None) -> DataFrame:
+    """``rows (id, source, size, spread, ...)`` with ``source_size, target, rate`` and ``copies``; further
+    columns are carried along."""
     weights = weights or {0: 5.0, 1: 2.0, 2: 1.0}
-    words = F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+"))
-    rows = stored(docs.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-        F.coalesce(words, F.lit(0)).cast("bigint").alias("size")), "mix-sizes")
-    spark = docs.sparkSession
-    counts = rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
+    spark = rows.sparkSession
+    counts = stored(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
     per_source = {r["source"]: (r["words"], r["docs"]) for r in counts.groupBy("source").agg(
         F.sum(F.col("size") * F.col("n")).alias("words"), F.sum("n").alias("docs")).collect()}
     ranked = sorted(per_source, key=lambda s: (s is None, (s or "").encode()))
@@ -130,31 +121,48 @@ def mix(docs: DataFrame, weights: Mapping[int, float] | None = None, id_column:
     table = F.broadcast(spark.createDataFrame(
         [(i, s, sizes[s], targets[s], max(1, -(-per_source[s][1] // GROUP_ROWS))) for i, s in enumerate(ranked)],
         "key int, source string, source_size long, target double, parts int"))
-    keyed = rows.join(table, rows["source"].eqNullSafe(table["source"])).drop("source")
-    duals = balance(keyed.groupBy("key", "size").agg(F.count(F.lit(1)).alias("n")),
-                    table.select("key", "target"))
-    rated = (keyed.join(F.broadcast(duals), "key", "left")  # a row per source, like the table above
-             .withColumn("rate", F.when(F.col("size") > 0, F.least(
-                 F.lit(float(MAX_COPIES)),
-                 F.coalesce(F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("unit")), F.lit(0.0))))
-                 .otherwise(0.0))
-             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-             .select("id", "size", "source_size", "target", "rate", "key", "part")
-             .repartition("key", "part").sortWithinPartitions("key", "part", F.desc("size"), "id"))
-    kind = rows.schema["id"].dataType.simpleString()
+    keyed = lambda df: df.join(table, df["source"].eqNullSafe(table["source"])).drop("source")
+    duals = balance(keyed(counts).select("key", "size", "n"), table.select("key", "target"))
+    rate = F.exp(F.least(F.col("b") * F.col("size") / F.col("unit"), F.lit(math.log(MAX_COPIES))))
+    rated = (keyed(rows).join(F.broadcast(duals), "key", "left")  # a row per source, like the table above
+             .withColumn("rate", F.when(F.col("size") > 0, F.coalesce(rate, F.lit(0.0))).otherwise(0.0))
+             .withColumn("part", F.pmod(F.col("spread"), F.col("parts")))
+             .drop("b", "unit", "parts")
+             .repartition("key", "part").sortWithinPartitions("key", "part", F.desc("size"), "id", "spread"))
+    schema = rated.withColumn("copies", F.lit(0).cast("long")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rounding = Rounding()
         for batch in batches:
             key, part, size, rate = (batch.column(c).to_pylist() for c in ("key", "part", "size", "rate"))
             copies = [rounding.copies((k, p), n, r) for k, p, n, r in zip(key, part, size, rate)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "size", "source_size", "target", "rate")),
-                 pa.array(copies, pa.int64())],
-                ["id", "size", "source_size", "target", "rate", "copies"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(copies, pa.int64())], schema.names)
+
+    return rated.mapInArrow(run, schema)
+
 
-    return rated.mapInArrow(run, f"id {kind}, size long, source_size long, target double, "
-                                 "rate double, copies long").withColumnRenamed("id", id_column)
+def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str, *more: Column) -> DataFrame:
+    words = F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+"))
+    return docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+                       F.coalesce(words, F.lit(0)).cast("bigint").alias("size"),
+                       F.xxhash64(id_column, text_column).alias("spread"), *more)
+
+
+def mix(docs: DataFrame, weights: Mapping[int, float] | None = None, id_column: str = "doc_id",
+        text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """Choose how often to take every document so that sources share the words by weight.
+
+    Sources are ranked by code point, null last; ``weights`` maps a rank's remainder to a
+    weight, by default 5, 2, 1 in turn. Together the sources share as many words as ``docs``
+    holds, none more than ``MAX_COPIES`` times its own.
+
+    One row per input row: ``<id_column>, size`` (words of the text, 0 for null), ``source_size,
+    target, rate`` and ``copies``. Documents without words get no copy. Reruns give equal
+    results: ties are broken by id and text, and repeated rows are interchangeable. Only one row per
+    source comes to the driver. Other columns are ignored.
+    """
+    rows = stored(_sized(docs, id_column, text_column, source_column), "mix-rows")
+    return _mix(rows, weights).select(F.col("id").alias(id_column), "size", "source_size", "target", "rate", "copies")
 
 
 def document_mix(documents: DataFrame) -> DataFrame:
@@ -165,12 +173,10 @@ def document_mix(documents: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           source_column: str = "source") -> DataFrame:
-    """``docs`` as the mix takes them: every row as often as its copies say, all columns kept.
+    """``docs`` as the mix takes them: every row as often as its own copies say, all columns kept.
 
-    Rows that share an id are taken equally often.
+    Rows go through the mix whole, so they need no id, and columns may have any name.
     """
-    copies = mix(docs, None, id_column, text_column, source_column).groupBy(
-        F.col(id_column).alias("_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    return (docs.join(copies, docs[id_column].eqNullSafe(copies["_id"]))
-            .withColumn("_copies", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .select(*docs.columns))
+    rows = _sized(docs, id_column, text_column, source_column, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return (_mix(rows, None).where("copies > 0")
+            .select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*"))

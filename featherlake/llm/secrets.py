@@ -133,11 +133,12 @@ def redacted(docs: DataFrame, ledger: str, path_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
     """``docs`` with every secret in its text replaced by ``[SECRET]``; all rows and columns stay."""
     update_ledger(docs, ledger, path_column, text_column)
-    found = read_findings(docs.sparkSession, ledger).select(
-        F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    return (docs.withColumn("_blob", address(text_column)).join(found, "_blob", "left")
-            .withColumn(text_column, redact(F.col(text_column), F.col("_spans")))
-            .select(*docs.columns))
+    found = read_findings(docs.sparkSession, ledger).select("blob", "spans")
+    # the row travels whole, so its columns may have any name
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), address(text_column).alias("blob"))
+    text = redact(F.col("row")[text_column], F.col("spans"))
+    return rows.join(found, "blob", "left").select(*[
+        text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def redact(text, spans):

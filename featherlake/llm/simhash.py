@@ -200,7 +200,9 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), content.alias("content"))
     groups = near_duplicates(docs.select(row.alias("row"), F.col(text_column).alias("text")), "row", "text",
                              shingle_words, max_bits)
-    kept = groups.select(F.col("component_id.id").alias("_kept"), F.col("component_id.content").alias("_same")).distinct()
-    return (docs.withColumn("_content", content)
-            .join(kept, F.col(id_column).eqNullSafe(F.col("_kept")) & (F.col("_content") == F.col("_same")), "left_semi")
-            .dropDuplicates([id_column, "_content"]).drop("_content"))
+    kept = groups.select(F.col("component_id.id").alias("kept"), F.col("component_id.content").alias("same")).distinct()
+    # the row travels whole, so its columns may have any name
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col(id_column).alias("id"), content.alias("content"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept")) & (F.col("content") == F.col("same")), "left_semi")
+            .dropDuplicates(["id", "content"]).select("row.*"))

@@ -116,6 +116,43 @@ def test_mix_meets_targets(spark):
     assert mixing.fill_targets({"a": 10, "b": 100}, {"a": 5, "b": 1}, 110) == {"a": 30.0, "b": 80.0}
 
 
+def test_rates_tilt_by_length_and_need_no_ids(spark):
+    """Rates against the balance solved here by bisection; half of the rows have no id."""
+    rng = random.Random(5)
+    rows = [(None if i % 2 else i, words(rng, rng.randrange(1, 900) if i % 9 else 0), rng.choice(["a", "b", "b", "c", None]))
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sizes = {}
+    for _, text, source in rows:
+        sizes.setdefault(source, []).append(len(text.split()))
+    ranked = sorted(sizes, key=lambda s: (s is None, s or ""))
+    targets = mixing.fill_targets({s: sum(n) for s, n in sizes.items()}, dict(zip(ranked, [5.0, 2.0, 1.0, 5.0])),
+                                  sum(map(sum, sizes.values())))
+    taken = {}
+    for _, text, source in mixing.mixed(docs).collect():
+        taken[source] = taken.get(source, 0) + len(text.split())
+    for source in sizes:
+        assert abs(taken[source] - targets[source]) < 0.01 * targets[source]
+    got = {(r.source_size, r.size): r.rate for r in mixing.mix(docs).where("size > 0").collect()}
+    for source, held in sizes.items():
+        low, high = -9.0, 9.0
+        for _ in range(80):
+            b = (low + high) / 2
+            rates = {n: min(3.0, math.exp(min(2.0, b * n))) if n else 0.0 for n in held}
+            low, high = (b, high) if sum(n * rates[n] for n in held) < targets[source] else (low, b)
+        assert all(math.isclose(got[sum(held), n], rates[n], rel_tol=1e-3) for n in held if n)
+
+
+@pytest.mark.parametrize("name", ["one_per_group", "redacted", "mixed"])
+def test_stages_keep_columns_of_any_name(spark, name):
+    docs = spark.createDataFrame([(i, f"text number {i} password=hunter{i}23 " * 9, "s") for i in range(30)], SCHEMA)  # made up
+    clash = {c: F.col("doc_id") * 2 for c in ("_blob", "_content", "_kept", "_id", "_copies", "row", "blob", "content", "spans",
+                                            "copies", "size", "rate", "key", "part", "id", "a.b")}
+    got = OPERATORS[name](docs.withColumns(clash))
+    assert got.columns == [*docs.columns, *clash]
+    assert all(r[c] == 2 * r.doc_id for r in got.collect() for c in clash)
+
+
 def test_repeats_equal_brute_force():
     rng = random.Random(3)
     texts = [" ".join(rng.choice("abc") for _ in range(rng.randrange(30))) for _ in range(60)]

@@ -5,6 +5,10 @@ leaf. A query visits leaves best bin first: a priority queue always opens the br
 centre is nearest. How many leaves it takes is calibrated, not guessed: for some queries the
 exact neighbours are found among all rows, and visits widen until the leaves hold the wanted
 share of them. Distances are exact, in double precision.
+
+Leaves are small, so that a query is compared with few rows beyond its neighbours' leaves. Leaves
+below one branch form a group, and a query is sent once to each group it visits, with the leaves to
+search there. Groups with many rows or queries are split between tasks.
 """
 
 from __future__ import annotations
@@ -22,10 +26,12 @@ from featherlake.llm.batches import stored
 
 SAMPLE_ROWS = 20_000  # vectors the tree is built from
 CALIBRATION_QUERIES = 200
-RECALL = 0.97  # share of true neighbours that the visited leaves must hold
+RECALL = 0.93  # share of true neighbours that the visited leaves must hold
 BRANCHES = 8
-LEAF_SHARE = 0.04  # of the sample; so a query passes on equally many candidates at every table size
-PART_ROWS = 32_768  # rows of a leaf searched in one task
+LEAF_ROWS = 12  # of the sample, at most
+GROUP_SHARE = 0.04  # of the sample; so a query passes on equally many candidates at every table size
+PART_ROWS = 32_768  # rows of a group searched in one task
+PART_QUERIES = 8_192  # queries that search them there
 
 
 @dataclass
@@ -33,6 +39,7 @@ class Node:
     """A node of the tree: either a numbered leaf or centres with a child each."""
 
     leaf: int = -1
+    group: int = -1  # of a leaf
     centres: np.ndarray | None = None
     children: list[Node] = field(default_factory=list)
 
@@ -44,17 +51,23 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
                       for i in range(0, len(a), step)])
 
 
-def build_tree(vectors: np.ndarray, seed: int = 7) -> tuple[Node, int]:
-    """A tree whose leaves hold at most ``LEAF_SHARE`` of distinct ``vectors``, and its number of leaves."""
-    random, leaves = np.random.default_rng(seed), 0
-    most = LEAF_SHARE * len(vectors)
+def build_tree(vectors: np.ndarray, seed: int = 7) -> tuple[Node, list[int]]:
+    """A tree whose leaves hold at most ``LEAF_ROWS`` distinct ``vectors``, and the group of each leaf,
+    a branch with at most ``GROUP_SHARE`` of them."""
+    random, groups = np.random.default_rng(seed), []
+    most, count = GROUP_SHARE * len(vectors), 0
+
+    def leaf(group: int) -> Node:
+        groups.append(group)
+        return Node(leaf=len(groups) - 1, group=group)
 
-    def grow(x: np.ndarray) -> Node:
-        nonlocal leaves
-        distinct = np.unique(x, axis=0) if len(x) > most else x[:1]
+    def grow(x: np.ndarray, group: int) -> Node:
+        nonlocal count
+        distinct = np.unique(x, axis=0) if len(x) > LEAF_ROWS else x[:1]
+        if group < 0 and (len(x) <= most or len(distinct) < BRANCHES):
+            group, count = count, count + 1
         if len(distinct) < BRANCHES:
-            leaves += 1
-            return Node(leaf=leaves - 1)
+            return leaf(group)
         centres = distinct[random.choice(len(distinct), BRANCHES, replace=False)]
         for _ in range(10):
             near = distances(x, centres).argmin(axis=1)
@@ -63,11 +76,12 @@ def build_tree(vectors: np.ndarray, seed: int = 7) -> tuple[Node, int]:
         near = distances(x, centres).argmin(axis=1)
         used = np.unique(near)
         if len(used) == 1:
-            leaves += 1
-            return Node(leaf=leaves - 1)
-        return Node(centres=centres[used], children=[grow(x[near == j]) for j in used])
+            if group < 0:
+                group, count = count, count + 1
+            return leaf(group)
+        return Node(centres=centres[used], children=[grow(x[near == j], group) for j in used])
 
-    return grow(vectors), leaves
+    return grow(vectors, -1), groups
 
 
 def leaf_of(root: Node, vectors: np.ndarray) -> np.ndarray:
@@ -126,6 +140,20 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_id
                      "score": parts[2].astype(np.float64)})
 
 
+def nearest_in_leaves(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest rows of every query among those in the query's own ``leaves``."""
+    rows = rows.sort_by("leaf")
+    leaf, points, ids = rows.column("leaf").to_numpy(), matrix(rows.column("v").combine_chunks()), rows.column("id").to_numpy()
+    found = []
+    for own, query, leaves in zip(queries.column("id").to_numpy(), matrix(queries.column("v").combine_chunks()),
+                                  queries.column("leaves").to_pylist()):
+        held = np.concatenate([np.arange(a, b) for a, b in zip(np.searchsorted(leaf, leaves),
+                                                               np.searchsorted(leaf, leaves, side="right"))])
+        if len(held):
+            found.append(nearest(query[None], np.array([own]), points[held], ids[held], k))
+    return pa.concat_tables(found) if found else nearest(np.zeros((0, 1)), np.zeros(0), np.zeros((0, 1)), np.zeros(0), k)
+
+
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -179,17 +207,19 @@ def search(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id",
     copies = Window.partitionBy("v").orderBy("id")
     rows = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()
-    root, leaves = build_tree(matrix(sample.column("v").combine_chunks()))
+    root, groups = build_tree(matrix(sample.column("v").combine_chunks()))
+    leaves, group_of = len(groups), np.array(groups, np.int32)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
+                leaf = leaf_of(root, matrix(batch.column("v")))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("v"), pa.array(leaf_of(root, matrix(batch.column("v"))))],
-                    ["id", "v", "leaf"])
+                    [batch.column("id"), batch.column("v"), pa.array(leaf), pa.array(group_of[leaf])],
+                    ["id", "v", "leaf", "group"])
 
     element = rows.schema["v"].dataType.simpleString()
-    index = stored(rows.mapInArrow(place, f"id long, v {element}, leaf int"), "leaf-index")
+    index = stored(rows.mapInArrow(place, f"id long, v {element}, leaf int, group int"), "leaf-index")
 
     probes = wanted.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).toArrow()
     truth = exact_neighbours(index, probes, k).join(index.select(F.col("id").alias("vec_id"), "leaf"), "vec_id")
@@ -200,24 +230,29 @@ def search(vectors: DataFrame, is_query, k: int = 10, id_column: str = "vec_id",
         needed.extend(order[leaf] for leaf in homes.get(own, []))
     visits = int(np.quantile(needed, recall, method="higher")) if needed else leaves
 
+    visit = pa.list_(pa.struct([("group", pa.int32()), ("leaves", pa.list_(pa.int32()))]))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            order = [leaves_by_nearness(root, q, visits) for q in matrix(batch.column("v"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("v"), pa.array(order, pa.list_(pa.int32()))], ["id", "v", "leaves"])
-
-    # one row per leaf, of which a tree from a bounded sample has few
-    parts = F.broadcast(index.groupBy("leaf").agg(F.ceil(F.count("id") / PART_ROWS).cast("int").alias("parts")))
-    routed = (wanted.mapInArrow(route, f"id long, v {element}, leaves array<int>")
-              .select("id", "v", F.explode("leaves").alias("leaf")).join(parts, "leaf")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    held = index.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-
-    def compare(key, left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            return nearest(np.zeros((0, 1)), np.zeros(0), np.zeros((0, 1)), np.zeros(0), k)
-        return nearest(matrix(left.column("v").combine_chunks()), left.column("id").to_numpy(),
-                       matrix(right.column("v").combine_chunks()), right.column("id").to_numpy(), k)
-
-    return top(routed.select("leaf", "part", "id", "v").groupBy("leaf", "part").cogroup(
-        held.select("leaf", "part", "id", "v").groupBy("leaf", "part")).applyInArrow(compare, FOUND), k)
+            visited = []
+            for query in matrix(batch.column("v")):
+                found: dict[int, list[int]] = {}
+                for leaf in leaves_by_nearness(root, query, visits):
+                    found.setdefault(groups[leaf], []).append(leaf)
+                visited.append([{"group": g, "leaves": ls} for g, ls in found.items()])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("v"), pa.array(visited, visit)],
+                                             ["id", "v", "visits"])
+
+    routed = stored(wanted.mapInArrow(route, f"id long, v {element}, visits array<struct<group int, leaves array<int>>>")
+                    .select("id", "v", F.inline("visits")), "leaf-visits")
+    # one row per group, of which a tree from a bounded sample has few
+    parts = lambda df, most, name: df.groupBy("group").agg(F.ceil(F.count("id") / most).cast("int").alias(name))
+    split = F.broadcast(parts(index, PART_ROWS, "parts").join(parts(routed, PART_QUERIES, "turns"), "group"))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    asked = routed.join(split, "group").withColumn("turn", own("turns")).withColumn("part", each("parts"))
+    held = index.join(split, "group").withColumn("part", own("parts")).withColumn("turn", each("turns"))
+    keys = ["group", "part", "turn"]
+    return top(asked.select(*keys, "id", "v", "leaves").groupBy(*keys).cogroup(
+        held.select(*keys, "id", "v", "leaf").groupBy(*keys)).applyInArrow(
+            lambda left, right: nearest_in_leaves(left, right, k), FOUND), k)

@@ -88,9 +88,15 @@ def band_masks(max_bits: int) -> list[int]:
 
 def _join_near(root: np.ndarray, fp: np.ndarray, counts: np.ndarray, ends: np.ndarray,
                max_bits: int) -> None:
-    """Merge in ``root`` the rows of each cell that are linked; ``ends``: each row's cell end."""
-    step, rows = 1, np.arange(len(fp))
+    """Merge in ``root`` the rows of each cell that are linked; ``ends``: each row's cell end.
+
+    Rows of a cell come in the order of their set bits, so each is compared only up to the first row
+    with over ``max_bits`` more.
+    """
+    step, rows, ones = 1, np.arange(len(fp)), np.bitwise_count(fp).astype(np.int64)
     while len(rows := rows[rows + step < ends[rows]]):
+        if not len(rows := rows[ones[rows + step] - ones[rows] <= max_bits]):
+            break
         a = rows[root[rows] != root[rows + step]]
         a = a[np.bitwise_count(counts[a] ^ counts[a + step]) <= max_bits]
         a = a[np.bitwise_count(fp[a] ^ fp[a + step]) <= max_bits]
@@ -131,7 +137,9 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     kind = prints.schema["id"].dataType.simpleString()
     masks = F.array(*[F.lit(m) for m in band_masks(max_bits)])
-    cells = (prints.withColumn("counts", segment_counts(F.col("fp")))
+    # each row becomes one per cell, so even a small table is spread first; a fixed number stays
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = (prints.repartition(tasks, "fp").withColumn("counts", segment_counts(F.col("fp")))
              .select("id", "fp", "counts", F.posexplode(masks).alias("choice", "mask"))
              .withColumn("cell", F.xxhash64("choice", F.col("counts").bitwiseAND(F.col("mask"))))
              .drop("choice", "mask"))
@@ -145,7 +153,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
               .withColumn("block", F.explode(F.when(F.col("n") <= CELL_ROWS, F.array(F.lit(0)))
                                              .otherwise(with_each)))
               .select("cell", "block", "id", "fp", "counts")
-              .repartition("cell", "block").sortWithinPartitions("cell", "block", "fp"))
+              .repartition("cell", "block").sortWithinPartitions("cell", "block", F.bit_count("fp"), "fp"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

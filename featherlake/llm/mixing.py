@@ -45,45 +45,43 @@ def fill_targets(sizes: Mapping[str | None, float], weights: Mapping[str | None,
     return {k: 0.0 for k in sizes} | targets
 
 
-def balance(counts: DataFrame, targets: DataFrame, most: float = MAX_COPIES) -> DataFrame:
-    """The multiplier ``(key, b, unit)`` of every source's rates ``min(most, exp(b * size / unit))``.
+def balance(counts: DataFrame, targets: Mapping[int, float], most: float = MAX_COPIES) -> dict[int, tuple[float, float]]:
+    """The multiplier and unit ``(b, unit)`` of every source's rates ``min(most, exp(b * size / unit))``.
 
-    ``counts (key, size, n)`` counts the documents of each size, ``targets (key, target)``
-    names the tokens wanted, at most ``most`` times those there are. Both stay distributed: a step sums
-    the tokens taken and their slope per source. Sources whose target is zero are left out.
+    ``counts (key, size, n)`` counts the documents of each size, ``targets`` names the tokens wanted of
+    each key, at most ``most`` times those there are. A step sums the tokens taken and their slope over
+    all counts, and one row per source comes back. Sources whose target is zero are left out.
     """
-    size = F.col("size")
+    spark, size = counts.sparkSession, F.col("size")
     counts = counts.where("size > 0")
-    goal = (counts.groupBy("key").agg(F.sum("n").alias("docs"), F.sum(F.col("n") * size).alias("words"))
-            .join(targets.where("target > 0"), "key")
-            .withColumn("unit", F.col("words") / F.col("docs")))
-    # sizes are at least 1, so with these multipliers no source takes too much, and all take the most
-    low = F.least(F.lit(0.0), F.col("unit") * F.log(F.col("target") / F.col("words")))
-    high = F.col("unit") * math.log(most)
-    start = F.when(F.col("target") >= most * (1 - TOLERANCE) * F.col("words"), high).otherwise(0.0)
-    state = stored(goal.select("key", "unit", "target", start.alias("b"), low.alias("low"), high.alias("high")), "mix-duals")
-    for _ in range(MAX_STEPS):
+    state = {}
+    for r in counts.groupBy("key").agg(F.sum("n").alias("docs"), F.sum(F.col("n") * size).alias("words")).collect():
+        if (target := targets[r["key"]]) > 0:
+            unit = r["words"] / r["docs"]
+            # sizes are at least 1, so with these multipliers no source takes too much, and all take the most
+            low, high = min(0.0, unit * math.log(target / r["words"])), unit * math.log(most)
+            state[r["key"]] = [high if target >= most * (1 - TOLERANCE) * r["words"] else 0.0, unit, low, high]
+    for _ in range(MAX_STEPS if state else 0):
+        now = F.broadcast(spark.createDataFrame([(k, b, unit) for k, (b, unit, *_) in state.items()],
+                                                "key int, b double, unit double"))
         z = size / F.col("unit")
         # beyond the limit the exponent is of no interest, and might overflow
         rate = F.exp(F.least(F.col("b") * z, F.lit(math.log(most))))
-        sums = (counts.join(state, "key").groupBy(*state.columns)
-                .agg(F.sum(F.col("n") * size * rate).alias("taken"),
-                     F.sum(F.when(rate < most, F.col("n") * size * z * rate).otherwise(0.0)).alias("slope")))
-        short = F.col("taken") < F.col("target")
-        sums = sums.withColumns({"low": F.when(short, F.col("b")).otherwise(F.col("low")),
-                                 "high": F.when(short, F.col("high")).otherwise(F.col("b"))})
-        off = F.abs(F.col("taken") / F.col("target") - 1)
-        newton = F.col("b") + F.try_divide(F.col("target") - F.col("taken"), F.col("slope"))
-        inside = (newton > F.col("low")) & (newton < F.col("high"))
-        state = stored(sums.select(
-            "key", "unit", "target",
-            F.when(off < TOLERANCE, F.col("b")).when(inside, newton).otherwise(
-                (F.col("low") + F.col("high")) / 2).alias("b"), "low", "high", off.alias("off")), "mix-duals")
-        worst = state.agg(F.max("off")).first()[0]
-        if worst is None or worst < TOLERANCE:
-            return state.select("key", "b", "unit")
-        state = state.drop("off")
-    raise ArithmeticError(f"rates still miss a target by {worst:.2%} after {MAX_STEPS} steps")
+        sums = counts.join(now, "key").groupBy("key").agg(
+            F.sum(F.col("n") * size * rate).alias("taken"),
+            F.sum(F.when(rate < most, F.col("n") * size * z * rate).otherwise(0.0)).alias("slope")).collect()
+        worst = max(abs(r["taken"] / targets[r["key"]] - 1) for r in sums)
+        if worst < TOLERANCE:
+            return {k: (b, unit) for k, (b, unit, *_) in state.items()}
+        for r in sums:
+            held, missing = state[r["key"]], targets[r["key"]] - r["taken"]
+            if abs(missing) >= TOLERANCE / 2 * targets[r["key"]]:
+                held[2 if missing > 0 else 3] = held[0]
+                newton = held[0] + missing / r["slope"] if r["slope"] else math.inf
+                held[0] = newton if held[2] < newton < held[3] else (held[2] + held[3]) / 2
+    if state:
+        raise ArithmeticError(f"rates still miss a target by {worst:.2%} after {MAX_STEPS} steps")
+    return {}
 
 
 class Rounding:
@@ -118,13 +116,16 @@ def _mix(rows: DataFrame, weights: Mapping[int, float] | None) -> DataFrame:
     weight = {s: weights[i % len(weights)] for i, s in enumerate(ranked)}
     sizes = {s: per_source[s][0] for s in ranked}
     targets = fill_targets(sizes, weight, sum(sizes.values()))
-    table = F.broadcast(spark.createDataFrame(
-        [(i, s, sizes[s], targets[s], max(1, -(-per_source[s][1] // GROUP_ROWS))) for i, s in enumerate(ranked)],
-        "key int, source string, source_size long, target double, parts int"))
-    keyed = lambda df: df.join(table, df["source"].eqNullSafe(table["source"])).drop("source")
-    duals = balance(keyed(counts).select("key", "size", "n"), table.select("key", "target"))
+    key = {s: i for i, s in enumerate(ranked)}
+    numbered = F.broadcast(spark.createDataFrame([(i, s) for s, i in key.items()], "key int, source string"))
+    duals = balance(counts.join(numbered, counts["source"].eqNullSafe(numbered["source"])).select("key", "size", "n"),
+                    {key[s]: t for s, t in targets.items()})
+    table = F.broadcast(spark.createDataFrame(  # a row per source
+        [(i, s, sizes[s], targets[s], max(1, -(-per_source[s][1] // GROUP_ROWS)), *duals.get(i, (None, None)))
+         for s, i in key.items()],
+        "key int, source string, source_size long, target double, parts int, b double, unit double"))
     rate = F.exp(F.least(F.col("b") * F.col("size") / F.col("unit"), F.lit(math.log(MAX_COPIES))))
-    rated = (keyed(rows).join(F.broadcast(duals), "key", "left")  # a row per source, like the table above
+    rated = (rows.join(table, rows["source"].eqNullSafe(table["source"])).drop("source")
              .withColumn("rate", F.when(F.col("size") > 0, F.coalesce(rate, F.lit(0.0))).otherwise(0.0))
              .withColumn("part", F.pmod(F.col("spread"), F.col("parts")))
              .drop("b", "unit", "parts")

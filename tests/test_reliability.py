@@ -162,6 +162,21 @@ def test_csv_columns_are_matched_by_header(spark, work_dir):
         "file_name string, account_id string, age int, plan string"))
 
 
+def test_csv_files_may_have_any_number_of_columns(spark):
+    names = [f"c{i}" for i in range(90)]
+    files = spark.createDataFrame([("wide", ",".join(names) + "\n" + ",".join(map(str, range(90)))), ("narrow", "c3,c80\n1,2\n")],
+                                  "file_name string, content string")
+    schema = T.StructType([T.StructField(n, T.IntegerType()) for n in ("c80", "c3")])
+    assert {tuple(r) for r in tables.parse_csv_files(files, schema).collect()} == {("wide", 80, 3), ("narrow", 2, 1)}
+
+
+def test_numbers_as_text_have_no_exponent(spark):
+    given = {0.0005: "0.0005", 1e16: "10000000000000000.0", -1.25e7: "-12500000.0", 1.5e-9: "0.0000000015",
+             12345678.9: "12345678.9", 1e7: "10000000.0", 75.3: "75.3", 0.0: "0.0"}
+    df = spark.createDataFrame([(x,) for x in given], "x double")
+    assert {r.x: r.t for r in df.select("x", values.as_text("x", T.DoubleType()).alias("t")).collect()} == given
+
+
 def test_delivered_files_keep_every_line(spark):
     got = offline.scan_csv_extract(spark, data_dir("sf0.001"))
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/churn_files.parquet").select(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from featherlake.jobs.common import DEFAULT_NOW, DEFAULT_RUN_TIME
 from featherlake.functions import times
 from featherlake.operators import audit, catalog as cat, quality, sketches
+from featherlake.operators.outages import outage_impact
+from featherlake.operators.parts import HOT_ROWS
 from featherlake.session import new_work_dir
 from featherlake.sources import generations
 from featherlake.sources.schemas import FEATURE_CATALOG, FEATURE_LINEAGE, RETRIEVAL_LOG
@@ -149,3 +151,9 @@ def offline_freshness_report(spark: SparkSession, tables_dir: str,
     return last.select("feature_name", "last_date",
                        times.seconds_between(times.ts_literal(now), times.midnight("last_date"))
                        .alias("freshness_seconds"))
+
+
+def outage_impact_report(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Each feature's materialization outages, with the lookups and customers served stale values meanwhile."""
+    return outage_impact(read_table(spark, tables_dir, "materialization_log"),
+                         read_table(spark, tables_dir, "retrieval_log"), hot_rows)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from featherlake.jobs import offline, retrieval
+from featherlake.jobs import catalog, offline, retrieval
 from featherlake.operators.drift import drift_report
 from featherlake.operators.intervals import validity_intervals
 from featherlake.sources.tables import read_table
@@ -27,7 +27,9 @@ def many_parts(spark):
 
 
 @pytest.mark.parametrize("job", [retrieval.point_in_time_join_hot_entity, offline.feature_validity_intervals,
-                                 offline.feature_drift_report])
+                                 offline.feature_drift_report, retrieval.trailing_window_features,
+                                 retrieval.training_leakage_audit, retrieval.feature_churn_strength,
+                                 catalog.outage_impact_report])
 def test_cut_keys_give_the_same_rows(spark, many_parts, job):
     folder = data_dir("odd")
     whole = spark_rows(job(spark, folder))

@@ -22,7 +22,9 @@ from featherlake.llm.batches import text_slices
 
 WINDOW = 5  # words of the windows whose repeats the basic rule counts
 MIN_REPEAT = 8  # words from which on a repeat counts as a repeated passage
-MAX_COVERED = 0.2  # share of a text's word characters in repeated passages
+# Share of a text's word characters in repeated passages. Where texts pass the rule on windows, those
+# beyond a tenth are marked as bad three times as often as the rest.
+MAX_COVERED = 0.1
 MAX_REPEAT = 60  # words of the longest repeated passage
 BLANKS, SYMBOLS = b" \t\n\x0b\x0c\r", b"#*$%&|<>"
 

@@ -15,7 +15,7 @@ text whole. Only the text enters a score.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 import math
 import re
@@ -151,17 +151,24 @@ def fit_linear(features: np.ndarray, target: np.ndarray, weights: np.ndarray,
                penalty: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weighted logistic regression on soft labels by accelerated gradient descent."""
     x = np.hstack([features, np.ones((len(features), 1))])
-    decay = np.r_[np.full(features.shape[1], penalty), 0.0]
-    norm, size = np.ones(x.shape[1]), 1.0
+    return descend(lambda w: x @ w, lambda v: x.T @ v, features.shape[1], target, weights, penalty, steps)
+
+
+def descend(forward: Callable[[np.ndarray], np.ndarray], backward: Callable[[np.ndarray], np.ndarray], width: int,
+            target: np.ndarray, weights: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
+    """As ``fit_linear``, for ``width`` features that are given by two products: ``forward`` multiplies them,
+    and a last column of ones, by a vector, and ``backward`` does so with the matrix transposed."""
+    decay = np.r_[np.full(width, penalty), 0.0]
+    norm, size = np.ones(width + 1), 1.0
     for _ in range(20):  # the curvature's largest eigenvalue sets the step
-        norm = x.T @ (weights * (x @ norm))
+        norm = backward(weights * forward(norm))
         size = np.linalg.norm(norm)
         norm /= size
     step = 1 / (0.25 * size + penalty)
-    w = look = np.zeros(x.shape[1])
+    w = look = np.zeros(width + 1)
     for k in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ look, -30, 30)))
-        new = look - step * (x.T @ (weights * (p - target)) + decay * look)
+        p = 1 / (1 + np.exp(-np.clip(forward(look), -30, 30)))
+        new = look - step * (backward(weights * (p - target)) + decay * look)
         look, w = new + k / (k + 3) * (new - w), new
     return w[:-1], float(w[-1])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featherlake.llm.toxicity import fit_linear
+from featherlake.llm.toxicity import descend
 
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
@@ -56,17 +56,22 @@ def buckets(host: str, path: str) -> np.ndarray:
 
 
 def fit(hosts: list[str], paths: list[str], blocked: list[int]) -> tuple[np.ndarray, float]:
-    """Weights by bucket and the bias. Labels of one kind only give a constant verdict."""
+    """Weights by bucket and the bias. Labels of one kind only give a constant verdict.
+
+    Only the n-grams that a URL has are held, a few bytes each, so memory grows with the length of
+    the labelled URLs and not with the number of different n-grams.
+    """
     if not blocked or min(blocked) == max(blocked):
         return np.zeros(BUCKETS), 30.0 if blocked and blocked[0] else -30.0
-    held = [buckets(h, p) for h, p in zip(hosts, paths)]
-    used = np.unique(np.concatenate(held))
-    x = np.zeros((len(held), len(used)))
-    for i, own in enumerate(held):
-        x[i, np.searchsorted(used, own)] = 1
-    share = np.mean(blocked)
-    weights = np.where(np.array(blocked) == 1, UNWANTED / share, (1 - UNWANTED) / (1 - share))
-    found, bias = fit_linear(x, np.array(blocked, float), weights, penalty=0.1)
+    held = [buckets(h, p).astype(np.int32) for h, p in zip(hosts, paths)]
+    url = np.repeat(np.arange(len(held), dtype=np.int32), [len(own) for own in held])
+    used, gram = np.unique(np.concatenate(held), return_inverse=True)
+    gram, target = gram.astype(np.int32), np.array(blocked, float)
+    share = target.mean()
+    found, bias = descend(lambda w: np.bincount(url, w[gram], len(held)) + w[-1],
+                          lambda v: np.r_[np.bincount(gram, v[url], len(used)), v.sum()],
+                          len(used), target, np.where(target == 1, UNWANTED / share, (1 - UNWANTED) / (1 - share)),
+                          penalty=0.1, steps=300)
     weights = np.zeros(BUCKETS)
     weights[used] = found
     return weights, bias

@@ -149,7 +149,9 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     one = F.pmod(F.xxhash64("fp"), parts).cast("int")
     with_each = F.transform(F.sequence(F.lit(0), parts - 1),
                             lambda other: F.least(one, other) * parts + F.greatest(one, other))
-    blocks = (cells.join(shared, "cell")
+    # cells hold many times the rows of the small table they come from, which the planner cannot tell:
+    # without the hint it would send them all to the driver for a broadcast
+    blocks = (cells.hint("merge").join(shared, "cell")
               .withColumn("block", F.explode(F.when(F.col("n") <= CELL_ROWS, F.array(F.lit(0)))
                                              .otherwise(with_each)))
               .select("cell", "block", "id", "fp", "counts")

@@ -88,6 +88,12 @@ def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
     assert reached == set(range(64))
 
 
+def test_cells_of_a_small_table_are_not_broadcast(spark):
+    links = simhash.near_links(spark.range(100).select("id", F.xxhash64("id").alias("fp")), 4)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_ledger_reads_only_what_a_rule_has_not_seen(spark):
     ledger = secrets.new_ledger(spark)
     one = spark.createDataFrame([("a.py", "token = 'abcdef123'"), ("b.py", "token = 'abcdef123'"), ("c.py", "x")],

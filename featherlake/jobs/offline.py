@@ -88,9 +88,12 @@ def stamp_timestamp(spark: SparkSession, tables_dir: str,
 
 
 def filter_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History rows of the entities named in feature_requests (a semi-join)."""
+    """History rows of the entities named in feature_requests (a semi-join).
+
+    Each task holds its share of the entities and passes the history by them unsorted, so an entity
+    with very many rows takes no memory."""
     entities = read_table(spark, tables_dir, "feature_requests").select("entity_id").distinct()
-    return _history(spark, tables_dir).join(entities, "entity_id", "left_semi").select(*HISTORY_ROW)
+    return _history(spark, tables_dir).join(entities.hint("shuffle_hash"), "entity_id", "left_semi").select(*HISTORY_ROW)
 
 
 def filter_cutoff(spark: SparkSession, tables_dir: str,

@@ -73,3 +73,8 @@ def test_requested_names_filter_the_history_scan(spark):
     text = plan(retrieval.offline_feature_vector(spark, data_dir("sf0.01")))
     assert "In(feature_name, [" in text
     assert "SortMergeJoin [feature_name" not in plan(retrieval.offline_feature_vector(spark, data_dir("sf0.01")), "simple")
+
+
+def test_history_of_an_entity_set_is_not_sorted(spark):
+    text = plan(offline.filter_entities(spark, data_dir("sf0.001")), "simple")
+    assert "ShuffledHashJoin [entity_id" in text and "Sort " not in text

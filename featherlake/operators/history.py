@@ -96,8 +96,21 @@ def newest(df: DataFrame, keys: Sequence[str] = KEYS,
 def newest_values(df: DataFrame, keys: Sequence[str] = KEYS, features: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys`` with the newest row's own ``value`` as online text, its ``timestamp`` and
     ``seq``; ``df`` and ``features`` as for ``newest``. Only the rows found are turned into text.
-    ``keys`` may leave out ``feature_name`` where ``features`` names a single one."""
-    best = df.groupBy(*keys).agg(F.max(order_key(df, features)).alias("_best"))
-    name = [] if "feature_name" in keys else [F.lit(features[0]).alias("feature_name")]
-    wide = best.select(*keys, *name, "_best.v.*", F.col("_best.t").alias("timestamp"), F.col("_best.s").alias("seq"))
-    return wide.select(*keys, own_value_text(wide, value_columns(df, features)).alias("value"), "timestamp", "seq")
+    ``keys`` may leave out ``feature_name`` where ``features`` names a single one.
+
+    Rows are sorted by key to find the newest, so only their own values go into the sort, in one column
+    for each type. Keys with a day or time hardly repeat within a file; their rows are dealt out by key
+    first and sorted once, in parts whose size does not depend on that of the files."""
+    fn = F.col("feature_name")
+    own: dict[T.DataType, Column] = {}
+    for c, t in value_types(df, features).items():
+        own[t] = own[t].when(fn == F.lit(c), F.col(c)) if t in own else F.when(fn == F.lit(c), F.col(c))
+    order = [c for c in ("timestamp", "seq") if c not in keys]
+    slim = df.select(*keys, *order, *[v.alias(f"_v{i}") for i, v in enumerate(own.values())])
+    if {"date", "timestamp"} & set(keys):
+        slim = slim.repartition(*keys)
+    best = slim.groupBy(*keys).agg(F.max(F.struct(*[c for c in slim.columns if c not in keys])).alias("_best"))
+    # a row has one own value, so all texts but one are NULL
+    texts = [as_text(F.col(f"_best._v{i}"), t) for i, t in enumerate(own)]
+    value = F.coalesce(*texts, F.lit(None).cast("string")).alias("value")
+    return best.select(*keys, value, *[f"_best.{c}" for c in order])

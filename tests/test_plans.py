@@ -78,3 +78,11 @@ def test_requested_names_filter_the_history_scan(spark):
 def test_history_of_an_entity_set_is_not_sorted(spark):
     text = plan(offline.filter_entities(spark, data_dir("sf0.001")), "simple")
     assert "ShuffledHashJoin [entity_id" in text and "Sort " not in text
+
+
+def test_newest_values_are_sorted_in_one_column_for_each_type(spark):
+    for job in (offline.latest_row,):
+        text = plan(job(spark, data_dir("sf0.001")), "formatted")
+        sort = text[:text.index("partial_max")].rsplit(") Sort", 1)[1]
+        inputs = next(x for x in sort.splitlines() if x.startswith("Input"))
+        assert "[8]" in inputs  # entity, feature, timestamp, seq; int, text, double and float values

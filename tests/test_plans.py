@@ -7,7 +7,7 @@ import datetime as dt
 import io
 
 
-from featherlake.jobs import offline, retrieval
+from featherlake.jobs import offline, online, retrieval
 from featherlake.sources import offline_store
 from featherlake.sources.schemas import FEATURE_HISTORY
 
@@ -81,7 +81,7 @@ def test_history_of_an_entity_set_is_not_sorted(spark):
 
 
 def test_newest_values_are_sorted_in_one_column_for_each_type(spark):
-    for job in (offline.latest_row,):
+    for job in (offline.latest_row, online.online_offline_consistency):
         text = plan(job(spark, data_dir("sf0.001")), "formatted")
         sort = text[:text.index("partial_max")].rsplit(") Sort", 1)[1]
         inputs = next(x for x in sort.splitlines() if x.startswith("Input"))

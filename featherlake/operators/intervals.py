@@ -24,14 +24,13 @@ def validity_intervals(history: DataFrame, hot_rows: int | None = HOT_ROWS) -> D
     any time t the interval holding t has the value of the newest row stamped at or before t.
     Rows without an entity, a feature or a timestamp are ignored.
 
-    Keys with more than ``hot_rows`` times are cut into parts. A part takes the last value and the
+    Keys with more than ``hot_rows`` rows are cut into parts. A part takes the last value and the
     number of times from the parts before it, and the next change from those after it.
     """
     rows = hist.keyed(history).where(F.col("feature_name").isNotNull())
-    at_time = rows.groupBy(*KEYS, "timestamp").agg(F.max(F.struct(
-        F.col("seq"), hist.own_values(rows), hist.own_value_text(rows).alias("text"))).alias("_b"))
-    at_time = at_time.select(*KEYS, "timestamp", F.struct("_b.text").alias("_value"))
-    hot = hot_keys(at_time, KEYS, hot_rows)
+    at_time = hist.newest_values(rows, (*KEYS, "timestamp")).select(
+        *KEYS, "timestamp", F.struct(F.col("value").alias("text")).alias("_value"))
+    hot = hot_keys(rows, KEYS, hot_rows)
     times = in_parts(at_time, KEYS, ["timestamp"], hot)
 
     in_order = Window.partitionBy(*KEYS, PART).orderBy("timestamp")

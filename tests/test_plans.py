@@ -80,6 +80,12 @@ def test_history_of_an_entity_set_is_not_sorted(spark):
     assert "ShuffledHashJoin [entity_id" in text and "Sort " not in text
 
 
+def test_validity_intervals_are_dealt_out_before_the_first_sort(spark):
+    text = plan(offline.feature_validity_intervals(spark, data_dir("sf0.001")), "simple")
+    scan = text.splitlines()[::-1]
+    assert next(x for x in scan if "Exchange" in x or "Sort " in x).count("Exchange") == 1
+
+
 def test_newest_values_are_sorted_in_one_column_for_each_type(spark):
     for job in (offline.latest_row, online.online_offline_consistency):
         text = plan(job(spark, data_dir("sf0.001")), "formatted")

@@ -34,11 +34,11 @@ def sync_batch(history: DataFrame, synced_at: str | dt.datetime,
     return best.select("entity_id", "feature_name", "value", times.ts_literal(synced_at).alias("synced_at"))
 
 
-def upsert(batch: DataFrame, online_root: str, applied: str | None = None) -> str:
+def upsert(batch: DataFrame, online_root: str, applied: str | None = None, merging: bool = True) -> str:
     """Commit ``batch`` to the online table at ``online_root``: its rows win per key (exact
     comparison), and keys absent from it keep their row. ``applied`` names an update that must not
-    be applied twice. Returns the folder written."""
-    return change_sets.update(batch.select(*ONLINE_COLUMNS), online_root, hist.KEYS, applied)
+    be applied twice; ``merging`` as in ``change_sets.update``. Returns the folder written."""
+    return change_sets.update(batch.select(*ONLINE_COLUMNS), online_root, hist.KEYS, applied, merging)
 
 
 def read_online(spark: SparkSession, online_root: str, before: DataFrame | None = None) -> DataFrame:

@@ -93,7 +93,8 @@ def replay_days(history: DataFrame, online: DataFrame, online_root: str,
     and the days after it once more, so later days still win. Returns the final online table.
 
     The newest non-NULL row of every (entity, feature, day) is computed once, in one
-    aggregation, and written as a table partitioned by day; each daily step copies its day.
+    aggregation, and written as a table partitioned by day; each daily step copies its day. Updates
+    are merged with the last day alone, so a value is not written again for each merge in between.
     """
     spark = history.sparkSession
     if days is None:
@@ -112,5 +113,6 @@ def replay_days(history: DataFrame, online: DataFrame, online_root: str,
         day_path = f"{batch_root}/date={day}"
         batch = (spark.read.schema(BATCH_SCHEMA).parquet(day_path) if fs.exists(spark, day_path)
                  else spark.createDataFrame([], BATCH_SCHEMA))
-        onl.upsert(batch.withColumn("synced_at", times.ts_literal(f"{day} {sync_time}")), online_root, name)
+        onl.upsert(batch.withColumn("synced_at", times.ts_literal(f"{day} {sync_time}")), online_root, name,
+                   merging=day == days[-1])
     return onl.read_online(spark, online_root, online)

@@ -97,12 +97,15 @@ def read(spark: SparkSession, root: str, keys: Sequence[str], schema, base: Data
     return _merged(spark, _in_use(spark, root), keys, schema, base)
 
 
-def update(changes: DataFrame, root: str, keys: Sequence[str], applied: str | None = None) -> str:
+def update(changes: DataFrame, root: str, keys: Sequence[str], applied: str | None = None,
+           merging: bool = True) -> str:
     """Commit ``changes`` (one row per key) as the next update of the table at ``root``, and merge
     sets where they have become many. ``applied`` names the update, which is then written once only,
-    as in ``generations.write_generation``."""
+    as in ``generations.write_generation``. Without ``merging`` the sets stay as they are, for callers
+    that bring many updates in a row and merge after the last."""
     path = generations.write_generation(changes, root, applied, changes=True)
-    merge(changes.sparkSession, root, keys, changes.schema)
+    if merging:
+        merge(changes.sparkSession, root, keys, changes.schema)
     return path
 
 
@@ -114,8 +117,7 @@ def merge(spark: SparkSession, root: str, keys: Sequence[str], schema, max_sets:
     taken, size = 1, fs.size(spark, sets[0].path)
     while taken < len(sets) and (more := fs.size(spark, sets[taken].path)) <= 2 * size:
         taken, size = taken + 1, size + more
-    if taken == 1:  # the newest set is small beside all others; it joins the next one
-        taken = 2
+    taken = max(taken, len(sets) - max_sets + 1)  # small beside all others, the newest still join the next one
     first, last = sets[taken - 1].first, sets[0].last
     path = f"{root.rstrip('/')}/{MERGED}{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
     _merged(spark, sets[:taken], keys, schema, None).write.mode("errorifexists").parquet(path)

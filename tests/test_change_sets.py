@@ -5,6 +5,7 @@ import os
 import random
 
 from featherlake.operators import online as onl
+from featherlake.plans import sync
 from featherlake.sources import change_sets, fs, generations
 from featherlake.sources.schemas import ONLINE_VALUES
 
@@ -70,3 +71,12 @@ def test_keys_may_be_null(spark, work_dir):
     got = change_sets.read(spark, work_dir, ["k", "j"], schema,
                            spark.createDataFrame([("a", None, 0), ("b", 2, 0)], schema))
     assert {tuple(r) for r in got.collect()} == {(None, 1, 2), ("a", None, 1), ("b", 2, 0)}
+
+
+def test_replayed_days_are_merged_once(spark, work_dir):
+    days = [dt.date(2024, 1, 1 + i) for i in range(10)]
+    rows = [("A", "f", i, dt.datetime(2024, 1, 1 + i), day, i) for i, day in enumerate(days)]
+    history = spark.createDataFrame(rows, "entity_id string, feature_name string, f int, timestamp timestamp_ntz, date date, seq long")
+    assert table(sync.replay_days(history, values(spark, [("B", "1")]), work_dir, days)) == {"A": "9", "B": "1"}
+    merged = [name for name in fs.list_dirs(spark, work_dir) if name.startswith(change_sets.MERGED)]
+    assert [name.rsplit("-", 1)[0] for name in merged] == ["merged=00000001-00000010"]

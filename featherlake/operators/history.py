@@ -100,7 +100,9 @@ def newest_values(df: DataFrame, keys: Sequence[str] = KEYS, features: Sequence[
 
     Rows are sorted by key to find the newest, so only their own values go into the sort, in one column
     for each type. Keys with a day or time hardly repeat within a file; their rows are dealt out by key
-    first and sorted once, in parts whose size does not depend on that of the files."""
+    first and sorted once, in parts whose size does not depend on that of the files. So are the rows of
+    several features, of which a file can hold tens of millions; Spark cuts the part of a busy key, and
+    each task passes on one row per key."""
     fn = F.col("feature_name")
     own: dict[T.DataType, Column] = {}
     for c, t in value_types(df, features).items():
@@ -109,6 +111,10 @@ def newest_values(df: DataFrame, keys: Sequence[str] = KEYS, features: Sequence[
     slim = df.select(*keys, *order, *[v.alias(f"_v{i}") for i, v in enumerate(own.values())])
     if {"date", "timestamp"} & set(keys):
         slim = slim.repartition(*keys)
+    elif "feature_name" in keys:
+        # by a hash that the planner cannot tell from other columns: it would take rows dealt out by the
+        # keys themselves as grouped, and could not cut a part
+        slim = slim.withColumn("_part", F.hash(*keys)).hint("rebalance", "_part").drop("_part")
     best = slim.groupBy(*keys).agg(F.max(F.struct(*[c for c in slim.columns if c not in keys])).alias("_best"))
     # a row has one own value, so all texts but one are NULL
     texts = [as_text(F.col(f"_best._v{i}"), t) for i, t in enumerate(own)]

@@ -6,8 +6,11 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
 
 from featherlake.jobs import offline, online, retrieval
+from featherlake.operators.history import newest_values
+from featherlake.session import settings
 from featherlake.sources import offline_store
 from featherlake.sources.schemas import FEATURE_HISTORY
 
@@ -92,3 +95,18 @@ def test_newest_values_are_sorted_in_one_column_for_each_type(spark):
         sort = text[:text.index("partial_max")].rsplit(") Sort", 1)[1]
         inputs = next(x for x in sort.splitlines() if x.startswith("Input"))
         assert "[8]" in inputs  # entity, feature, timestamp, seq; int, text, double and float values
+
+
+def test_history_is_dealt_out_before_newest_values_are_sorted(spark):
+    """So a task's sort does not grow with the rows of a file, nor with those of a busy key."""
+    for job in (offline.latest_row, online.online_offline_consistency):
+        below = plan(job(spark, data_dir("sf0.001")), "simple").split("partial_max")[1]
+        assert "REBALANCE_PARTITIONS_BY_COL" in below[:below.index("Scan")]
+
+
+def test_a_busy_key_cut_into_parts_has_one_newest_value(spark):
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.lit("A").alias("entity_id"), F.lit("tenure_months").alias("feature_name"),
+        F.timestamp_seconds("id").alias("timestamp"), F.col("id").alias("seq"), F.col("id").cast("int").alias("tenure_months"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        assert [(r.value, r.seq) for r in newest_values(rows).collect()] == [("199999", 199999)]

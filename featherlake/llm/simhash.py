@@ -190,11 +190,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # one row per fingerprint; the fingerprint itself is the node
     distinct = prints.groupBy("fp").agg(F.min("id").alias("least"))
     groups = components(near_links(distinct.select(F.col("fp").alias("id"), "fp"), max_bits))
-    named = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(
+    # fingerprints take little room in files, so the planner would send them all to the driver for a
+    # broadcast; they are merged where they lie
+    named = distinct.hint("merge").join(groups, distinct["fp"] == groups["node"], "left").select(
         "fp", F.coalesce("component", "fp").alias("component"), "least")
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(smallest, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select(
+    named = named.hint("merge").join(smallest, "component").select("fp", "component_id")
+    return prints.hint("merge").join(named, "fp").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id")
 

@@ -94,6 +94,12 @@ def test_cells_of_a_small_table_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fingerprints_of_a_small_table_are_not_broadcast(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 3 and "Broadcast" not in plan
+
+
 def test_ledger_reads_only_what_a_rule_has_not_seen(spark):
     ledger = secrets.new_ledger(spark)
     one = spark.createDataFrame([("a.py", "token = 'abcdef123'"), ("b.py", "token = 'abcdef123'"), ("c.py", "x")],
